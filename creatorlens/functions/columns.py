@@ -104,24 +104,26 @@ def add_rank(df: DataFrame, order: Iterable[Column], limit: int | None = None,
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    from creatorlens.session import checkpoint_dir
+    """Number rows 1..n in ``order`` without moving them into one task.
+
+    The sort range-partitions the rows; each partition numbers its own rows,
+    and a table of partition sizes (one row per partition, so its size is
+    bounded by the partition count) gives every partition its offset. The
+    sorted rows are persisted so the sizes and the numbered rows come from the
+    same computed partitions; a lost block is recomputed from the same shuffle
+    partitioner and total order, so it holds the same rows.
+    """
+    from pyspark import StorageLevel
 
-    spark = df.sparkSession
     sorted_df = (df.orderBy(*order)
                  .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))))
-    if checkpoint_dir(spark):
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        # Pin the partition layout so sizes and rows come from the same pass.
-        sorted_df = sorted_df.checkpoint(eager=True)
-    else:
-        sorted_df = sorted_df.persist()
+                 .withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
-    # One row per partition: its size is bounded by the partition count.
     out = sorted_df.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
     return (out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_pid", "_local", "_offset"))
