@@ -90,3 +90,138 @@ def run_post_mart(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     materialize(marts.creator_view(summary), "creator_view", "view")
     return {name: f"{out}/{name}" for name in
             ("stg_posts", "creator_activity", "creator_summary", "hashtag_quality", "sponsored_candidates")}
+
+
+# DuckDB statements over the stored tables that state what the post queries
+# return, used as tests.
+STAGED_POSTS_SQL_BODY = r"""
+WITH tags AS (
+    SELECT post_id, list_sort(list(DISTINCT source_hashtag)) AS source_hashtags
+    FROM post_sources GROUP BY post_id
+), staged AS (
+    SELECT p.id AS post_id, p.url AS post_url, p.posted_at AS posted_at_utc, CAST(p.posted_at AS DATE) AS posted_date,
+           p.owner_username, p.owner_full_name,
+           (p.caption IS NULL OR trim(p.caption, ' ') = '') AS caption_is_empty,
+           coalesce(len(regexp_extract_all(p.caption, '#[\p{L}\p{Nd}_]+')), 0)::INT AS caption_hashtag_count,
+           coalesce(len(regexp_extract_all(p.caption, '@[A-Za-z0-9._]+')), 0)::INT AS mention_count,
+           p.likes_count AS likes_count_raw, coalesce(p.likes_count = -1, false) AS likes_hidden,
+           nullif(p.likes_count, -1) AS likes_count_clean, p.comments_count,
+           (p.post_type = 'Sidecar' OR p.product_type = 'carousel_container') AS is_carousel,
+           (p.post_type = 'Video' OR p.product_type = 'clips') AS is_video,
+           coalesce(regexp_matches(p.caption, '(광고|협찬|제품제공|제품지원|AD|sponsored|gift)', 'i'), false)
+               AS is_sponsored_candidate,
+           coalesce(t.source_hashtags, []::VARCHAR[]) AS source_hashtags,
+           len(coalesce(t.source_hashtags, []::VARCHAR[]))::BIGINT AS source_hashtag_count,
+           p.caption
+    FROM ig_posts p LEFT JOIN tags t ON t.post_id = p.id
+), creators AS (
+    SELECT owner_username, max(owner_full_name) AS owner_full_name, count(*)::BIGINT AS posts,
+           count(*) FILTER (WHERE is_sponsored_candidate)::BIGINT AS sponsored_candidate_posts,
+           count(*) FILTER (WHERE likes_hidden)::BIGINT AS hidden_likes_posts,
+           count(*) FILTER (WHERE is_carousel)::BIGINT AS carousel_posts,
+           count(*) FILTER (WHERE is_video)::BIGINT AS video_posts,
+           avg(likes_count_clean) AS avg_likes_count_clean, avg(comments_count) AS avg_comments_count
+    FROM staged WHERE owner_username IS NOT NULL GROUP BY owner_username
+), summary AS (
+    SELECT *,
+           round(sponsored_candidate_posts::DECIMAL(38,0) / posts, 4)::DOUBLE AS sponsored_candidate_rate,
+           round(hidden_likes_posts::DECIMAL(38,0) / posts, 4)::DOUBLE AS hidden_likes_rate,
+           (avg_likes_count_clean IS NOT NULL OR avg_comments_count > 0) AS has_engagement_signal,
+           (posts >= 2 OR sponsored_candidate_posts >= 1) AS included_in_creator_review
+    FROM creators
+), view AS (
+    SELECT owner_username AS creator_username, owner_full_name AS creator_display_name, posts AS total_posts,
+           sponsored_candidate_posts, hidden_likes_posts, carousel_posts, video_posts, avg_likes_count_clean,
+           avg_comments_count, sponsored_candidate_rate, hidden_likes_rate, has_engagement_signal,
+           included_in_creator_review
+    FROM summary
+)
+"""
+
+STAGE_POSTS_SQL = STAGED_POSTS_SQL_BODY + """
+SELECT * EXCLUDE (caption) FROM staged
+"""
+
+SPONSORED_CANDIDATES_SQL = STAGED_POSTS_SQL_BODY + """
+SELECT post_id, owner_username, posted_date, likes_count_clean, comments_count,
+       (coalesce(likes_count_clean, 0) + coalesce(comments_count, 0))::INT AS engagement_count,
+       (likes_count_clean IS NOT NULL OR coalesce(comments_count > 0, false)) AS has_engagement_signal,
+       CASE WHEN regexp_matches(caption, '(제품제공|제품지원|gift)', 'i') THEN 'product_provided'
+            WHEN regexp_matches(caption, '(광고|협찬|AD|sponsored)', 'i') THEN 'ad_disclosure'
+            ELSE 'other_keyword' END AS sponsored_keyword_group,
+       source_hashtags
+FROM staged WHERE is_sponsored_candidate
+"""
+
+HASHTAG_QUALITY_SQL = STAGED_POSTS_SQL_BODY + """
+, links AS (SELECT unnest(source_hashtags) AS source_hashtag, * EXCLUDE (source_hashtags) FROM staged)
+SELECT source_hashtag, count(*)::BIGINT AS posts, count(DISTINCT post_id)::BIGINT AS distinct_posts,
+       count(DISTINCT owner_username)::BIGINT AS distinct_owners,
+       count(*) FILTER (WHERE caption_is_empty)::BIGINT AS empty_caption_posts,
+       count(*) FILTER (WHERE likes_hidden)::BIGINT AS hidden_likes_posts,
+       count(*) FILTER (WHERE is_sponsored_candidate)::BIGINT AS sponsored_candidate_posts,
+       count(*) FILTER (WHERE is_carousel)::BIGINT AS carousel_posts,
+       count(*) FILTER (WHERE is_video)::BIGINT AS video_posts,
+       round((count(*) FILTER (WHERE caption_is_empty))::DECIMAL(38,0) / count(*), 4)::DOUBLE AS empty_caption_rate,
+       round((count(*) FILTER (WHERE likes_hidden))::DECIMAL(38,0) / count(*), 4)::DOUBLE AS hidden_likes_rate,
+       round((count(*) FILTER (WHERE is_sponsored_candidate))::DECIMAL(38,0) / count(*), 4)::DOUBLE
+           AS sponsored_candidate_rate,
+       avg(likes_count_clean) AS avg_likes_count_clean, avg(comments_count) AS avg_comments_count,
+       count(*) >= 20 AS has_minimum_sample,
+       count(*) >= 20 AND (count(*) FILTER (WHERE is_sponsored_candidate))::DOUBLE / count(*) >= 0.3
+           AS useful_for_sponsored_analysis
+FROM links GROUP BY source_hashtag
+"""
+
+CREATOR_SUMMARY_SQL = STAGED_POSTS_SQL_BODY + """
+SELECT owner_username, owner_full_name, posts, sponsored_candidate_posts, hidden_likes_posts, carousel_posts,
+       video_posts, avg_likes_count_clean, avg_comments_count, sponsored_candidate_rate, hidden_likes_rate,
+       has_engagement_signal, included_in_creator_review
+FROM summary
+"""
+
+CREATOR_VIEW_SQL = STAGED_POSTS_SQL_BODY + "SELECT * FROM view"
+
+CREATORS_TO_REVIEW_SQL = STAGED_POSTS_SQL_BODY + """
+SELECT (row_number() OVER (ORDER BY sponsored_candidate_posts DESC, sponsored_candidate_rate DESC NULLS FIRST,
+                                    creator_username))::INT AS rank,
+       creator_username, sponsored_candidate_posts, sponsored_candidate_rate, included_in_creator_review
+FROM view WHERE included_in_creator_review ORDER BY rank LIMIT 20
+"""
+
+CREATORS_WITH_SPONSORED_SQL = STAGED_POSTS_SQL_BODY + """
+SELECT (row_number() OVER (ORDER BY sponsored_candidate_posts DESC, creator_username))::INT AS rank,
+       creator_username, sponsored_candidate_posts
+FROM view WHERE sponsored_candidate_posts >= 1 ORDER BY rank LIMIT 20
+"""
+
+TOP_SPONSORED_RATE_SQL = STAGED_POSTS_SQL_BODY + """
+SELECT (row_number() OVER (ORDER BY sponsored_candidate_rate DESC NULLS FIRST, total_posts DESC,
+                                    creator_username))::INT AS rank,
+       creator_username, sponsored_candidate_rate, total_posts
+FROM view ORDER BY rank LIMIT 10
+"""
+
+TOP_HIDDEN_LIKES_SQL = STAGED_POSTS_SQL_BODY + """
+SELECT (row_number() OVER (ORDER BY hidden_likes_rate DESC NULLS FIRST, hidden_likes_posts DESC,
+                                    creator_username))::INT AS rank,
+       creator_username, hidden_likes_rate, hidden_likes_posts
+FROM view ORDER BY rank LIMIT 10
+"""
+
+TOP_COMMENTED_SQL = STAGED_POSTS_SQL_BODY + """
+SELECT (row_number() OVER (ORDER BY avg_comments_count DESC NULLS FIRST, creator_username))::INT AS rank,
+       creator_username, avg_comments_count
+FROM view ORDER BY rank LIMIT 10
+"""
+
+CREATORS_WITH_SIGNAL_SQL = STAGED_POSTS_SQL_BODY + """
+SELECT (row_number() OVER (ORDER BY creator_username))::INT AS rank, creator_username, has_engagement_signal
+FROM view WHERE has_engagement_signal ORDER BY rank LIMIT 20
+"""
+
+ORGANIC_CREATORS_SQL = STAGED_POSTS_SQL_BODY + """
+SELECT (row_number() OVER (ORDER BY total_posts DESC, creator_username))::INT AS rank,
+       creator_username, total_posts, sponsored_candidate_posts
+FROM view WHERE total_posts >= 2 AND sponsored_candidate_posts = 0
+"""

@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from creatorlens.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -18,6 +16,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from creatorlens.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="creatorlens-tests-")
     session = build_session("local[8]", 8, "creatorlens-tests",
                             extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
