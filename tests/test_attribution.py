@@ -26,8 +26,6 @@ def test_attribution_queries_match_sql(spark, request, which, query, sql):
 def test_post_hash_matches_python_md5(spark):
     import hashlib
 
-    from pyspark.sql import functions as F
-
     from creatorlens.operators.attribution import post_hash
 
     ids = ["0", "123", "3200000000000000001", "ß-ü"]
@@ -35,7 +33,6 @@ def test_post_hash_matches_python_md5(spark):
            .select("post_id", post_hash().alias("h")).collect()}
     for i in ids:
         assert got[i] == int(hashlib.md5(i.encode("utf-8")).hexdigest()[:8], 16)
-    del F
 
 
 def test_assignment_falls_back_to_all_campaigns(spark):

@@ -27,8 +27,6 @@ def test_profile_queries_match_sql(spark, request, which, query, sql):
 
 
 def test_approx_percentiles_within_rank_error(spark, sf001):
-    import duckdb
-
     from tests.helpers import duck
 
     approx = {r.p: r.value for r in profiles.approx_engagement_percentiles(spark, sf001).collect()}
@@ -44,4 +42,3 @@ def test_approx_percentiles_within_rank_error(spark, sf001):
         lo, hi = bisect.bisect_left(values, v) + 1, bisect.bisect_right(values, v)
         assert v in values
         assert lo - 0.001 * n - 1 <= exact_rank <= hi + 0.001 * n + 1
-    del duckdb
