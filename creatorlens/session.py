@@ -68,3 +68,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
+
+
+def pin(df):
+    """Compute a small, reused intermediate once.
+
+    Cuts the lineage with a reliable checkpoint in the shared checkpoint
+    folder when one is configured, so a lost executor does not recompute the
+    upstream job; otherwise caches it in memory and on disk.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
