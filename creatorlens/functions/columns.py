@@ -108,17 +108,22 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
 
     The sort range-partitions the rows; each partition numbers its own rows,
     and a table of partition sizes (one row per partition, so its size is
-    bounded by the partition count) gives every partition its offset. The
-    sorted rows are persisted so the sizes and the numbered rows come from the
-    same computed partitions; a lost block is recomputed from the same shuffle
-    partitioner and total order, so it holds the same rows.
+    bounded by the partition count) gives every partition its offset. Sizes
+    and rows are one query over the same sort, whose shuffle Spark reuses for
+    both branches, so both see the same partitions. When exchange reuse is
+    switched off the sorted rows are persisted instead.
     """
     from pyspark import StorageLevel
 
+    spark = df.sparkSession
+    # After the sort each partition holds one sorted key range; the id's low
+    # 33 bits count rows within the partition in that order.
     sorted_df = (df.orderBy(*order)
                  .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+                 .withColumn("_local", F.monotonically_increasing_id()
+                             - F.shiftleft(F.col("_pid").cast("long"), 33) + 1))
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        sorted_df = sorted_df.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

@@ -151,13 +151,15 @@ def campaign_performance(campaigns: DataFrame, attributions: DataFrame, payments
                             "campaign_budget_krw", "start_date", "end_date", "duration_days")
     joined = (base.join(attribution_rollup(attributions), "campaign_id", "left")
               .join(payment_rollup(payments), "campaign_id", "left"))
-    filled = joined.select(
-        *[F.coalesce(F.col(c), F.expr(PERFORMANCE_ZERO_FILL[c])).alias(c) if c in PERFORMANCE_ZERO_FILL
-          else F.col(c) for c in joined.columns])
-    return (filled
-            .withColumn("roas", safe_div("net_payment_amount_krw", "campaign_budget_krw"))
-            .withColumn("cost_per_payment_event_krw", int_div("campaign_budget_krw", "payment_events"))
-            .withColumn("payment_events_per_attributed_post", int_div("payment_events", "attributed_posts")))
+    filled = {c: F.coalesce(F.col(c), F.expr(PERFORMANCE_ZERO_FILL[c])) for c in PERFORMANCE_ZERO_FILL}
+    budget, events, posts = F.col("campaign_budget_krw"), filled["payment_events"], filled["attributed_posts"]
+    derived = {
+        "roas": safe_div(filled["net_payment_amount_krw"], budget),
+        "cost_per_payment_event_krw": F.when(events != 0, F.floor(budget.cast("long") / events)).cast("long"),
+        "payment_events_per_attributed_post": F.when(posts != 0, F.floor(events / posts)).cast("long"),
+    }
+    return joined.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in joined.columns],
+                         *[v.alias(k) for k, v in derived.items()])
 
 
 def campaign_roi(performance: DataFrame) -> DataFrame:

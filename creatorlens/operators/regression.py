@@ -51,22 +51,27 @@ def design_frame(train: DataFrame, encoder: Encoder) -> DataFrame:
 # Least squares -------------------------------------------------------------
 
 def _qr_reduce(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
-    r = np.zeros((0, width))
+    r, n = np.zeros((0, width)), 0
     for pdf in batches:
         if len(pdf) == 0:
             continue
         block = np.column_stack([np.vstack(pdf["x"].to_numpy()), pdf["y"].to_numpy()])
         r = np.linalg.qr(np.vstack([r, block]), mode="r")
+        n += len(pdf)
     if r.shape[0]:
-        yield pd.DataFrame({"r": [r.ravel().tolist()], "rows": [r.shape[0]]})
+        yield pd.DataFrame({"r": [r.ravel().tolist()], "rows": [r.shape[0]], "n": [n]})
 
 
-def tsqr(design: DataFrame, p: int) -> np.ndarray:
-    """Upper-triangular factor R of [X | y]: one small factor per task, combined on the driver."""
+def tsqr(design: DataFrame, p: int) -> tuple[np.ndarray, int]:
+    """Upper-triangular factor R of [X | y] and the row count.
+
+    Each task folds its rows into one small factor; the driver combines one
+    factor per task.
+    """
     width = p + 1
-    parts = design.mapInPandas(lambda it: _qr_reduce(it, width), "r array<double>, rows int").collect()
+    parts = design.mapInPandas(lambda it: _qr_reduce(it, width), "r array<double>, rows int, n long").collect()
     stacked = np.vstack([np.asarray(row.r).reshape(row.rows, width) for row in parts])
-    return np.linalg.qr(stacked, mode="r")
+    return np.linalg.qr(stacked, mode="r"), int(sum(row.n for row in parts))
 
 
 def fit_linear(train: DataFrame, encoder: Encoder | None = None) -> tuple[Encoder, np.ndarray]:
@@ -74,25 +79,33 @@ def fit_linear(train: DataFrame, encoder: Encoder | None = None) -> tuple[Encode
     encoder = encoder or fit_encoder(labelled(train))
     p = len(encoder.names)
     design = design_frame(train, encoder)
-    n = design.count()
-    r = tsqr(design, p)
+    r, n = tsqr(design, p)
     a, c = r[:p, :p], r[:p, p]
     coef, *_ = np.linalg.lstsq(a, c, rcond=np.finfo(float).eps * max(n, p))
     return encoder, coef
 
 
+def _moment_reduce(batches: Iterator[pd.DataFrame], p: int) -> Iterator[pd.DataFrame]:
+    m, v, n = np.zeros((p, p)), np.zeros(p), 0
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        x = np.vstack(pdf["x"].to_numpy())
+        y = pdf["y"].to_numpy(dtype=float)
+        m += x.T @ x
+        v += x.T @ y
+        n += len(pdf)
+    if n:
+        yield pd.DataFrame({"m": [m.ravel().tolist()], "v": [v.tolist()], "n": [n]})
+
+
 def moments(design: DataFrame, p: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """XᵀX, Xᵀy and the row count, as one Spark aggregate of p(p+1)/2 + p sums."""
-    x = F.col("x")
-    terms = [F.sum(x[i] * x[j]).alias(f"m_{i}_{j}") for i in range(p) for j in range(i, p)]
-    terms += [F.sum(x[i] * F.col("y")).alias(f"v_{i}") for i in range(p)]
-    row = design.agg(*terms, F.count(F.lit(1)).alias("n")).first()
-    m = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            m[i, j] = m[j, i] = row[f"m_{i}_{j}"] or 0.0
-    v = np.array([row[f"v_{i}"] or 0.0 for i in range(p)])
-    return m, v, int(row["n"])
+    """XᵀX, Xᵀy and the row count: one features × features partial per task, summed on the driver."""
+    parts = design.mapInPandas(lambda it: _moment_reduce(it, p),
+                               "m array<double>, v array<double>, n long").collect()
+    m = sum((np.asarray(r.m).reshape(p, p) for r in parts), np.zeros((p, p)))
+    v = sum((np.asarray(r.v) for r in parts), np.zeros(p))
+    return m, v, int(sum(r.n for r in parts))
 
 
 def ridge_solve(g: np.ndarray, h: np.ndarray, alpha: float) -> np.ndarray:

@@ -18,13 +18,45 @@ REQUIRED_CONF = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job depends on."""
+    """Apply the runtime settings every job depends on and ship the package to executors."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``creatorlens`` importable by Python workers, once per application.
+
+    Arrow-batched steps (``mapInPandas``, ``applyInPandas``, pandas UDFs) run
+    library functions on executors; the package is zipped and added with
+    ``addPyFile`` so workers import the same code as the driver.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="creatorlens-pyfiles-")
+    archive = os.path.join(folder, "creatorlens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
                   app_name: str = "creatorlens", extra: dict | None = None) -> SparkSession:
     builder = (
@@ -71,18 +103,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def pin(df):
-    """Compute a small, reused intermediate once.
+    """Keep a small, reused intermediate (campaign-grain rows) in executor memory and disk.
 
-    Cuts the lineage with a reliable checkpoint in the shared checkpoint
-    folder when one is configured, so a lost executor does not recompute the
-    upstream job; otherwise caches it in memory and on disk.
+    Later passes read the cached partitions instead of recomputing the marts;
+    a lost block is recomputed from its deterministic lineage.
     """
     from pyspark import StorageLevel
 
-    spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
