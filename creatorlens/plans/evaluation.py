@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creatorlens.operators import evals
+from creatorlens.operators import evals, responses
 from creatorlens.sources.tables import Tables
 
 
@@ -73,3 +73,34 @@ def check_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_sql_log(spark: SparkSession, base: str) -> DataFrame:
     return evals.audit_sql_log(Tables(spark, base).eval_cases)
+
+
+def audit_sql_features(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return evals.audit_sql_features(t.eval_cases, t.questions)
+
+
+def diff_results(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return evals.diff_results(t.eval_cases, t.questions)
+
+
+def quick_match(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return evals.quick_match(t.eval_cases, t.questions)
+
+
+def extract_usage(spark: SparkSession, base: str) -> DataFrame:
+    return responses.extract_usage(Tables(spark, base).model_responses)
+
+
+def extract_responses(spark: SparkSession, base: str) -> DataFrame:
+    return responses.extract_responses(Tables(spark, base).model_responses)
+
+
+def triage_responses(spark: SparkSession, base: str) -> DataFrame:
+    return responses.triage_responses(responses.extract_responses(Tables(spark, base).model_responses))
+
+
+def route_intents(spark: SparkSession, base: str) -> DataFrame:
+    return responses.route_intents(Tables(spark, base).audit_log)
