@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from creatorlens.plans.campaigns import roi_frame
 from creatorlens.session import checkpoint_dir, pin
 from creatorlens.sources.tables import SCHEMAS, Tables
 
+LOG = logging.getLogger(__name__)
 DEFAULT_AS_OF = "2025-12-29"
 DEFAULT_NOW = "2025-12-29T22:00:00Z"
 SCORING_COLUMNS = ["scoring_snapshot_date", "campaign_id", "region", "category", "objective", "campaign_budget_krw",
@@ -153,6 +155,5 @@ def daily_roas_scoring(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
     stored = versions.read(spark, SCHEMAS["roas_predictions"])
     monitor = marts.prediction_monitor(stored, roi_frame(spark, base))
     summary = marts.monitor_summary(monitor).first()
-    spark.sparkContext.setJobDescription(None)
-    print(f"[daily_roas_scoring] as_of={as_of} monitor_summary={summary.asDict()}")
+    LOG.info("daily_roas_scoring as_of=%s monitor_summary=%s", as_of, summary.asDict())
     return stored
