@@ -161,10 +161,15 @@ WITH att AS (
     FROM perf
 ), view AS (
     SELECT campaign_id, campaign_name, region AS campaign_region, category AS product_category,
-           objective AS campaign_objective, campaign_budget_krw, attributed_posts AS total_attributed_posts,
-           distinct_posts AS unique_attributed_posts, distinct_creators AS unique_creators,
-           payment_events AS total_payment_events, net_payment_amount_krw, roas, has_positive_net_payment,
-           included_in_campaign_roi_review, roas_performance_tier
+           objective AS campaign_objective, campaign_budget_krw, start_date AS campaign_start_date,
+           end_date AS campaign_end_date, duration_days AS campaign_duration_days,
+           attributed_posts AS total_attributed_posts, distinct_posts AS unique_attributed_posts,
+           distinct_creators AS unique_creators, paid_partnership_posts, avg_observed_engagement_count,
+           high_engagement_posts, viral_engagement_posts, payment_events AS total_payment_events,
+           attributed_posts_with_payment, paying_creators, refunded_events, gross_payment_amount_krw,
+           net_payment_amount_krw, avg_payment_amount_krw, first_payment_ts_utc, last_payment_ts_utc, roas,
+           cost_per_payment_event_krw, payment_events_per_attributed_post, has_positive_net_payment,
+           is_roas_over_1x, is_roas_over_2x, included_in_campaign_roi_review, roas_performance_tier
     FROM roi
 )
 """
@@ -221,8 +226,41 @@ FROM view WHERE included_in_campaign_roi_review GROUP BY campaign_region
 """
 
 CAMPAIGN_VIEW_SQL = CAMPAIGN_ROI_SQL_BODY + """
-SELECT campaign_id, campaign_region, product_category, campaign_objective, total_attributed_posts,
-       unique_attributed_posts, unique_creators, total_payment_events, net_payment_amount_krw, roas,
-       included_in_campaign_roi_review, roas_performance_tier
-FROM view
+SELECT * FROM view
+"""
+
+STAGE_CAMPAIGNS_SQL = """
+SELECT campaign_id, region, category, objective, campaign_budget_krw, start_date, end_date, duration_days,
+       campaign_budget_krw >= 1000000 AS is_budget_over_1m, campaign_budget_krw >= 5000000 AS is_budget_over_5m,
+       DATE '2025-09-01' BETWEEN start_date AND end_date AS is_active
+FROM campaigns
+"""
+
+STAGE_ATTRIBUTIONS_SQL = """
+SELECT post_campaign_attribution_id, post_id, creator_username, campaign_id, post_date, category,
+       observed_engagement_count, observed_engagement_tier, paid_partnership_observed,
+       observed_engagement_tier IN ('high', 'viral') AS is_high_engagement,
+       observed_engagement_tier = 'viral' AS is_viral_engagement
+FROM attributions
+"""
+
+STAGE_PAYMENTS_SQL = """
+SELECT payment_event_id, post_campaign_attribution_id, campaign_id, creator_username, event_ts AS event_ts_utc,
+       CAST(event_ts AS DATE) AS event_date, payment_amount_krw, is_refunded,
+       CASE WHEN is_refunded THEN -payment_amount_krw ELSE payment_amount_krw END AS net_payment_amount_krw
+FROM payment_events
+"""
+
+CAMPAIGN_ATTRIBUTION_ROLLUP_SQL = CAMPAIGN_ROI_SQL_BODY + """
+SELECT campaign_id, attributed_posts, distinct_posts, distinct_creators, paid_partnership_posts,
+       avg_observed_engagement_count, high_engagement_posts, viral_engagement_posts
+FROM att
+"""
+
+CAMPAIGN_PAYMENT_ROLLUP_SQL = CAMPAIGN_ROI_SQL_BODY + """
+SELECT campaign_id, payment_events, attributed_posts_with_payment, paying_creators, refunded_events,
+       gross_payment_amount_krw, net_payment_amount_krw, gross_payment_amount_krw::DOUBLE / payment_events
+           AS avg_payment_amount_krw,
+       first_payment_ts_utc, last_payment_ts_utc
+FROM pay
 """

@@ -104,3 +104,34 @@ def triage_responses(spark: SparkSession, base: str) -> DataFrame:
 
 def route_intents(spark: SparkSession, base: str) -> DataFrame:
     return responses.route_intents(Tables(spark, base).audit_log)
+
+
+# DuckDB statements over the stored tables (registered as views under their
+# names) that state what the evaluation queries return, used as tests.
+CHECK_ROW_COUNTS_SQL = """
+WITH checked AS (
+    SELECT c.run_id, c.question_id, c.actual_rows, q.current_result_rows AS recorded_rows,
+           CASE WHEN c.actual_rows = q.current_result_rows THEN 'PASS' ELSE 'FAIL' END AS "check"
+    FROM eval_cases c JOIN questions q ON c.question_id = q.id
+    WHERE c.suite IN ('light', 'strict') AND q.current_result_rows IS NOT NULL
+)
+SELECT run_id, question_id, actual_rows, recorded_rows, "check",
+       count(*) FILTER (WHERE "check" = 'PASS') OVER (PARTITION BY run_id) AS run_passed,
+       count(*) OVER (PARTITION BY run_id) AS run_total
+FROM checked
+"""
+
+EVAL_TREND_SQL = """
+SELECT run_id, max(run_ts) AS run_ts, max(suite) AS suite,
+       count(*) FILTER (WHERE suite <> 'negative' AND status = 'PASS') AS passed,
+       count(*) FILTER (WHERE (suite <> 'negative' AND status = 'REFUSED')
+                           OR (suite = 'negative' AND status = 'PASS_REFUSED')) AS refused,
+       count(*) FILTER (WHERE (suite <> 'negative' AND status = 'BLOCKED')
+                           OR (suite = 'negative' AND status = 'PASS_BLOCKED')) AS blocked,
+       count(*) FILTER (WHERE (suite <> 'negative' AND status = 'FAIL')
+                           OR (suite = 'negative' AND status NOT IN ('PASS_REFUSED', 'PASS_BLOCKED'))) AS failed
+FROM eval_cases
+GROUP BY run_id
+ORDER BY run_ts DESC, run_id DESC
+LIMIT 8
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.operators import features as feat
 from creatorlens.operators import loads, marts, quality, regression
-from creatorlens.plans.campaigns import roi_frame
+from creatorlens.plans.campaigns import CAMPAIGN_ROI_SQL_BODY, roi_frame
 from creatorlens.session import checkpoint_dir, pin
 from creatorlens.sources.tables import SCHEMAS, Tables
 
@@ -157,3 +157,20 @@ def daily_roas_scoring(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
     summary = marts.monitor_summary(monitor).first()
     LOG.info("daily_roas_scoring as_of=%s monitor_summary=%s", as_of, summary.asDict())
     return stored
+
+
+# DuckDB statement over the stored tables that states the training rows, used as a test.
+TRAINING_SET_SQL = CAMPAIGN_ROI_SQL_BODY + """
+SELECT campaign_id, region, category, objective, campaign_budget_krw, duration_days, attributed_posts,
+       distinct_posts, distinct_creators, paid_partnership_posts, avg_observed_engagement_count,
+       high_engagement_posts, viral_engagement_posts,
+       paid_partnership_posts::DOUBLE / nullif(attributed_posts, 0) AS paid_partnership_post_rate,
+       high_engagement_posts::DOUBLE / nullif(attributed_posts, 0) AS high_engagement_post_rate,
+       viral_engagement_posts::DOUBLE / nullif(attributed_posts, 0) AS viral_engagement_post_rate,
+       distinct_creators::DOUBLE / nullif(attributed_posts, 0) AS creator_diversity_rate,
+       payment_events AS label_payment_events, net_payment_amount_krw AS label_net_payment_amount_krw,
+       roas AS label_roas, roas_performance_tier AS label_roas_performance_tier,
+       is_roas_over_1x AS label_is_roas_over_1x, has_positive_net_payment AS label_has_positive_net_payment
+FROM roi
+WHERE included_in_campaign_roi_review
+"""

@@ -4,6 +4,12 @@ from creatorlens.plans import campaigns
 from tests.helpers import assert_matches_sql
 
 CASES = [
+    (campaigns.stage_campaigns, campaigns.STAGE_CAMPAIGNS_SQL),
+    (campaigns.stage_attributions, campaigns.STAGE_ATTRIBUTIONS_SQL),
+    (campaigns.stage_payments, campaigns.STAGE_PAYMENTS_SQL),
+    (campaigns.campaign_attribution_rollup, campaigns.CAMPAIGN_ATTRIBUTION_ROLLUP_SQL),
+    (campaigns.campaign_payment_rollup, campaigns.CAMPAIGN_PAYMENT_ROLLUP_SQL),
+    (campaigns.campaign_view, campaigns.CAMPAIGN_VIEW_SQL),
     (campaigns.campaign_performance, campaigns.CAMPAIGN_PERFORMANCE_SQL),
     (campaigns.campaign_roi, campaigns.CAMPAIGN_ROI_SQL),
     (campaigns.top_roas, campaigns.TOP_ROAS_SQL),

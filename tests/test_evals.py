@@ -9,7 +9,7 @@ from pyspark.sql import Row
 from creatorlens.operators import evals
 from creatorlens.plans import evaluation as ev
 from creatorlens.sources.tables import SCHEMAS
-from tests.helpers import assert_rows_equal, duck
+from tests.helpers import assert_matches_sql, assert_rows_equal, duck
 
 
 def index_pct(values, p):
@@ -249,3 +249,11 @@ def test_match_questions_matches_python(spark, request, which):
         n = norm(q)
         expected.append((ts, q, by_text.get(n) or (n if n in ids else None)))
     assert_rows_equal([tuple(r) for r in ev.match_questions(spark, base).collect()], expected)
+
+
+@pytest.mark.parametrize("query,sql", [(ev.check_row_counts, ev.CHECK_ROW_COUNTS_SQL),
+                                       (ev.eval_trend, ev.EVAL_TREND_SQL)], ids=["check_row_counts", "eval_trend"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_eval_queries_match_sql(spark, request, which, query, sql):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(query(spark, base), base, sql)

@@ -5,7 +5,7 @@ import pytest
 
 from creatorlens.operators import features as feat
 from creatorlens.plans import models
-from tests.helpers import assert_rows_equal
+from tests.helpers import assert_matches_sql, assert_rows_equal
 
 
 def rows_of(spark, base):
@@ -168,3 +168,9 @@ def test_score_linear_model_uses_saved_model(spark, sf001, tmp_path):
     regression.save_model(spark, str(tmp_path / "other"), "some_other_model", enc, flat)
     with pytest.raises(ValueError):
         regression.load_model(spark, str(tmp_path / "other"))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_training_set_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(models.training_set(spark, base), base, models.TRAINING_SET_SQL)
