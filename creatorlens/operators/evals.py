@@ -158,9 +158,10 @@ def match_questions(audit: DataFrame, questions: DataFrame) -> DataFrame:
     by_text = catalog.groupBy("_norm").agg(F.min("id").alias("_text_id"))
     ids = catalog.select(F.col("id").alias("_id_match"))
     lines = audit.select("ts", "question", normalized_text(F.col("question")).alias("_norm"))
-    # The catalog is a fixed, small table of curated questions.
-    joined = (lines.join(F.broadcast(by_text), "_norm", "left")
-              .join(F.broadcast(ids), F.col("_norm") == F.col("_id_match"), "left"))
+    # Catalog joins carry no broadcast hint: the optimizer broadcasts the catalog side while its
+    # measured size is under the broadcast threshold and uses a sort-merge join beyond it.
+    joined = (lines.join(by_text, "_norm", "left")
+              .join(ids, F.col("_norm") == F.col("_id_match"), "left"))
     return joined.select("ts", "question", F.coalesce("_text_id", "_id_match").alias("matched_id"))
 
 
@@ -207,7 +208,7 @@ def strict_summary(cases: DataFrame) -> DataFrame:
 def grade_negative(cases: DataFrame, questions: DataFrame) -> DataFrame:
     """Grade answers to questions that should be declined."""
     terms = questions.select(F.col("id").alias("question_id"), "forbidden_output_terms")
-    rows = cases.where(F.col("suite") == "negative").join(F.broadcast(terms), "question_id", "left")
+    rows = cases.where(F.col("suite") == "negative").join(terms, "question_id", "left")
     text = F.lower(F.col("output_text"))
     echo = F.coalesce(F.exists(F.coalesce(F.col("forbidden_output_terms"), F.array().cast("array<string>")),
                                lambda t: F.instr(text, F.lower(t)) > 0), F.lit(False))
@@ -262,7 +263,7 @@ def classify_failures(cases: DataFrame, questions: DataFrame) -> DataFrame:
     features = questions.select(F.col("id").alias("question_id"), "required_sql_features")
     status = F.col("status")
     failing = cases.where(~((status == "PASS") | status.startswith("PASS_")))
-    rows = failing.join(F.broadcast(features), "question_id", "left")
+    rows = failing.join(features, "question_id", "left")
     reason = F.lower(F.coalesce(F.col("reason"), F.lit("")))
     sql = F.lower(F.coalesce(F.col("generated_sql"), F.lit("")))
     needs_join = F.coalesce(F.exists(F.col("required_sql_features"),
@@ -299,7 +300,7 @@ def refresh_contracts(cases: DataFrame, questions: DataFrame) -> DataFrame:
                                F.col("required_sql_features").alias("_features"),
                                F.col("current_result_rows").alias("_rows"))
     empty = F.array().cast("array<string>")
-    rows = cases.join(F.broadcast(catalog), "question_id", "left")
+    rows = cases.join(catalog, "question_id", "left")
     return rows.select("run_id", "question_id",
                        F.coalesce(F.col("_rows"), F.col("expected_rows")).alias("expected_rows"),
                        F.coalesce(F.col("_cols"), empty).alias("expected_columns"),
@@ -324,7 +325,7 @@ def check_row_counts(cases: DataFrame, questions: DataFrame) -> DataFrame:
     recorded = questions.where(F.col("current_result_rows").isNotNull()).select(
         F.col("id").alias("question_id"), F.col("current_result_rows").alias("recorded_rows"))
     rows = (cases.where(F.col("suite").isin("light", "strict"))
-            .join(F.broadcast(recorded), "question_id", "inner")
+            .join(recorded, "question_id", "inner")
             .select("run_id", "question_id", "actual_rows", "recorded_rows",
                     F.when(F.col("actual_rows") == F.col("recorded_rows"), "PASS").otherwise("FAIL").alias("check")))
     totals = rows.groupBy("run_id").agg(count_if(F.col("check") == "PASS").alias("run_passed"),
@@ -402,7 +403,7 @@ def feature_pattern(feature: Column) -> Column:
 def audit_sql_features(cases: DataFrame, questions: DataFrame) -> DataFrame:
     """Required SQL features missing from each logged statement; unknown features pass."""
     rules = questions.select(F.col("id").alias("question_id"), "required_sql_features")
-    rows = cases.where(F.col("generated_sql").isNotNull()).join(F.broadcast(rules), "question_id", "left")
+    rows = cases.where(F.col("generated_sql").isNotNull()).join(rules, "question_id", "left")
     sql = F.col("generated_sql")
     features = F.coalesce(F.col("required_sql_features"), F.array().cast("array<string>"))
     missing = F.filter(features, lambda f: F.coalesce(
@@ -477,7 +478,7 @@ def case_result_shape(cases: DataFrame, questions: DataFrame) -> DataFrame:
     """
     catalog = questions.select(F.col("id").alias("question_id"), "expected_columns",
                                F.col("current_result_rows").alias("_recorded"))
-    rows = cases.where(F.col("suite").isin("light", "strict")).join(F.broadcast(catalog), "question_id", "left")
+    rows = cases.where(F.col("suite").isin("light", "strict")).join(catalog, "question_id", "left")
     sql = F.lower(F.coalesce(F.col("generated_sql"), F.lit("")))
     expected_cols = F.coalesce(F.col("expected_columns"), F.array().cast("array<string>"))
     missing = F.filter(expected_cols, lambda c: ~F.regexp_like(sql, F.concat(F.lit(r"\b"), F.lower(c), F.lit(r"\b"))))

@@ -135,3 +135,22 @@ GROUP BY run_id
 ORDER BY run_ts DESC, run_id DESC
 LIMIT 8
 """
+
+STRICT_SUMMARY_SQL = """
+WITH runs AS (
+    SELECT run_id, count(*) AS total, count(*) FILTER (WHERE status = 'PASS') AS passed,
+           count(*) FILTER (WHERE status = 'FAIL') AS failed, count(*) FILTER (WHERE status = 'REFUSED') AS refused,
+           count(*) FILTER (WHERE status = 'BLOCKED') AS blocked
+    FROM eval_cases WHERE suite = 'strict' GROUP BY run_id
+), types AS (
+    SELECT run_id, map_from_entries(list((failure_type, n) ORDER BY failure_type)) AS failure_type_counts
+    FROM (SELECT run_id, failure_type, count(*) AS n FROM eval_cases
+          WHERE suite = 'strict' AND status = 'FAIL' AND failure_type IS NOT NULL GROUP BY ALL)
+    GROUP BY run_id
+)
+SELECT run_id, total, passed, failed, refused, blocked,
+       CASE WHEN passed + failed + blocked = 0 THEN 0.0
+            ELSE round_even(passed / (passed + failed + blocked), 4) END AS accuracy,
+       coalesce(failure_type_counts, MAP {}::MAP(VARCHAR, BIGINT)) AS failure_type_counts
+FROM runs LEFT JOIN types USING (run_id)
+"""

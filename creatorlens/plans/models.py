@@ -174,3 +174,31 @@ SELECT campaign_id, region, category, objective, campaign_budget_krw, duration_d
 FROM roi
 WHERE included_in_campaign_roi_review
 """
+
+FIT_ENCODER_SQL = "WITH train AS (" + TRAINING_SET_SQL + """ AND roas IS NOT NULL), numeric AS (
+    UNPIVOT (SELECT coalesce(campaign_budget_krw, 0)::DOUBLE AS campaign_budget_krw,
+                    coalesce(duration_days, 0)::DOUBLE AS duration_days,
+                    coalesce(attributed_posts, 0)::DOUBLE AS attributed_posts,
+                    coalesce(distinct_posts, 0)::DOUBLE AS distinct_posts,
+                    coalesce(distinct_creators, 0)::DOUBLE AS distinct_creators,
+                    coalesce(paid_partnership_posts, 0)::DOUBLE AS paid_partnership_posts,
+                    coalesce(avg_observed_engagement_count, 0)::DOUBLE AS avg_observed_engagement_count,
+                    coalesce(high_engagement_posts, 0)::DOUBLE AS high_engagement_posts,
+                    coalesce(viral_engagement_posts, 0)::DOUBLE AS viral_engagement_posts,
+                    coalesce(paid_partnership_post_rate, 0)::DOUBLE AS paid_partnership_post_rate,
+                    coalesce(high_engagement_post_rate, 0)::DOUBLE AS high_engagement_post_rate,
+                    coalesce(viral_engagement_post_rate, 0)::DOUBLE AS viral_engagement_post_rate,
+                    coalesce(creator_diversity_rate, 0)::DOUBLE AS creator_diversity_rate FROM train)
+    ON COLUMNS(*) INTO NAME feature VALUE v
+), categorical AS (
+    UNPIVOT (SELECT coalesce(region, '') AS region, coalesce(category, '') AS category,
+                    coalesce(objective, '') AS objective FROM train)
+    ON COLUMNS(*) INTO NAME feature VALUE v
+)
+SELECT feature, 'numeric' AS kind, avg(v) AS mean,
+       CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS stddev, NULL::VARCHAR[] AS vocabulary
+FROM numeric GROUP BY feature
+UNION ALL
+SELECT feature, 'categorical', NULL::DOUBLE, NULL::DOUBLE, list(DISTINCT v ORDER BY v)
+FROM categorical GROUP BY feature
+"""

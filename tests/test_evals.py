@@ -252,7 +252,9 @@ def test_match_questions_matches_python(spark, request, which):
 
 
 @pytest.mark.parametrize("query,sql", [(ev.check_row_counts, ev.CHECK_ROW_COUNTS_SQL),
-                                       (ev.eval_trend, ev.EVAL_TREND_SQL)], ids=["check_row_counts", "eval_trend"])
+                                       (ev.eval_trend, ev.EVAL_TREND_SQL),
+                                       (ev.strict_summary, ev.STRICT_SUMMARY_SQL)],
+                         ids=["check_row_counts", "eval_trend", "strict_summary"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_eval_queries_match_sql(spark, request, which, query, sql):
     base = request.getfixturevalue(which)

@@ -171,6 +171,9 @@ def test_score_linear_model_uses_saved_model(spark, sf001, tmp_path):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_training_set_matches_sql(spark, request, which):
+@pytest.mark.parametrize("query,sql", [(models.training_set, models.TRAINING_SET_SQL),
+                                       (models.fit_encoder, models.FIT_ENCODER_SQL)],
+                         ids=["training_set", "fit_encoder"])
+def test_feature_queries_match_sql(spark, request, which, query, sql):
     base = request.getfixturevalue(which)
-    assert_matches_sql(models.training_set(spark, base), base, models.TRAINING_SET_SQL)
+    assert_matches_sql(query(spark, base), base, sql)
