@@ -68,15 +68,27 @@ def index_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str,
     """Sorted value at zero-based index ``round((n - 1) * p)``, halves to even.
 
     Rows are first reduced to (key, value, count) so repeated values travel
-    once; a running sum over the distinct values of each key then locates the
-    index. Null values are ignored. Returns one row per key that has values.
+    once. The distinct values are then range-partitioned in (key, value)
+    order, so one key with many values spreads over many tasks; each task
+    runs its share of a key's cumulative count, and the counts of the key in
+    earlier partitions (a table bounded by partitions times keys) shift it to
+    the key's cumulative count. Null values are ignored. Returns one row per
+    key that has values.
     """
     vals = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wk = Window.partitionBy(*keys)
-    ranked = (vals
-              .withColumn("_hi", F.sum("_c").over(w))
-              .withColumn("_n", F.sum("_c").over(wk))
+    sorted_df = _range_sorted(vals, [*[F.col(k).asc() for k in keys], F.col(value).asc()])
+    local = sorted_df.withColumn("_run", F.sum("_c").over(
+        Window.partitionBy("_pid", *keys).orderBy("_local").rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)))
+    shares = sorted_df.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_share"))
+    offsets = (shares
+               .withColumn("_before", F.coalesce(F.sum("_share").over(
+                   Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)))
+               .withColumn("_n", F.sum("_share").over(Window.partitionBy(*keys)))
+               .select(*keys, "_pid", "_before", "_n"))
+    ranked = (local.join(offsets, [*keys, "_pid"])
+              .withColumn("_hi", F.col("_before") + F.col("_run"))
               .withColumn("_lo", F.col("_hi") - F.col("_c")))
     outs = []
     for name, p in ps.items():
@@ -103,27 +115,34 @@ def add_rank(df: DataFrame, order: Iterable[Column], limit: int | None = None,
     return global_rank(df, order, name)
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Number rows 1..n in ``order`` without moving them into one task.
+def _range_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted by ``order`` with its partition id ``_pid`` and 1-based position ``_local`` in it.
 
-    The sort range-partitions the rows; each partition numbers its own rows,
-    and a table of partition sizes (one row per partition, so its size is
-    bounded by the partition count) gives every partition its offset. Sizes
-    and rows are one query over the same sort, whose shuffle Spark reuses for
-    both branches, so both see the same partitions. When exchange reuse is
-    switched off the sorted rows are persisted instead.
+    The sort range-partitions the rows, so each partition holds one key
+    range; the id's low 33 bits count rows within the partition in order.
+    Callers read the result in two branches (rows and per-partition sizes);
+    Spark reuses the sort's shuffle for both, so both see the same
+    partitions. When exchange reuse is switched off the rows are persisted.
     """
     from pyspark import StorageLevel
 
-    spark = df.sparkSession
-    # After the sort each partition holds one sorted key range; the id's low
-    # 33 bits count rows within the partition in that order.
     sorted_df = (df.orderBy(*order)
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_local", F.monotonically_increasing_id()
                              - F.shiftleft(F.col("_pid").cast("long"), 33) + 1))
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         sorted_df = sorted_df.persist(StorageLevel.MEMORY_AND_DISK)
+    return sorted_df
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number rows 1..n in ``order`` without moving them into one task.
+
+    Each range partition of the sort numbers its own rows, and a table of
+    partition sizes (one row per partition, so its size is bounded by the
+    partition count) gives every partition its offset.
+    """
+    sorted_df = _range_sorted(df, order)
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

@@ -85,7 +85,7 @@ def engagement_tiers(latest: DataFrame, all_posts: DataFrame) -> DataFrame:
     The three cut-offs are one global aggregate used as scalar subqueries.
     """
     cuts = engagement_cutoffs(all_posts, [0.5, 0.75, 0.9])
-    p50, p75, p90 = (cuts.select(c).scalar() for c in ("p50", "p75", "p90"))
+    p50, p75, p90 = cuts.select("p50", "p75", "p90").first()
     likes, comments = F.col("likes_count"), F.col("comments_count")
     likes_clean = F.when(likes >= 0, likes).otherwise(F.lit(0))
     comments_clean = F.greatest(F.coalesce(comments, F.lit(0)), F.lit(0))
@@ -115,8 +115,10 @@ def assign_campaigns(posts: DataFrame, campaigns: DataFrame) -> DataFrame:
     campaigns instead of sending a category to one task.
     """
     camps = campaigns.select("campaign_id", "category")
-    by_cat = (global_rank(camps, [F.col("category").asc(), F.col("campaign_id").asc()], "_ord")
-              .withColumn("_first", F.min("_ord").over(Window.partitionBy("category")))
+    ordered = global_rank(camps, [F.col("category").asc(), F.col("campaign_id").asc()], "_ord")
+    # The first ordinal of each category: one row per category, so no category gathers in one task.
+    firsts = ordered.groupBy("category").agg(F.min("_ord").alias("_first"))
+    by_cat = (ordered.join(firsts, "category")
               .select(F.lit(False).alias("_all"), F.col("category").alias("_cat"),
                       (F.col("_ord") - F.col("_first")).cast("long").alias("_idx"), "campaign_id"))
     overall = global_rank(camps, [F.col("campaign_id").asc()], "_ord").select(

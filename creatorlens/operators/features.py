@@ -136,7 +136,7 @@ def loo_baselines(train: DataFrame) -> DataFrame:
     """
     rows = labelled(train).select("campaign_id", "objective", F.col("label_roas").alias("actual_roas"))
     total = rows.agg(F.sum("actual_roas").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    s, n = total.select("_s").scalar(), total.select("_n").scalar()
+    s, n = total.first()
     by_obj = rows.groupBy("objective").agg(F.sum("actual_roas").alias("_os"), F.count(F.lit(1)).alias("_on"))
     loo_global = (s - F.col("actual_roas")) / (n - 1)
     loo_obj = F.when(F.col("_on") > 1, (F.col("_os") - F.col("actual_roas")) / (F.col("_on") - 1)).otherwise(loo_global)
@@ -166,7 +166,8 @@ def compare_models(metrics: DataFrame) -> DataFrame:
     # One row per candidate model: a five-row frame.
     w = Window.orderBy(F.col("mae").asc(), F.col("rmse").asc(), order_of.asc())
     baseline = metrics.where(F.col("model_name") == OBJECTIVE_MEAN_MODEL)
-    base_mae, base_rmse = baseline.select("mae").scalar(), baseline.select("rmse").scalar()
+    base = baseline.select("mae", "rmse").first()
+    base_mae, base_rmse = (base.mae, base.rmse) if base is not None else (None, None)
     ranked = metrics.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.select("rank", "model_name", "mae", "rmse", (F.col("rank") == 1).alias("is_best"),
                          (F.col("mae") - base_mae).alias("mae_delta_vs_baseline"),
@@ -179,7 +180,7 @@ def score_group_mean(train: DataFrame, scoring: DataFrame, now: Column,
     rows = labelled(train)
     means = rows.groupBy("objective").agg(F.avg("label_roas").alias("_obj_mean"))
     total = rows.agg(F.avg("label_roas").alias("_g"), F.count(F.lit(1)).alias("_n"))
-    global_mean, n = total.select("_g").scalar(), total.select("_n").scalar()
+    global_mean, n = total.first()
     # One row per objective value.
     joined = scoring.join(F.broadcast(means), "objective", "left")
     has_obj = F.col("_obj_mean").isNotNull()
