@@ -15,8 +15,8 @@ Fitting never brings rows to the driver:
   costs O(features³), independent of the row count.
 * Leave-one-out nearest neighbours sort rows along one standardized feature,
   compare each row with its own block, and then only with the blocks whose
-  range could still hold a closer neighbour (a lower bound on distance along
-  that feature), so rows are never paired with every other row.
+  bounding box over all features could still hold a closer neighbour (a
+  lower bound on distance), so rows are not paired with every other row.
 """
 
 from __future__ import annotations
@@ -236,11 +236,9 @@ def loo_knn(train: DataFrame, k: int = 5, block: int = KNN_BLOCK) -> DataFrame:
         raise ValueError("leave-one-out needs at least 2 training rows")
     kk = min(k, n - 1)
     scale = np.asarray(encoder.stds, dtype=float)
-    # Level counts over all rows, per categorical feature: small (levels of three enumerations).
-    level_counts = {}
-    for i, c in enumerate(encoder.categorical):
-        for r in base.groupBy(F.col("lv")[i].alias("level")).count().collect():
-            level_counts[(i, r.level)] = r["count"]
+    # Level counts over all rows, per categorical feature, in one pass: small (levels of three enumerations).
+    level_counts = {(r.pos, r.level): r["count"] for r in
+                    base.select(F.posexplode("lv").alias("pos", "level")).groupBy("pos", "level").count().collect()}
 
     def weights(z: np.ndarray) -> np.ndarray:
         rows = n - 1
@@ -263,10 +261,13 @@ def loo_knn(train: DataFrame, k: int = 5, block: int = KNN_BLOCK) -> DataFrame:
     n_blocks = max(1, n // block)
     blocked = ordered.withColumn("_block", F.least(F.floor((F.col("_pos") - 1) / block), F.lit(n_blocks - 1))
                                  .cast("int"))
-    bounds = {r._block: (r.lo, r.hi) for r in blocked.groupBy("_block").agg(
-        F.min(F.col("z")[0]).alias("lo"), F.max(F.col("z")[0]).alias("hi")).collect()}
-    lows = np.array([bounds[b][0] for b in range(n_blocks)])
-    highs = np.array([bounds[b][1] for b in range(n_blocks)])
+    # Bounding box of every block over all standardized numerics: blocks x features values.
+    dims = len(scale)
+    boxes = {r._block: (r.lo, r.hi) for r in blocked.groupBy("_block").agg(
+        F.array(*[F.min(F.col("z")[j]) for j in range(dims)]).alias("lo"),
+        F.array(*[F.max(F.col("z")[j]) for j in range(dims)]).alias("hi")).collect()}
+    lows = np.array([boxes[b][0] for b in range(n_blocks)], dtype=float).reshape(n_blocks, dims)
+    highs = np.array([boxes[b][1] for b in range(n_blocks)], dtype=float).reshape(n_blocks, dims)
 
     def search(key, pdf):
         """Top-k candidates of every query row of the group among the group's block rows."""
@@ -292,22 +293,30 @@ def loo_knn(train: DataFrame, k: int = 5, block: int = KNN_BLOCK) -> DataFrame:
     own = blocked.select(F.col("_block").alias("_target"), F.lit("query").alias("_role"),
                          "campaign_id", "z", "lv", "y")
     first = points.unionByName(own).groupBy("_target").applyInPandas(search, schema)
+    if n_blocks == 1:
+        return _knn_mean(first, base, kk)
 
     # Radius after the own-block pass, and the other blocks that could still hold a closer row.
     radius = first.groupBy("campaign_id").agg(F.max("dist").alias("_rho"), F.count(F.lit(1)).alias("_found"))
 
     def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Other blocks whose box lies within the row's current k-th distance.
+
+        The weighted squared gap between the row and a block's box bounds the
+        distance to any row of the block from below (differing levels only
+        add), so a block beyond the radius cannot hold a nearer row.
+        """
         for pdf in batches:
             targets = []
             for z, rho, found, own_block in zip(pdf["z"], pdf["_rho"], pdf["_found"], pdf["_block"]):
                 z = np.asarray(z, dtype=float)
-                w0 = weights(z)[0]
-                if found < kk or w0 <= 0:
+                if found < kk:
                     hit = [b for b in range(n_blocks) if b != own_block]
                 else:
-                    delta = np.sqrt(rho / w0) * (1 + 1e-9) + 1e-12
-                    hit = [int(b) for b in np.nonzero((highs >= z[0] - delta) & (lows <= z[0] + delta))[0]
-                           if b != own_block]
+                    gap = np.maximum(np.maximum(lows - z, z - highs), 0.0)
+                    bound = (gap * gap) @ weights(z)
+                    near = np.nonzero(bound <= rho * (1 + 1e-9) + 1e-8)[0]
+                    hit = [int(b) for b in near if b != own_block]
                 targets.append(hit)
             pdf = pdf.drop(columns=["_rho", "_found", "_block"])
             pdf["_targets"] = targets
@@ -322,7 +331,11 @@ def loo_knn(train: DataFrame, k: int = 5, block: int = KNN_BLOCK) -> DataFrame:
     # Only blocks that some query still needs are searched again.
     second = (points.join(queries.select("_target").distinct(), "_target", "left_semi").unionByName(queries)
               .groupBy("_target").applyInPandas(search, schema))
-    candidates = first.unionByName(second)
+    return _knn_mean(first.unionByName(second), base, kk)
+
+
+def _knn_mean(candidates: DataFrame, base: DataFrame, kk: int) -> DataFrame:
+    """Mean label of each row's ``kk`` nearest candidates (ties to the smaller id)."""
     w = Window.partitionBy("campaign_id").orderBy(F.col("dist").asc(), F.col("neighbor_id").asc())
     nearest = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= kk)
     preds = nearest.groupBy("campaign_id").agg(F.avg("neighbor_y").alias("predicted_roas"))
