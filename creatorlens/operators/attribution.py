@@ -85,7 +85,8 @@ def engagement_tiers(latest: DataFrame, all_posts: DataFrame) -> DataFrame:
     The three cut-offs are one global aggregate used as scalar subqueries.
     """
     cuts = engagement_cutoffs(all_posts, [0.5, 0.75, 0.9])
-    p50, p75, p90 = cuts.select("p50", "p75", "p90").first()
+    # Scalar subqueries: Catalyst merges the three into one pass over the cut-off aggregate.
+    p50, p75, p90 = (cuts.select(c).scalar() for c in ("p50", "p75", "p90"))
     likes, comments = F.col("likes_count"), F.col("comments_count")
     likes_clean = F.when(likes >= 0, likes).otherwise(F.lit(0))
     comments_clean = F.greatest(F.coalesce(comments, F.lit(0)), F.lit(0))

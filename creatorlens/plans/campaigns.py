@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.operators import insights, marts, quality, staging
 from creatorlens.plans.publish import materialize
+from creatorlens.session import shared_scratch
 from creatorlens.sources.tables import Tables
 
 PERFORMANCE_COLUMNS = [
@@ -94,15 +95,20 @@ def review_by_region(spark: SparkSession, base: str) -> DataFrame:
     return insights.review_by_region(view_frame(spark, base))
 
 
-def run_campaign_mart(spark: SparkSession, base: str, out: str) -> DataFrame:
+def run_campaign_mart(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Check the inputs, rebuild the ROI mart as a table and publish the campaign view.
 
     Raises when a data-quality rule on the mart's inputs fails, so a broken
-    load never reaches the mart. Returns the written mart.
+    load never reaches the mart. The mart is written under ``out``, or a
+    fresh folder under the session's shared checkpoint folder; with neither,
+    the same mart is returned unwritten. Returns the mart.
     """
     report = quality.quality_report(Tables(spark, base))
     quality.require_pass(report)
-    roi = materialize(roi_frame(spark, base), f"{out}/campaign_roi", "table")
+    root = out or shared_scratch(spark, "campaign-mart")
+    roi = roi_frame(spark, base)
+    if root is not None:
+        roi = materialize(roi, f"{root}/campaign_roi", "table")
     materialize(marts.campaign_view(roi), "campaign_view", "view")
     return roi
 
@@ -264,3 +270,7 @@ SELECT campaign_id, payment_events, attributed_posts_with_payment, paying_creato
        first_payment_ts_utc, last_payment_ts_utc
 FROM pay
 """
+
+RUN_CAMPAIGN_MART_SQL = CAMPAIGN_ROI_SQL_BODY + """
+SELECT * FROM roi
+"""

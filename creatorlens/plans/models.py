@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from creatorlens.operators import features as feat
 from creatorlens.operators import loads, marts, quality, regression
 from creatorlens.plans.campaigns import CAMPAIGN_ROI_SQL_BODY, roi_frame
-from creatorlens.session import checkpoint_dir, pin
+from creatorlens.session import pin, shared_scratch
 from creatorlens.sources.tables import SCHEMAS, Tables
 
 LOG = logging.getLogger(__name__)
@@ -114,18 +113,13 @@ def score_linear_model(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
     """Fit, save, reload (checking its name) and apply the linear model to the scoring rows."""
     train = training_frame(spark, base)
     encoder, coef = regression.fit_linear(train)
-    path = model_path or _scratch(spark, "model")
+    path = model_path or shared_scratch(spark, "model")
     if path is not None:
         regression.save_model(spark, path, feat.LINEAR_MODEL, encoder, coef)
         encoder, coef = regression.load_model(spark, path, feat.LINEAR_MODEL)
     return regression.score_linear(feat.scoring_set(roi_frame(spark, base), as_of), encoder, coef)
 
 
-def _scratch(spark: SparkSession, what: str) -> str | None:
-    root = checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/{what}-{uuid.uuid4().hex}" if root else None
-
-
 def new_baseline_predictions(spark: SparkSession, base: str, as_of: str, now: str) -> DataFrame:
     train = feat.labelled(training_frame(spark, base))
     scoring = feat.scoring_set(roi_frame(spark, base), as_of)
@@ -147,7 +141,7 @@ def daily_roas_scoring(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
     quality.require_pass(quality.quality_report(t))
     fresh = new_baseline_predictions(spark, base, as_of, now)
     table = loads.replace_partition_slice(t.roas_predictions, fresh, ["scoring_snapshot_date", "model_name"])
-    root = out or _scratch(spark, "predictions")
+    root = out or shared_scratch(spark, "predictions")
     if root is None:
         return table
     versions = loads.VersionedTable(root)

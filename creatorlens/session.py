@@ -85,6 +85,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def shared_scratch(spark: SparkSession, what: str) -> str | None:
+    """A fresh folder name under the shared checkpoint folder, or None when none is configured."""
+    import uuid
+
+    root = checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/{what}-{uuid.uuid4().hex}" if root else None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure the SparkContext has a checkpoint folder.
 

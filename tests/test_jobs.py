@@ -10,6 +10,7 @@ from creatorlens.operators import quality
 from creatorlens.plans import campaigns, models, posts
 from creatorlens.sources.logs import append_log, read_log
 from creatorlens.sources.tables import SCHEMAS, Tables
+from tests.helpers import assert_matches_sql
 
 
 def test_daily_scoring_replaces_only_its_slice(spark, sf001, scratch_dir):
@@ -58,6 +59,12 @@ def test_campaign_and_post_mart_jobs(spark, sf001, scratch_dir):
     assert spark.table("creator_view").columns[0] == "creator_username"
 
 
+def test_campaign_mart_job_writes_the_whole_mart(spark, sf001):
+    roi = campaigns.run_campaign_mart(spark, sf001)
+    assert "campaign-mart-" in roi.inputFiles()[0]
+    assert_matches_sql(roi, sf001, campaigns.RUN_CAMPAIGN_MART_SQL)
+
+
 def test_train_and_save_linear(spark, sf001, scratch_dir):
     from creatorlens.operators import regression
 
