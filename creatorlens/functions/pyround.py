@@ -3,8 +3,11 @@
 Evaluation and log reports state rates and latencies as Python rounds them:
 half to even on the exact binary value (``round(2.675, 2) == 2.67``). Spark's
 ``bround`` rounds the shortest decimal form instead, which differs on such
-values. This helper applies Python's rule in Arrow batches; it is meant for
-report-sized outputs (one row per run, provider or model), not for facts.
+values, and SQL has no exact binary-to-decimal conversion to decide them.
+This helper applies Python's rule with a vectorized pandas UDF: values move
+to the Python workers in Arrow batches, each task rounds its own partition,
+and no row waits for another, so it runs on log lines as well as on report
+rows.
 """
 
 from __future__ import annotations

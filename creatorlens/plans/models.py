@@ -196,3 +196,14 @@ UNION ALL
 SELECT feature, 'categorical', NULL::DOUBLE, NULL::DOUBLE, list(DISTINCT v ORDER BY v)
 FROM categorical GROUP BY feature
 """
+
+LOO_BASELINES_SQL = "WITH train AS (" + TRAINING_SET_SQL + """ AND roas IS NOT NULL),
+totals AS (SELECT sum(label_roas) AS s, count(*) AS n FROM train),
+by_objective AS (SELECT objective, sum(label_roas) AS os, count(*) AS on_ FROM train GROUP BY objective)
+SELECT t.campaign_id, t.objective, t.label_roas AS actual_roas,
+       (g.s - t.label_roas) / (g.n - 1) AS loo_global,
+       CASE WHEN o.on_ > 1 THEN (o.os - t.label_roas) / (o.on_ - 1)
+            ELSE (g.s - t.label_roas) / (g.n - 1) END AS loo_objective
+FROM train t, totals g
+LEFT JOIN by_objective o ON t.objective IS NOT DISTINCT FROM o.objective
+"""

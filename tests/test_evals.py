@@ -253,8 +253,13 @@ def test_match_questions_matches_python(spark, request, which):
 
 @pytest.mark.parametrize("query,sql", [(ev.check_row_counts, ev.CHECK_ROW_COUNTS_SQL),
                                        (ev.eval_trend, ev.EVAL_TREND_SQL),
-                                       (ev.strict_summary, ev.STRICT_SUMMARY_SQL)],
-                         ids=["check_row_counts", "eval_trend", "strict_summary"])
+                                       (ev.strict_summary, ev.STRICT_SUMMARY_SQL),
+                                       (ev.eval_summary, ev.EVAL_SUMMARY_SQL),
+                                       (ev.score_runs, ev.SCORE_RUNS_SQL),
+                                       (ev.grade_negative, ev.GRADE_NEGATIVE_SQL),
+                                       (ev.negative_summary, ev.NEGATIVE_SUMMARY_SQL)],
+                         ids=["check_row_counts", "eval_trend", "strict_summary", "eval_summary", "score_runs",
+                              "grade_negative", "negative_summary"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_eval_queries_match_sql(spark, request, which, query, sql):
     base = request.getfixturevalue(which)
