@@ -63,8 +63,7 @@ def discrete_percentile(value: str, p: float) -> Column:
     return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{value}`)")
 
 
-def index_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float],
-                      places: int = 3) -> DataFrame:
+def index_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float]) -> DataFrame:
     """Sorted value at zero-based index ``round((n - 1) * p)``, halves to even.
 
     Rows are first reduced to (key, value, count) so repeated values travel
@@ -73,7 +72,8 @@ def index_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str,
     runs its share of a key's cumulative count, and the counts of the key in
     earlier partitions (a table bounded by partitions times keys) shift it to
     the key's cumulative count. Null values are ignored. Returns one row per
-    key that has values.
+    key that has values. Values are returned unrounded, so callers can apply
+    the rounding rule their report states.
     """
     vals = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     sorted_df = _range_sorted(vals, [*[F.col(k).asc() for k in keys], F.col(value).asc()])
@@ -94,7 +94,7 @@ def index_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str,
     for name, p in ps.items():
         idx = F.bround((F.col("_n") - 1).cast("double") * F.lit(p), 0)
         hit = (idx >= F.col("_lo")) & (idx < F.col("_hi"))
-        outs.append(F.round(F.max(F.when(hit, F.col(value))).cast("double"), places).alias(name))
+        outs.append(F.max(F.when(hit, F.col(value))).cast("double").alias(name))
     return ranked.groupBy(*keys).agg(*outs)
 
 

@@ -9,14 +9,14 @@ from creatorlens.functions.columns import global_rank, index_percentiles
 
 def python_index_percentile(values, p):
     values = sorted(values)
-    return round(values[round((len(values) - 1) * p)], 3)
+    return values[round((len(values) - 1) * p)]
 
 
 @pytest.mark.parametrize("partitions", ["1", "7"])
 def test_index_percentiles_with_a_hot_key(spark, partitions):
     rng = random.Random(7)
     # Made-up latencies: one key holds most rows, with repeats; one key has a single row; nulls are skipped.
-    rows = [("hot", float(rng.randint(0, 400)) / 4) for _ in range(3000)]
+    rows = [("hot", rng.randint(0, 400) / 7) for _ in range(3000)]
     rows += [("cold", float(v)) for v in (5.0, 1.0, 3.0, 3.0)]
     rows += [("single", 2.5), ("single", None), ("nulls_only", None)]
     rng.shuffle(rows)
