@@ -225,3 +225,57 @@ SELECT run_id, total, grade_counts, passed,
        coalesce(p50, 0.0) AS p50_latency_ms, coalesce(p95, 0.0) AS p95_latency_ms
 FROM runs JOIN grades USING (run_id)
 """
+
+AUDIT_SUMMARY_SQL = f"""
+WITH lines AS (
+    SELECT coalesce(nullif(provider_summary.final_provider, ''), nullif(usage.provider, ''),
+                    CASE WHEN nullif(mode, '') IS NOT NULL THEN 'unknown:' || mode END, 'unknown') AS provider,
+           coalesce(nullif(status, ''), 'unknown') AS status,
+           coalesce(provider_summary.fallback_used, false) OR coalesce(status = 'fallback_success', false) AS fallback,
+           latency_ms, provider_summary.estimated_cost_usd AS cost, provider_summary.provider_elapsed_ms AS elapsed,
+           provider_summary.input_tokens AS input_tokens, provider_summary.cached_input_tokens AS cached_input_tokens,
+           provider_summary.output_tokens AS output_tokens, provider_summary.total_tokens AS total_tokens
+    FROM audit_log
+), statuses AS (
+    SELECT provider, map_from_entries(list((status, n) ORDER BY status)) AS status_counts
+    FROM (SELECT provider, status, count(*) AS n FROM lines GROUP BY ALL) GROUP BY provider
+), sums AS (
+    SELECT provider, count(*) AS request_count, count(*) FILTER (WHERE fallback) AS fallback_count,
+           sum(cost) AS estimated_cost_usd, sum(elapsed) AS provider_elapsed_ms,
+           round_even({_INDEX_PERCENTILE.format(p=0.5)}, 3) AS p50_latency_ms,
+           round_even({_INDEX_PERCENTILE.format(p=0.95)}, 3) AS p95_latency_ms,
+           sum(input_tokens)::BIGINT AS input_tokens, sum(cached_input_tokens)::BIGINT AS cached_input_tokens,
+           sum(output_tokens)::BIGINT AS output_tokens, sum(total_tokens)::BIGINT AS total_tokens
+    FROM lines GROUP BY provider
+)
+SELECT provider, request_count, status_counts, fallback_count, estimated_cost_usd, provider_elapsed_ms,
+       p50_latency_ms, p95_latency_ms, input_tokens, cached_input_tokens, output_tokens, total_tokens,
+       round_even(cached_input_tokens / nullif(input_tokens, 0), 4) AS cached_input_ratio
+FROM sums JOIN statuses USING (provider)
+"""
+
+ATTEMPT_ROLLUP_SQL = """
+WITH lines AS (
+    SELECT ts, question, usage_attempts AS a FROM audit_log WHERE len(coalesce(usage_attempts, [])) > 0
+), sums AS (
+    SELECT ts, question, a,
+           list_sum(list_filter(list_transform(a, lambda x: x.input_tokens), lambda v: v IS NOT NULL))::BIGINT AS i,
+           list_sum(list_filter(list_transform(a, lambda x: x.cached_input_tokens), lambda v: v IS NOT NULL))::BIGINT
+               AS c,
+           list_sum(list_filter(list_transform(a, lambda x: x.output_tokens), lambda v: v IS NOT NULL))::BIGINT AS o,
+           list_sum(list_filter(list_transform(a, lambda x: x.total_tokens), lambda v: v IS NOT NULL))::BIGINT AS t,
+           list_sum(list_filter(list_transform(a, lambda x: x.estimated_cost_usd), lambda v: v IS NOT NULL))
+               ::DOUBLE AS cost,
+           list_sort(list_distinct(list_filter(list_transform(a, lambda x: x.pricing_source),
+                                               lambda v: v IS NOT NULL))) AS sources
+    FROM lines
+)
+SELECT ts, question, len(a)::INT AS attempt_count, list_transform(a, lambda x: x.provider) AS attempt_providers,
+       a[-1].provider AS final_provider, a[-1].model AS final_model,
+       len(list_distinct(list_filter(list_transform(a, lambda x: x.provider), lambda v: v IS NOT NULL))) > 1
+           AS fallback_used,
+       i AS input_tokens, c AS cached_input_tokens, o AS output_tokens, t AS total_tokens, cost AS estimated_cost_usd,
+       round_even(c / nullif(i, 0), 4) AS cached_input_ratio,
+       CASE WHEN len(sources) > 0 THEN array_to_string(sources, ';') END AS pricing_sources
+FROM sums
+"""

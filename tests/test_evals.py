@@ -257,9 +257,11 @@ def test_match_questions_matches_python(spark, request, which):
                                        (ev.eval_summary, ev.EVAL_SUMMARY_SQL),
                                        (ev.score_runs, ev.SCORE_RUNS_SQL),
                                        (ev.grade_negative, ev.GRADE_NEGATIVE_SQL),
-                                       (ev.negative_summary, ev.NEGATIVE_SUMMARY_SQL)],
+                                       (ev.negative_summary, ev.NEGATIVE_SUMMARY_SQL),
+                                       (ev.audit_summary, ev.AUDIT_SUMMARY_SQL),
+                                       (ev.attempt_rollup, ev.ATTEMPT_ROLLUP_SQL)],
                          ids=["check_row_counts", "eval_trend", "strict_summary", "eval_summary", "score_runs",
-                              "grade_negative", "negative_summary"])
+                              "grade_negative", "negative_summary", "audit_summary", "attempt_rollup"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_eval_queries_match_sql(spark, request, which, query, sql):
     base = request.getfixturevalue(which)
