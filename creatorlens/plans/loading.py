@@ -86,3 +86,44 @@ def upsert_campaigns(campaigns: DataFrame, records: DataFrame, order: str, now:
 
 def timestamp_literal(value: str | dt.datetime) -> Column:
     return F.lit(value).cast("timestamp")
+
+
+# DuckDB statements over the stored tables (registered as views under their
+# names) that state what the link and batch-count queries return, used as tests.
+VALID_LANDED_SQL = """
+    SELECT batch_id, source_hashtag, landed_at, json_extract_string(payload, '$.id') AS id
+    FROM landed_posts
+    WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+      AND coalesce(json_extract_string(payload, '$.id'), '') <> ''
+"""
+
+INSERT_NEW_POST_SOURCES_SQL = f"""
+WITH valid AS ({VALID_LANDED_SQL}),
+pairs AS (SELECT id AS post_id, source_hashtag, min(landed_at) AS collected_at FROM valid GROUP BY ALL)
+SELECT post_id, source_hashtag, collected_at FROM post_sources
+UNION ALL
+SELECT p.post_id, p.source_hashtag, p.collected_at
+FROM pairs p ANTI JOIN post_sources s ON p.post_id = s.post_id AND p.source_hashtag = s.source_hashtag
+"""
+
+BATCH_LOAD_COUNTS_SQL = f"""
+WITH batches AS (
+    SELECT batch_id, row_number() OVER (ORDER BY min(landed_at), batch_id) AS seq FROM landed_posts GROUP BY batch_id
+), valid AS (SELECT v.*, b.seq FROM ({VALID_LANDED_SQL}) v JOIN batches b USING (batch_id)),
+new_ids_per_batch AS (
+    SELECT seq, count(*) AS inserted FROM (
+        SELECT id, min(seq) AS seq FROM valid ANTI JOIN ig_posts p ON valid.id = p.id GROUP BY id)
+    GROUP BY seq
+),
+new_links AS (
+    SELECT seq, count(*) AS links FROM (
+        SELECT id, source_hashtag, min(seq) AS seq FROM valid
+        ANTI JOIN post_sources s ON valid.id = s.post_id AND valid.source_hashtag = s.source_hashtag
+        GROUP BY ALL)
+    GROUP BY seq
+), totals AS (SELECT seq, count(*) AS total FROM valid GROUP BY seq)
+SELECT b.batch_id, coalesce(i.inserted, 0)::BIGINT AS inserted,
+       (coalesce(t.total, 0) - coalesce(i.inserted, 0))::BIGINT AS updated,
+       coalesce(l.links, 0)::BIGINT AS source_links_inserted, coalesce(t.total, 0)::BIGINT AS total
+FROM batches b LEFT JOIN new_ids_per_batch i USING (seq) LEFT JOIN new_links l USING (seq) LEFT JOIN totals t USING (seq)
+"""

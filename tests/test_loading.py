@@ -9,7 +9,7 @@ import pytest
 
 from creatorlens.plans import loading
 from creatorlens.streaming.ingest import IngestLayout, run_ingest
-from tests.helpers import assert_rows_equal, duck
+from tests.helpers import assert_matches_sql, assert_rows_equal, duck
 
 
 def landed_lines(base):
@@ -130,3 +130,12 @@ def test_ingest_without_shared_folder_computes_same_table(spark, odd):
     table, _, _ = sequential_load(odd)
     assert_rows_equal([tuple(r) for r in once.select(*loading.INGEST_COLUMNS).collect()], table)
     assert_rows_equal([tuple(r) for r in twice.select(*loading.INGEST_COLUMNS).collect()], table)
+
+
+@pytest.mark.parametrize("query,sql", [(loading.insert_new_post_sources, loading.INSERT_NEW_POST_SOURCES_SQL),
+                                       (loading.batch_load_counts, loading.BATCH_LOAD_COUNTS_SQL)],
+                         ids=["insert_new_post_sources", "batch_load_counts"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_link_and_count_queries_match_sql(spark, request, which, query, sql):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(query(spark, base), base, sql)
