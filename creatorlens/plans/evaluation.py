@@ -279,3 +279,23 @@ SELECT ts, question, len(a)::INT AS attempt_count, list_transform(a, lambda x: x
        CASE WHEN len(sources) > 0 THEN array_to_string(sources, ';') END AS pricing_sources
 FROM sums
 """
+
+# Lower case, trimmed, runs of white space collapsed to one space (DuckDB form of the library's normalization).
+_WS = r"[\t\n\x0b\f\r\x85\p{Z}]"
+_NORMALIZED = f"regexp_replace(regexp_replace(lower(COL), '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g')"
+
+MATCH_QUESTIONS_SQL = f"""
+WITH catalog AS (SELECT id, {_NORMALIZED.replace("COL", "question")} AS norm FROM questions),
+by_text AS (SELECT norm, min(id) AS text_id FROM catalog GROUP BY norm),
+lines AS (SELECT ts, question, {_NORMALIZED.replace("COL", "question")} AS norm FROM audit_log)
+SELECT l.ts, l.question, coalesce(t.text_id, c.id) AS matched_id
+FROM lines l LEFT JOIN by_text t ON l.norm = t.norm LEFT JOIN questions c ON l.norm = c.id
+"""
+
+REFRESH_CONTRACTS_SQL = """
+SELECT c.run_id, c.question_id, coalesce(q.current_result_rows, c.expected_rows) AS expected_rows,
+       coalesce(q.expected_columns, []::VARCHAR[]) AS expected_columns,
+       coalesce(q.required_sql_features, []::VARCHAR[]) AS required_sql_features,
+       q.id IS NOT NULL AS in_catalog
+FROM eval_cases c LEFT JOIN questions q ON c.question_id = q.id
+"""

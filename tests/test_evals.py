@@ -259,9 +259,12 @@ def test_match_questions_matches_python(spark, request, which):
                                        (ev.grade_negative, ev.GRADE_NEGATIVE_SQL),
                                        (ev.negative_summary, ev.NEGATIVE_SUMMARY_SQL),
                                        (ev.audit_summary, ev.AUDIT_SUMMARY_SQL),
-                                       (ev.attempt_rollup, ev.ATTEMPT_ROLLUP_SQL)],
+                                       (ev.attempt_rollup, ev.ATTEMPT_ROLLUP_SQL),
+                                       (ev.match_questions, ev.MATCH_QUESTIONS_SQL),
+                                       (ev.refresh_contracts, ev.REFRESH_CONTRACTS_SQL)],
                          ids=["check_row_counts", "eval_trend", "strict_summary", "eval_summary", "score_runs",
-                              "grade_negative", "negative_summary", "audit_summary", "attempt_rollup"])
+                              "grade_negative", "negative_summary", "audit_summary", "attempt_rollup",
+                              "match_questions", "refresh_contracts"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_eval_queries_match_sql(spark, request, which, query, sql):
     base = request.getfixturevalue(which)
