@@ -93,8 +93,8 @@ def timestamp_literal(value: str | dt.datetime) -> Column:
 VALID_LANDED_SQL = """
     SELECT batch_id, source_hashtag, landed_at, json_extract_string(payload, '$.id') AS id
     FROM landed_posts
-    WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
-      AND coalesce(json_extract_string(payload, '$.id'), '') <> ''
+    WHERE CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+               THEN coalesce(json_extract_string(payload, '$.id'), '') <> '' ELSE false END
 """
 
 INSERT_NEW_POST_SOURCES_SQL = f"""
@@ -127,3 +127,15 @@ SELECT b.batch_id, coalesce(i.inserted, 0)::BIGINT AS inserted,
        coalesce(l.links, 0)::BIGINT AS source_links_inserted, coalesce(t.total, 0)::BIGINT AS total
 FROM batches b LEFT JOIN new_ids_per_batch i USING (seq) LEFT JOIN new_links l USING (seq) LEFT JOIN totals t USING (seq)
 """
+
+QUARANTINED_PAYLOADS_SQL = """
+WITH lines AS (
+    SELECT batch_id, source_hashtag, landed_at, payload,
+           coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS is_object
+    FROM landed_posts
+)
+SELECT batch_id, source_hashtag, landed_at, payload,
+       CASE WHEN is_object THEN 'missing_id' ELSE 'unparsable' END AS reason
+FROM lines
+WHERE NOT coalesce(CASE WHEN is_object THEN json_extract_string(payload, '$.id') <> '' END, false)
+"""

@@ -207,3 +207,10 @@ SELECT t.campaign_id, t.objective, t.label_roas AS actual_roas,
 FROM train t, totals g
 LEFT JOIN by_objective o ON t.objective IS NOT DISTINCT FROM o.objective
 """
+
+SCORING_SET_SQL = CAMPAIGN_ROI_SQL_BODY + """
+SELECT DATE '2025-12-29' AS scoring_snapshot_date, campaign_id, region, category, objective, campaign_budget_krw,
+       attributed_posts, distinct_creators::DOUBLE / nullif(attributed_posts, 0) AS creator_diversity_rate
+FROM roi
+WHERE included_in_campaign_roi_review
+"""

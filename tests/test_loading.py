@@ -133,8 +133,9 @@ def test_ingest_without_shared_folder_computes_same_table(spark, odd):
 
 
 @pytest.mark.parametrize("query,sql", [(loading.insert_new_post_sources, loading.INSERT_NEW_POST_SOURCES_SQL),
-                                       (loading.batch_load_counts, loading.BATCH_LOAD_COUNTS_SQL)],
-                         ids=["insert_new_post_sources", "batch_load_counts"])
+                                       (loading.batch_load_counts, loading.BATCH_LOAD_COUNTS_SQL),
+                                       (loading.quarantined_payloads, loading.QUARANTINED_PAYLOADS_SQL)],
+                         ids=["insert_new_post_sources", "batch_load_counts", "quarantined_payloads"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_link_and_count_queries_match_sql(spark, request, which, query, sql):
     base = request.getfixturevalue(which)

@@ -173,8 +173,9 @@ def test_score_linear_model_uses_saved_model(spark, sf001, tmp_path):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("query,sql", [(models.training_set, models.TRAINING_SET_SQL),
                                        (models.fit_encoder, models.FIT_ENCODER_SQL),
-                                       (models.loo_baselines, models.LOO_BASELINES_SQL)],
-                         ids=["training_set", "fit_encoder", "loo_baselines"])
+                                       (models.loo_baselines, models.LOO_BASELINES_SQL),
+                                       (models.scoring_set, models.SCORING_SET_SQL)],
+                         ids=["training_set", "fit_encoder", "loo_baselines", "scoring_set"])
 def test_feature_queries_match_sql(spark, request, which, query, sql):
     base = request.getfixturevalue(which)
     assert_matches_sql(query(spark, base), base, sql)
