@@ -3,7 +3,8 @@
 Each ``check_*`` function returns the violating rows (none means pass). The
 report counts violations for every declared rule with one aggregate pass per
 table for the row-level rules (not null, accepted values), one grouped count
-per unique key, and one anti join per reference, then unions the counts.
+per unique key, and one anti join of counted child keys per reference, then
+unions the counts.
 """
 
 from __future__ import annotations
@@ -44,6 +45,19 @@ def check_references(child: DataFrame, column: str, parent: DataFrame, key: str)
     return child.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
 
 
+def missing_reference_count(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """One row: child rows whose non-null key has no parent row.
+
+    Child keys are counted first (map-side partial counts), so a hot key such
+    as one campaign holding a tenth of all payments crosses the shuffle as one
+    row per task, and the anti join runs over distinct keys only.
+    """
+    keys = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    parents = parent.select(F.col(key).alias(column)).where(F.col(column).isNotNull())
+    missing = keys.join(parents, column, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("failures"))
+
+
 # Columns the stored tables promise to fill, per table.
 NOT_NULL = {
     "ig_posts": ["collected_at", "id", "raw_payload", "updated_at"],
@@ -127,8 +141,7 @@ def quality_report(tables, rules: Rules | None = None) -> DataFrame:
                          .select(F.lit(table).alias("table_name"), F.lit("unique").alias("rule"),
                                  F.lit(", ".join(key)).alias("column_name"), "failures"))
     for child, column, parent, key in rules.references:
-        missing = check_references(tables[child].select(column), column, tables[parent].select(key), key)
-        parts.append(missing.agg(F.count(F.lit(1)).alias("failures"))
+        parts.append(missing_reference_count(tables[child], column, tables[parent], key)
                      .select(F.lit(child).alias("table_name"), F.lit("references").alias("rule"),
                              F.lit(column).alias("column_name"), "failures"))
     cols = ["table_name", "rule", "column_name", "failures"]
