@@ -63,33 +63,42 @@ def discrete_percentile(value: str, p: float) -> Column:
     return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{value}`)")
 
 
-def index_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float]) -> DataFrame:
-    """Sorted value at zero-based index ``round((n - 1) * p)``, halves to even.
+def _cumulative_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Distinct (keys, value) rows with ``_c`` rows, ``_lo``/``_hi`` counts below and through them, ``_n`` per key.
 
     Rows are first reduced to (key, value, count) so repeated values travel
     once. The distinct values are then range-partitioned in (key, value)
     order, so one key with many values spreads over many tasks; each task
     runs its share of a key's cumulative count, and the counts of the key in
     earlier partitions (a table bounded by partitions times keys) shift it to
-    the key's cumulative count. Null values are ignored. Returns one row per
-    key that has values. Values are returned unrounded, so callers can apply
-    the rounding rule their report states.
+    the key's cumulative count. Null values are ignored.
     """
+    def window(*cols):
+        return Window.partitionBy(*cols) if cols else Window.partitionBy(F.lit(0))
+
     vals = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     sorted_df = _range_sorted(vals, [*[F.col(k).asc() for k in keys], F.col(value).asc()])
     local = sorted_df.withColumn("_run", F.sum("_c").over(
-        Window.partitionBy("_pid", *keys).orderBy("_local").rowsBetween(Window.unboundedPreceding,
-                                                                        Window.currentRow)))
+        window("_pid", *keys).orderBy("_local").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     shares = sorted_df.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_share"))
     offsets = (shares
                .withColumn("_before", F.coalesce(F.sum("_share").over(
-                   Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .withColumn("_n", F.sum("_share").over(Window.partitionBy(*keys)))
+                   window(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_n", F.sum("_share").over(window(*keys)))
                .select(*keys, "_pid", "_before", "_n"))
-    ranked = (local.join(offsets, [*keys, "_pid"])
-              .withColumn("_hi", F.col("_before") + F.col("_run"))
-              .withColumn("_lo", F.col("_hi") - F.col("_c")))
+    return (local.join(offsets, [*keys, "_pid"])
+            .withColumn("_hi", F.col("_before") + F.col("_run"))
+            .withColumn("_lo", F.col("_hi") - F.col("_c")))
+
+
+def index_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float]) -> DataFrame:
+    """Sorted value at zero-based index ``round((n - 1) * p)``, halves to even.
+
+    Exact and distributed (see ``_cumulative_counts``). Returns one row per
+    key that has values. Values are returned unrounded, so callers can apply
+    the rounding rule their report states.
+    """
+    ranked = _cumulative_counts(df, keys, value)
     outs = []
     for name, p in ps.items():
         idx = F.bround((F.col("_n") - 1).cast("double") * F.lit(p), 0)
@@ -98,6 +107,24 @@ def index_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str,
     return ranked.groupBy(*keys).agg(*outs)
 
 
+def discrete_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float],
+                         extra: Iterable[Column] = ()) -> DataFrame:
+    """SQL ``percentile_disc``: the first value in order whose cumulative share reaches ``p``.
+
+    Exact and distributed (see ``_cumulative_counts``), so no task holds
+    every distinct value. ``extra`` aggregates are evaluated in the same pass
+    over the distinct rows, which carry ``value`` and its row count ``_c``.
+    Without keys the result is one row, with nulls when there are no values.
+    """
+    ranked = _cumulative_counts(df, keys, value)
+    outs = []
+    for name, p in ps.items():
+        target = F.col("_n").cast("double") * F.lit(float(p))
+        hit = (F.col("_hi") >= target) & ((F.col("_lo") < target) | (F.col("_lo") == 0))
+        outs.append(F.max(F.when(hit, F.col(value))).alias(name))
+    return ranked.groupBy(*keys).agg(*outs, *extra)
+
+
 def add_rank(df: DataFrame, order: Iterable[Column], limit: int | None = None,
              name: str = "rank") -> DataFrame:
     """Order rows, optionally keep the first ``limit``, and number them from 1.

@@ -1,18 +1,18 @@
 """Profiles of raw posts, post sources and payloads.
 
 Single-row profiles are one global aggregate: every task computes partial
-counts and only those partials are shuffled. Discrete percentiles use Spark's
-``percentile_disc`` (value counts merged across tasks); the approximate
-variant uses ``percentile_approx`` with a bounded sketch for very large
-inputs.
+counts and only those partials are shuffled. Exact discrete percentiles
+range-partition the distinct values with their counts, so no task holds all
+of them; the approximate variant uses ``percentile_approx`` with a bounded
+sketch for very large inputs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.functions.columns import add_rank, count_if, discrete_percentile
+from creatorlens.functions.columns import add_rank, count_if, discrete_percentiles
 from creatorlens.operators.staging import contains_any
 
 PERCENTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
@@ -45,30 +45,26 @@ def profile_overview(posts: DataFrame) -> DataFrame:
         F.max("posted_at").alias("max_posted_at"))
 
 
-def _unpivot_percentiles(row: DataFrame, ps: list[float], fields: dict[str, str], value_type: str) -> DataFrame:
-    """Turn one row of ``{field}_{i}`` columns into one row per percentile."""
-    entries = ", ".join(
-        f"CAST({p} AS DOUBLE), " + ", ".join(f"CAST(`{src}_{i}` AS {value_type})" for src in fields)
-        for i, p in enumerate(ps))
-    names = ", ".join(["p", *fields.values()])
-    return row.selectExpr(f"stack({len(ps)}, {entries}) AS ({names})")
+def profile_percentiles(posts: DataFrame, ps: list[float] = PERCENTILES) -> DataFrame:
+    """Discrete percentiles of visible likes (-1 removed) and of comments, one row per percentile."""
+    names = {f"q{i}": p for i, p in enumerate(ps)}
+    by_p = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col(n).cast("int").alias("v"))
+                     for n, p in names.items()])
 
+    def column(source: Column, alias: str) -> DataFrame:
+        row = discrete_percentiles(posts.select(source.alias("x")), [], "x", names)
+        return row.select(F.inline(by_p)).withColumnRenamed("v", alias)
 
-def profile_percentiles(posts: DataFrame, ps: list[float] = PERCENTILES) -> DataFrame:
-    """Discrete percentiles of visible likes (-1 removed) and of comments."""
-    base = posts.select(
-        F.when(F.col("likes_count") == -1, F.lit(None)).otherwise(F.col("likes_count")).alias("likes"),
-        F.col("comments_count").alias("comments"))
-    measures = ([discrete_percentile("likes", p).alias(f"likes_{i}") for i, p in enumerate(ps)]
-                + [discrete_percentile("comments", p).alias(f"comments_{i}") for i, p in enumerate(ps)])
-    return _unpivot_percentiles(base.agg(*measures), ps,
-                                {"likes": "likes_percentile", "comments": "comments_percentile"}, "INT")
+    likes = F.when(F.col("likes_count") == -1, F.lit(None)).otherwise(F.col("likes_count"))
+    return (column(likes, "likes_percentile")
+            .join(column(F.col("comments_count"), "comments_percentile"), "p")
+            .select("p", "likes_percentile", "comments_percentile"))
 
 
 def engagement_cutoffs(posts: DataFrame, ps: list[float] = PERCENTILES) -> DataFrame:
     """One row with ``p{nn}`` discrete percentiles of post engagement."""
     base = posts.select(engagement_count().alias("e"))
-    return base.agg(*[discrete_percentile("e", p).cast("long").alias(_pname(p)) for p in ps])
+    return discrete_percentiles(base, [], "e", {_pname(p): p for p in ps})
 
 
 def _pname(p: float) -> str:
@@ -77,11 +73,9 @@ def _pname(p: float) -> str:
 
 def profile_engagement(posts: DataFrame, ps: list[float] = PERCENTILES) -> DataFrame:
     base = posts.select(engagement_count().alias("e"))
-    agg = base.agg(
-        *[discrete_percentile("e", p).cast("long").alias(_pname(p)) for p in ps],
-        F.min("e").alias("min_engagement_count"),
-        F.max("e").alias("max_engagement_count"),
-        F.sum("e").alias("_sum"), F.count("e").alias("_n"))
+    extra = [F.min("e").alias("min_engagement_count"), F.max("e").alias("max_engagement_count"),
+             F.sum(F.col("e") * F.col("_c")).alias("_sum"), F.sum("_c").alias("_n")]
+    agg = discrete_percentiles(base, [], "e", {_pname(p): p for p in ps}, extra)
     mean = F.round(F.try_divide(F.col("_sum").cast("decimal(38,0)"), F.col("_n").cast("decimal(38,0)")), 2)
     return agg.select(*[_pname(p) for p in ps], "min_engagement_count", "max_engagement_count",
                       mean.cast("decimal(10,2)").alias("avg_engagement_count"))

@@ -40,3 +40,20 @@ def test_global_rank_numbers_every_row_once(spark):
     ranked = global_rank(df, [df.g.asc(), df.id.asc()], "r").collect()
     expected = {id_: n + 1 for n, (_, id_) in enumerate(sorted(rows))}
     assert {r.id: r.r for r in ranked} == expected
+
+
+def test_discrete_percentiles_match_spark_percentile_disc(spark):
+    from creatorlens.functions.columns import discrete_percentile, discrete_percentiles
+
+    ps = {"p00": 0.0, "p07": 0.07, "p25": 0.25, "p29": 0.29, "p50": 0.5, "p57": 0.57, "p90": 0.9, "p99": 0.99,
+          "p100": 1.0}
+    rng = random.Random(11)
+    # Made-up groups of many sizes, with repeats and nulls.
+    rows = []
+    for size in list(range(1, 40)) + [99, 100, 101, 257]:
+        rows += [(size, rng.randint(0, size // 3 + 1)) for _ in range(size)] + [(size, None)]
+    df = spark.createDataFrame(rows, "g int, v int").repartition(4)
+    got = {r.g: tuple(r[n] for n in ps) for r in discrete_percentiles(df, ["g"], "v", ps).collect()}
+    expected = {r.g: tuple(r[n] for n in ps) for r in df.groupBy("g").agg(
+        *[discrete_percentile("v", p).cast("int").alias(n) for n, p in ps.items()]).collect()}
+    assert got == expected
