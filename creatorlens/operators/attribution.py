@@ -82,11 +82,12 @@ def categorize(latest: DataFrame, hints: dict[str, str] = CATEGORY_HINTS,
 def engagement_tiers(latest: DataFrame, all_posts: DataFrame) -> DataFrame:
     """Observed engagement and its tier, cut at p50/p75/p90 of all posts.
 
-    The three cut-offs are one global aggregate used as scalar subqueries.
+    The three cut-offs are one global aggregate used as a scalar subquery.
     """
     cuts = engagement_cutoffs(all_posts, [0.5, 0.75, 0.9])
-    # Scalar subqueries: Catalyst merges the three into one pass over the cut-off aggregate.
-    p50, p75, p90 = (cuts.select(c).scalar() for c in ("p50", "p75", "p90"))
+    # One scalar subquery returning the three cut-offs together.
+    cut = cuts.select(F.struct("p50", "p75", "p90")).scalar()
+    p50, p75, p90 = cut.getField("p50"), cut.getField("p75"), cut.getField("p90")
     likes, comments = F.col("likes_count"), F.col("comments_count")
     likes_clean = F.when(likes >= 0, likes).otherwise(F.lit(0))
     comments_clean = F.greatest(F.coalesce(comments, F.lit(0)), F.lit(0))
