@@ -13,10 +13,11 @@ Fitting never brings rows to the driver:
   the fold's standardization and vocabulary as a linear map of those
   moments, and solves the fold's small system, so each refit is exact and
   costs O(features³), independent of the row count.
-* Leave-one-out nearest neighbours sort rows along one standardized feature,
-  compare each row with its own block, and then only with the blocks whose
-  bounding box over all features could still hold a closer neighbour (a
-  lower bound on distance), so rows are not paired with every other row.
+* Leave-one-out nearest neighbours sort rows along a Z-order curve of the
+  standardized features, compare each row with its own block of consecutive
+  rows, and then only with the blocks whose bounding box could still hold a
+  closer neighbour (a lower bound on distance), so rows are not paired with
+  every other row.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import global_rank
@@ -223,6 +224,24 @@ def _knn_inputs(train: DataFrame, encoder: Encoder) -> tuple[DataFrame, np.ndarr
     return base, s1, s2, int(sums["n"])
 
 
+def z_order(z: Column, dims: int, span: float = 3.0) -> Column:
+    """Morton code of a vector of standardized values: their quantized bits interleaved.
+
+    Each value is clamped to [-span, span] and cut into 2**bits cells; the
+    code interleaves the cells' bits from the most significant down, so rows
+    close in the code are close in every feature.
+    """
+    bits = max(1, min(4, 62 // max(dims, 1)))
+    cells = 2 ** bits
+    q = [F.least(F.greatest(F.floor((z[j] + span) / (2 * span) * cells), F.lit(0)), F.lit(cells - 1)).cast("long")
+         for j in range(dims)]
+    code = F.lit(0).cast("long")
+    for b in range(bits):
+        for j in range(dims):
+            code = code + F.shiftleft(F.shiftright(q[j], b).bitwiseAND(F.lit(1)), b * dims + (dims - 1 - j))
+    return code
+
+
 def loo_knn(train: DataFrame, k: int = 5, block: int = KNN_BLOCK) -> DataFrame:
     """Mean label of the k nearest other rows in each held-out row's fold encoding.
 
@@ -257,7 +276,9 @@ def loo_knn(train: DataFrame, k: int = 5, block: int = KNN_BLOCK) -> DataFrame:
             d = d + np.where(differ, 2.0 if level_counts.get((i, qlv[i]), 0) > 1 else 1.0, 0.0)
         return np.round(d, TIE_DECIMALS)
 
-    ordered = global_rank(base, [F.col("z")[0].asc(), F.col("campaign_id").asc()], "_pos")
+    # Rows in Z-order of their standardized numerics, so each block of consecutive rows is a compact box.
+    ordered = global_rank(base.withColumn("_zcode", z_order(F.col("z"), len(scale))),
+                          [F.col("_zcode").asc(), F.col("campaign_id").asc()], "_pos").drop("_zcode")
     n_blocks = max(1, n // block)
     blocked = ordered.withColumn("_block", F.least(F.floor((F.col("_pos") - 1) / block), F.lit(n_blocks - 1))
                                  .cast("int"))
