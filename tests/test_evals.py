@@ -314,3 +314,20 @@ def test_result_shape_checks(spark):
     light = {(r.run_id, r.question_id): r.matches for r in evals.quick_match(cases, questions).collect()}
     assert light == {("r1", "q1"): True, ("r2", "q1"): False, ("r1", "q2"): True, ("r2", "q2"): False,
                      ("r1", "q3"): True, ("r1", "q9"): False}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rank_fixes_matches_python(spark, request, which):
+    base = request.getfixturevalue(which)
+    failures = ev.classify_failures(spark, base).collect()
+    groups = {}
+    for r in failures:
+        g = groups.setdefault(r.failure_type, {"questions": set(), "models": set(), "cases": 0})
+        g["questions"].add(r.question_id)
+        g["models"].add(r.model)
+        g["cases"] += 1
+    ordered = sorted(groups.items(), key=lambda kv: (-len(kv[1]["questions"]), -len(kv[1]["models"]), kv[0]))
+    expected = [(i + 1, name, len(g["questions"]), len(g["models"]), g["cases"])
+                for i, (name, g) in enumerate(ordered)]
+    got = [tuple(r) for r in ev.rank_fixes(spark, base).orderBy("rank").collect()]
+    assert got == expected
