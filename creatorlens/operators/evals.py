@@ -266,8 +266,7 @@ def classify_failures(cases: DataFrame, questions: DataFrame) -> DataFrame:
     rows = failing.join(features, "question_id", "left")
     reason = F.lower(F.coalesce(F.col("reason"), F.lit("")))
     sql = F.lower(F.coalesce(F.col("generated_sql"), F.lit("")))
-    needs_join = F.coalesce(F.exists(F.col("required_sql_features"),
-                                     lambda f: (f == "join") | f.startswith("join_")), F.lit(False))
+    needs_join = F.coalesce(F.array_contains(F.col("required_sql_features"), "join"), F.lit(False))
     light = (F.when(status == "REFUSED", "refused")
              .when(status == "BLOCKED", F.when(reason.contains("limit"), "limit_policy").otherwise("blocked"))
              .when(reason.contains("provider"), "provider_error")

@@ -331,3 +331,42 @@ def test_rank_fixes_matches_python(spark, request, which):
                 for i, (name, g) in enumerate(ordered)]
     got = [tuple(r) for r in ev.rank_fixes(spark, base).orderBy("rank").collect()]
     assert got == expected
+
+
+def python_failure_type(case, features):
+    status = case["status"]
+    if case["suite"] == "negative":
+        return status.lower()
+    if case["suite"] == "strict" and case["failure_type"] is not None:
+        return case["failure_type"]
+    reason = (case["reason"] or "").lower()
+    sql = (case["generated_sql"] or "").lower()
+    if status == "REFUSED":
+        return "refused"
+    if status == "BLOCKED":
+        return "limit_policy" if "limit" in reason else "blocked"
+    if "provider" in reason:
+        return "provider_error"
+    if "column" in reason:
+        return "unknown_column"
+    if case["actual_rows"] != case["expected_rows"]:
+        return "limit_policy" if re.search(r"\blimit\b", sql) else "row_count_mismatch"
+    if "join" in (features or []) and not re.search(r"\bjoin\b", sql):
+        return "missing_join"
+    return "ordering"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_classify_failures_matches_python(spark, request, which):
+    base = request.getfixturevalue(which)
+    con = duck(base)
+    catalog = dict(con.execute("SELECT id, required_sql_features FROM questions").fetchall())
+    cur = con.execute("SELECT * FROM eval_cases WHERE NOT (status = 'PASS' OR status LIKE 'PASS\\_%' ESCAPE '\\')")
+    names = [d[0] for d in cur.description]
+    expected = []
+    for values in cur.fetchall():
+        case = dict(zip(names, values))
+        expected.append((case["run_id"], case["question_id"], case["suite"], case["model"],
+                         python_failure_type(case, catalog.get(case["question_id"]))))
+    got = [tuple(r)[:5] for r in ev.classify_failures(spark, base).collect()]
+    assert_rows_equal(got, expected)
