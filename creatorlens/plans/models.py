@@ -214,3 +214,24 @@ SELECT DATE '2025-12-29' AS scoring_snapshot_date, campaign_id, region, category
 FROM roi
 WHERE included_in_campaign_roi_review
 """
+
+DAILY_ROAS_SCORING_SQL = "WITH in_review AS (" + TRAINING_SET_SQL + """),
+train AS (SELECT * FROM in_review WHERE label_roas IS NOT NULL),
+overall AS (SELECT avg(label_roas) AS mean, count(*) AS n FROM train),
+by_objective AS (SELECT objective, avg(label_roas) AS mean FROM train GROUP BY objective),
+fresh AS (
+    SELECT DATE '2025-12-29' AS scoring_snapshot_date, s.campaign_id,
+           'objective_mean_roas_baseline_v1' AS model_name, coalesce(o.mean, g.mean) AS predicted_roas,
+           CASE WHEN o.mean IS NOT NULL THEN 'objective_mean:' || s.objective ELSE 'global_mean_fallback' END
+               AS prediction_reason,
+           g.n::INT AS training_rows_used, '2025-12-29 22:00:00+00'::TIMESTAMPTZ AS prediction_generated_at_utc
+    FROM in_review s CROSS JOIN overall g LEFT JOIN by_objective o ON s.objective = o.objective
+)
+SELECT scoring_snapshot_date, campaign_id, model_name, predicted_roas, prediction_reason, training_rows_used,
+       prediction_generated_at_utc
+FROM roas_predictions
+WHERE NOT coalesce(scoring_snapshot_date = DATE '2025-12-29' AND model_name = 'objective_mean_roas_baseline_v1',
+                   false)
+UNION ALL
+SELECT * FROM fresh
+"""

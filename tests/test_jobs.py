@@ -87,3 +87,9 @@ def test_json_lines_logs(spark, scratch_dir):
         read_log(spark, path, schema, strict=True).collect()
     append_log(spark.createDataFrame([("c",)], "run_id string"), os.path.join(scratch_dir, "appended"))
     assert read_log(spark, os.path.join(scratch_dir, "appended"), schema).count() == 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_daily_scoring_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(models.daily_roas_scoring(spark, base), base, models.DAILY_ROAS_SCORING_SQL)
