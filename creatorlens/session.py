@@ -8,7 +8,12 @@ creates a local session for tools and tests.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+import tempfile
+import uuid
+import zipfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,10 +41,6 @@ def ship_package(spark: SparkSession) -> None:
     library functions on executors; the package is zipped and added with
     ``addPyFile`` so workers import the same code as the driver.
     """
-    import os
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
@@ -77,37 +78,26 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
     return configure(spark)
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    return spark.conf.get("spark.checkpoint.dir", None)
-
+def shared_scratch(spark: SparkSession, what: str) -> str:
+    """A fresh folder name on storage that every executor sees.
 
-def shared_scratch(spark: SparkSession, what: str) -> str | None:
-    """A fresh folder name under the shared checkpoint folder, or None when none is configured."""
-    import uuid
-
-    root = checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/{what}-{uuid.uuid4().hex}" if root else None
+    The folder lies under ``spark.checkpoint.dir``, or under the session's
+    warehouse folder where no checkpoint folder is configured.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
+    return f"{root.rstrip('/')}/{what}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext has a checkpoint folder.
+def materialize(df: DataFrame, what: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet to shared storage and read it back.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when set. Raises when none is
-    configured: a machine-local temporary folder would not survive the loss
-    of an executor, so the caller must name a shared one.
+    Cuts the lineage: a lost executor costs a re-read of the written rows, not
+    a recomputation of the steps before them.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir()
+    path = shared_scratch(df.sparkSession, what)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def pin(df):
