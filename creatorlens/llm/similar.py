@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlens.llm.components import components
+from creatorlens.llm.units import Roots, by_unit
 from creatorlens.llm.words import mix, signed, slices, split_words
 from creatorlens.session import configure, materialize
 
@@ -204,14 +205,7 @@ def linked(members: np.ndarray, offsets: np.ndarray, side: np.ndarray, weight: n
     posting = np.empty(len(members), np.int64)
     posting[order] = np.cumsum(head) - 1
     holders = owner[order]
-    total, root = np.zeros(count, np.int64), np.arange(count)
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
+    total, roots = np.zeros(count, np.int64), Roots(count)
     for row in range(count):
         lists = posting[offsets[row]: offsets[row + 1]]
         lists = lists[length[lists] > 1]
@@ -224,10 +218,9 @@ def linked(members: np.ndarray, offsets: np.ndarray, side: np.ndarray, weight: n
         near = near[(near != row) & ((side[near] != side[row]) | (side[row] < 0))]
         if len(near):
             total[row] = weight[near].sum()
-            for other in {find(x) for x in near.tolist()}:
-                a, b = find(row), find(other)
-                root[max(a, b)] = min(a, b)
-    return total, np.array([find(x) for x in range(count)], np.int64)
+            for other in {roots.find(x) for x in near.tolist()}:
+                roots.join(row, other)
+    return total, roots.all()
 
 
 def _index(words: int, percent: int):
@@ -256,37 +249,16 @@ def _measure(words: int):
 
 
 def _compare(words: int, percent: int):
-    """Compare the sets of each unit; rows come ordered by unit, and a unit may span batches."""
+    """Links among the sets of one unit."""
     def solve(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        column = rows["text"].combine_chunks() if isinstance(rows["text"], pa.ChunkedArray) else rows["text"]
-        members, offsets = shingle_sets(column, words)
+        members, offsets = shingle_sets(rows["text"].combine_chunks(), words)
         ids = rows["doc_id"].to_numpy()
-        side = rows["side"].to_numpy()
-        total, root = linked(members, offsets, side, rows["copies"].to_numpy(), percent)
+        total, root = linked(members, offsets, rows["side"].to_numpy(), rows["copies"].to_numpy(), percent)
         least = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(least, root, ids)
         return pa.RecordBatch.from_arrays(
             [pa.array(ids), pa.array(least[root]), pa.array(total)], ["doc_id", "peer", "n_links"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-        unit = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            units = batch["unit"].to_numpy()
-            cuts = [0, *(np.flatnonzero(units[1:] != units[:-1]) + 1).tolist(), len(units)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a == b:
-                    continue
-                if held and units[a] != unit:
-                    yield solve(pa.concat_tables(held))
-                    held = []
-                unit = units[a]
-                held.append(table.slice(a, b - a))
-        if held:
-            yield solve(pa.concat_tables(held))
-    return run
+    return by_unit(solve)
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
