@@ -102,7 +102,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, tables: int = TABL
     different lengths are never compared. Other columns are ignored.
     """
     spark = configure(vectors.sparkSession)
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label",
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("int").alias("label"),
                           F.col("embedding").cast("array<double>").alias("embedding"))
     usable = F.col("label").isNotNull() & F.coalesce(
         F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))

@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from creatorlens.llm.words import hash_ranges, mix, slices, text_bytes
 from creatorlens.session import configure
@@ -91,21 +92,23 @@ def likeness(a: str, b: str) -> float:
     return 2 * DIGITS * len(chain) / (len(a) + len(b))
 
 
-def _fingerprints(names: list[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, names[0]):
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(fingerprint_texts(batch[name]), pa.string()) for name in names)],
-                ["doc_id", *names])
-    return run
-
+def fingerprint_documents(docs: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """Replace text columns of ``docs`` by their fingerprints, named as ``columns`` maps them.
 
-def fingerprint_documents(docs: DataFrame, columns: tuple[str, ...] = ("text",)) -> DataFrame:
-    """doc_id and the fingerprint of each text column, under the column's name; one row per row of ``docs``."""
+    By default ``text`` becomes ``fingerprint``. Other columns and repeated
+    rows stay as they are.
+    """
     configure(docs.sparkSession)
-    schema = ", ".join(["doc_id long", *(f"`{c}` string" for c in columns)])
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *columns).mapInArrow(
-        _fingerprints(list(columns)), schema)
+    columns = columns or {"text": "fingerprint"}
+    rest = [c for c in docs.columns if c not in columns]
+    schema = StructType([docs.schema[c] for c in rest] + [StructField(c, StringType()) for c in columns.values()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, next(iter(columns))):
+            prints = [pa.array(fingerprint_texts(batch[name]), pa.string()) for name in columns]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), *prints], [*rest, *columns.values()])
+
+    return docs.select(*rest, *columns).mapInArrow(run, schema)
 
 
 def likeness_of(a: Column | str, b: Column | str) -> Column:

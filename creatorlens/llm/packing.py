@@ -140,3 +140,9 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0,
     configure(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _pack(capacity, end_id, tokenizer_dir), SCHEMA)
+
+
+def with_digests(pieces: DataFrame) -> DataFrame:
+    """Pieces with their length and the CRC-32 of their ids in place of the ids."""
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

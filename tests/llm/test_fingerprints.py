@@ -38,7 +38,7 @@ def test_likeness_follows_the_shared_part(spark):
     assert 0.4 < fp.likeness(prints[0], prints[3]) < 0.6
     assert fp.likeness(prints[0], prints[4]) > 0.98
     docs = spark.createDataFrame([(1, a, b), (1, a, None), (None, "", "")], "doc_id long, text string, other string")
-    rows = fp.fingerprint_documents(docs, ("text", "other"))
-    got = rows.select(fp.likeness_of("text", "other").alias("x")).collect()
+    rows = fp.fingerprint_documents(docs, {"text": "a", "other": "b"})
+    got = rows.select(fp.likeness_of("a", "b").alias("x")).collect()
     assert sorted(r.x for r in got) == [0, fp.likeness(prints[0], prints[1]), 1]
     assert fp.fingerprint_documents(docs.limit(0)).count() == 0
