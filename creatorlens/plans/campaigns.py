@@ -100,15 +100,12 @@ def run_campaign_mart(spark: SparkSession, base: str, out: str | None = None) ->
 
     Raises when a data-quality rule on the mart's inputs fails, so a broken
     load never reaches the mart. The mart is written under ``out``, or a
-    fresh folder under the session's shared checkpoint folder; with neither,
-    the same mart is returned unwritten. Returns the mart.
+    fresh folder on the session's shared storage. Returns the mart.
     """
     report = quality.quality_report(Tables(spark, base))
     quality.require_pass(report)
     root = out or shared_scratch(spark, "campaign-mart")
-    roi = roi_frame(spark, base)
-    if root is not None:
-        roi = materialize(roi, f"{root}/campaign_roi", "table")
+    roi = materialize(roi_frame(spark, base), f"{root}/campaign_roi", "table")
     materialize(marts.campaign_view(roi), "campaign_view", "view")
     return roi
 

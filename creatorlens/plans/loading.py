@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.operators import ingest, loads
-from creatorlens.session import checkpoint_dir
+from creatorlens.session import shared_scratch
 from creatorlens.sources.tables import SCHEMAS, Tables
 from creatorlens.streaming.ingest import IngestLayout, run_ingest
 
@@ -35,20 +34,14 @@ def quarantined_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_post_batches(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """The posts table after loading every landed batch.
+    """The posts table after loading every landed batch with the restartable file stream.
 
-    With a shared folder (``root``, or a fresh folder under the session's
-    checkpoint directory) the load runs as the restartable file stream;
-    without one it is computed directly with the same operators.
+    Posts, links, counts, quarantined lines and the restart record are written
+    under ``root``, or a fresh folder on the session's shared storage.
     """
     t = Tables(spark, base)
-    shared = root or (f"{checkpoint_dir(spark).rstrip('/')}/ingest-{uuid.uuid4().hex}"
-                      if checkpoint_dir(spark) else None)
-    if shared is None:
-        parsed, _ = ingest.valid_lines(t.landed_posts)
-        return ingest.apply_landed(t.ig_posts, parsed).select(*INGEST_COLUMNS)
-    posts = run_ingest(spark, base, IngestLayout(shared), t.ig_posts, t.post_sources)
-    return posts.select(*INGEST_COLUMNS)
+    layout = IngestLayout(root or shared_scratch(spark, "ingest"))
+    return run_ingest(spark, base, layout, t.ig_posts, t.post_sources).select(*INGEST_COLUMNS)
 
 
 def batch_load_counts(spark: SparkSession, base: str) -> DataFrame:
