@@ -14,7 +14,7 @@ for small sets, whose exact segments would often be empty. ``allocation``
 picks the cheapest mix for each band of sizes. Segments with very few members
 are not selective and are skipped where the others suffice.
 
-Sets that share keys form groups. A group is compared in blocks of bounded
+Sets of one size band that share keys form groups. A group is compared in blocks of bounded
 size: each pair of blocks is one unit of work, which returns for every set its
 number of links and one link to a representative, never all pairs.
 """
@@ -37,6 +37,8 @@ from creatorlens.session import configure, materialize
 
 #: Upper to lower size of a band of set sizes.
 BAND_RATIO = 1.4
+#: The lowest bits of a set's id make room for a size band.
+BAND_BITS = 63
 #: Members of one block of a group; a unit of work holds two blocks.
 BLOCK_MEMBERS = 200_000
 #: Buckets of the broadcast filter that spares most unlinked texts a shuffle (8 bytes each).
@@ -131,8 +133,8 @@ def size_bands(percent: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     return np.array(lows[:-1]), plans
 
 
-def index_keys(members: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of each set, as (key, row of the set).
+def index_keys(members: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index keys of each set, as (key, row of the set, band).
 
     A set is indexed in its own band, and in the next where a similar set may be.
     """
@@ -149,7 +151,7 @@ def index_keys(members: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
     use = differences > 0  # else only equal sets are similar, and those are one class already
     row, band, differences = row[use], band[use], differences[use]
     if not len(row):
-        return np.zeros(0, np.uint64), row
+        return np.zeros(0, np.uint64), row, band
     exact, wide, skip = np.array([plans[b] for b in band]).T
     segments = exact + wide
     lengths = sizes[row]
@@ -169,28 +171,30 @@ def index_keys(members: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
     poor = np.add.reduceat(room, base) <= differences
     name = mix((number << np.uint64(8)) ^ band.astype(np.uint64)[owner])
     shown = poor[owner] | (held > skip[owner])
-    keys, owners = [mix(content[shown] ^ name[shown])], [row[owner[shown]]]
+    keys, owners = [mix(content[shown] ^ name[shown])], [owner[shown]]
     if is_wide.any():
         less = is_wide[place] & (poor[entry] | (held[place] - 1 > skip[entry]))
         keys.append(mix((content[place[less]] - value[less]) ^ name[place[less]]))
-        owners.append(row[entry[less]])
-    return np.concatenate(keys), np.concatenate(owners)
+        owners.append(entry[less])
+    owners = np.concatenate(owners)
+    return np.concatenate(keys), row[owners], band[owners]
 
 
 def _digests(members: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A 64-bit digest of each set; 0 for an empty one."""
+    """A digest of each set with its lowest bits clear; 0 for an empty one."""
     digests = np.zeros(len(offsets) - 1, np.uint64)
     some = np.diff(offsets) > 0
     if some.any():
         digests[some] = mix(np.add.reduceat(mix(members ^ np.uint64(0x5851F42D4C957F2D)), offsets[:-1][some]))
-    return digests
+    return digests & ~np.uint64(BAND_BITS)
 
 
-def linked(members: np.ndarray, offsets: np.ndarray, side: np.ndarray, weight: np.ndarray,
+def linked(members: np.ndarray, offsets: np.ndarray, side: np.ndarray, guest: np.ndarray, weight: np.ndarray,
            percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For each set: the summed weight of similar sets, and the lowest row that links reach.
 
     ``side`` is 0 or 1 where only sets of different sides are compared, else -1.
+    Two guests, sets of a smaller size band, are compared in their own band.
     Walks an inverted index of the members, so sets that share nothing cost nothing.
     """
     count = len(offsets) - 1
@@ -215,7 +219,7 @@ def linked(members: np.ndarray, offsets: np.ndarray, side: np.ndarray, weight: n
         index = np.arange(spans.sum()) + np.repeat(at[lists] - np.cumsum(spans) + spans, spans)
         common = np.bincount(holders[index], minlength=count)
         near = np.flatnonzero((100 + percent) * common >= percent * (sizes + sizes[row]))
-        near = near[(near != row) & ((side[near] != side[row]) | (side[row] < 0))]
+        near = near[(near != row) & ((side[near] != side[row]) | (side[row] < 0)) & ~(guest[near] & guest[row])]
         if len(near):
             total[row] = weight[near].sum()
             for other in {roots.find(x) for x in near.tolist()}:
@@ -231,20 +235,22 @@ def _index(words: int, percent: int):
             _, first = np.unique(digests, return_index=True)
             once = np.zeros(len(digests), bool)
             once[first] = True
-            keys, rows = index_keys(members, offsets, percent)
+            keys, rows, bands = index_keys(members, offsets, percent)
             mine = once[rows]  # copies within a slice have equal keys
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(keys[mine])), pa.array(signed(digests[rows[mine]]))], ["key", "set_id"])
+            place = digests[rows[mine]] | bands[mine].astype(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(keys[mine])), pa.array(signed(place))], ["key", "place"])
     return run
 
 
-def _measure(words: int):
+def _measure(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lows = size_bands(percent)[0]
         for batch in slices(batches):
             members, offsets = shingle_sets(batch["text"], words)
+            sizes = np.diff(offsets)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(offsets)), pa.array(signed(_digests(members, offsets)))],
-                ["doc_id", "n_shingles", "set_id"])
+                [batch["doc_id"], pa.array(sizes), pa.array(np.searchsorted(lows, sizes, "right") - 1),
+                 pa.array(signed(_digests(members, offsets)))], ["doc_id", "n_shingles", "band", "set_id"])
     return run
 
 
@@ -253,7 +259,8 @@ def _compare(words: int, percent: int):
     def solve(rows: pa.Table) -> pa.RecordBatch:
         members, offsets = shingle_sets(rows["text"].combine_chunks(), words)
         ids = rows["doc_id"].to_numpy()
-        total, root = linked(members, offsets, rows["side"].to_numpy(), rows["copies"].to_numpy(), percent)
+        total, root = linked(members, offsets, rows["side"].to_numpy(),
+                             rows["guest"].to_numpy(zero_copy_only=False), rows["copies"].to_numpy(), percent)
         least = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(least, root, ids)
         return pa.RecordBatch.from_arrays(
@@ -273,19 +280,22 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     spark = configure(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    sets = materialize(docs.mapInArrow(_measure(words), "doc_id long, n_shingles long, set_id long"), "sets")
+    sets = materialize(docs.mapInArrow(_measure(words, percent), "doc_id long, n_shingles long, band long, set_id long"), "sets")
     classes = sets.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("head"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"))
+        F.min("doc_id").alias("head"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"),
+        F.first("band").alias("band"))
 
-    keys = docs.select("text").mapInArrow(_index(words, percent), "key long, set_id long")
-    by_key = Window.partitionBy("key")
-    shared = (keys.withColumn("low", F.min("set_id").over(by_key)).where("set_id <> low")
-              .select("set_id", "low").distinct())
-    groups = components(shared, "set_id", "low")
-    groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
+    # A place is a set in a size band; keys of different bands never meet.
+    keys = docs.select("text").mapInArrow(_index(words, percent), "key long, place long")
+    shared = (keys.withColumn("low", F.min("place").over(Window.partitionBy("key"))).where("place <> low")
+              .select("place", "low").distinct())
+    groups = components(shared, "place", "low")
+    places = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct()).select(
+        "component", F.col("node").bitwiseAND(~BAND_BITS).alias("set_id"), F.col("node").bitwiseAND(BAND_BITS).alias("in_band"))
 
     # Groups are cut into blocks of a bounded number of members; every pair of blocks is a unit.
-    candidates = materialize(classes.join(groups.withColumnRenamed("node", "set_id"), "set_id"), "candidates")
+    candidates = materialize(
+        classes.join(places, "set_id").withColumn("guest", F.col("band") != F.col("in_band")), "candidates")
     blocks = candidates.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_MEMBERS).cast("int").alias("blocks"))
     placed = candidates.join(blocks, "component").withColumn(
@@ -297,7 +307,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # A doc_id that occurs twice brings the texts of both rows; each is compared as its own set.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     units = texts.withColumn("other", other).select(
-        "doc_id", "text", "copies",
+        "doc_id", "text", "copies", "guest",
         F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
         F.when(F.col("block") == F.col("other"), -1).when(F.col("block") < F.col("other"), 0)
         .otherwise(1).alias("side"))
@@ -307,7 +317,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     joined = components(found, "doc_id", "peer").withColumnRenamed("node", "head")
     links = found.groupBy(F.col("doc_id").alias("head")).agg(F.sum("n_links").alias("n_links"))
-    classes = classes.drop("n_shingles").join(links, "head", "left").join(joined, "head", "left")
+    classes = classes.drop("n_shingles", "band").join(links, "head", "left").join(joined, "head", "left")
     return sets.join(classes, "set_id", "left").select(
         "doc_id", "n_shingles",
         (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
