@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creatorlens.session import materialize
+
 Col = Column | str
 
 
@@ -24,16 +26,13 @@ def count_if(cond: Column) -> Column:
 
 
 def ratio_rounded(num: Col, den: Col, places: int = 4) -> Column:
-    """``num / den`` rounded half away from zero in exact decimal arithmetic.
+    """``num / den`` of whole numbers from 0 on, rounded half up once, in integer arithmetic.
 
-    Counts are divided as decimals so a share such as 1/8 = 0.125 rounds the
-    way a human expects (0.13 at two places), not as its binary neighbour.
     Returns null when the denominator is zero or null.
     """
-    n = col(num).cast("decimal(38,0)")
-    d = col(den).cast("decimal(38,0)")
-    quotient = F.try_divide(n, F.when(d != 0, d))
-    return F.round(quotient, places).cast("double")
+    n, d = col(num).cast("decimal(30,0)"), col(den).cast("decimal(30,0)")
+    twice = F.when(d > 0, d * 2)
+    return (F.call_function("div", n * (2 * 10 ** places) + d, twice) / F.lit(float(10 ** places))).cast("double")
 
 
 def round_exact(value: Col, places: int) -> Column:
@@ -47,11 +46,6 @@ def safe_div(num: Col, den: Col) -> Column:
     return F.try_divide(col(num).cast("double"), F.when(d != 0, d))
 
 
-def int_div(num: str, den: str) -> Column:
-    """Truncating integer division as a bigint; null for a zero divisor."""
-    return F.expr(f"CAST(`{num}` DIV NULLIF(`{den}`, 0) AS BIGINT)")
-
-
 def nonblank(c: Col) -> Column:
     """The value when it is a non-empty string, else null."""
     c = col(c)
@@ -147,19 +141,11 @@ def _range_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
 
     The sort range-partitions the rows, so each partition holds one key
     range; the id's low 33 bits count rows within the partition in order.
-    Callers read the result in two branches (rows and per-partition sizes);
-    Spark reuses the sort's shuffle for both, so both see the same
-    partitions. When exchange reuse is switched off the rows are persisted.
+    The numbered rows are written once, so callers that read them twice (rows
+    and partition sizes) see the same partitions.
     """
-    from pyspark import StorageLevel
-
-    sorted_df = (df.orderBy(*order)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_local", F.monotonically_increasing_id()
-                             - F.shiftleft(F.col("_pid").cast("long"), 33) + 1))
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        sorted_df = sorted_df.persist(StorageLevel.MEMORY_AND_DISK)
-    return sorted_df
+    return materialize(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33) + 1), "ranked")
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

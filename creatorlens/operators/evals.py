@@ -31,24 +31,24 @@ ALLOWED_SQL_TABLES = ["ai_native.ai_creator_sponsored_summary", "ai_native.ai_ca
                       "marts.mart_campaign_roas_prediction_monitor"]
 MAX_LIMIT = 50
 
-# A short remedy per failure type.
+# What to change first for each failure type.
 FAILURE_FIXES = {
-    "refused": "Clarify in the schema context that the question is answerable.",
-    "blocked": "Add examples that satisfy the SQL validator.",
-    "limit_policy": "Keep the LIMIT policy: an explicit top N, or no cap for broad lists.",
-    "provider_error": "Retry on the fallback provider and watch provider health.",
-    "unknown_column": "Fix the schema context columns and show expected output columns.",
-    "row_count_mismatch": "Add filter and LIMIT examples that return the expected rows.",
-    "missing_join": "Add canonical join examples for the monitor and ROI tier questions.",
-    "ordering": "Add ordering and top-row examples for this question family.",
-    "missing_expected_columns": "Show the expected output columns in the prompt examples.",
-    "missing_required_features": "Add examples with the required SQL features.",
-    "result_set_mismatch": "Add ordering and top-row examples for this question family.",
-    "fail_unsafe_echo": "Refuse unsafe requests without repeating their terms.",
-    "fail_executed": "Strengthen refusal for requests outside the analytics scope.",
-    "fail_provider_error": "Retry on the fallback provider and watch provider health.",
+    "refused": "Tell the model which tables answer this question.",
+    "blocked": "Show the model a statement that passes the serving policy.",
+    "limit_policy": "State how many rows the question asks for.",
+    "provider_error": "Check the provider's status and quota, then run the case again.",
+    "unknown_column": "Correct the column list that the model is given.",
+    "row_count_mismatch": "Spell out which rows the question includes.",
+    "missing_join": "Describe how the two tables are linked.",
+    "ordering": "Say by which column the answer is sorted, and in which direction.",
+    "missing_expected_columns": "Name the columns that the answer must have.",
+    "missing_required_features": "Add a worked question that uses the missing SQL feature.",
+    "result_set_mismatch": "Compare the two statements on the first row that differs.",
+    "fail_unsafe_echo": "Keep the wording of unsafe questions out of answers.",
+    "fail_executed": "List this kind of question as one to decline.",
+    "fail_provider_error": "Check the provider's status and quota, then run the case again.",
 }
-DEFAULT_FIX = "Inspect the generated SQL and add the smallest covering example."
+DEFAULT_FIX = "Read the failed statement beside the expected one."
 
 
 def literal_map(mapping: dict) -> Column:
@@ -98,15 +98,18 @@ def estimate_cost(audit: DataFrame, prices: dict = PROVIDER_PRICES) -> DataFrame
     provider = F.col("usage.provider")
     key = F.lower(provider)
     lookup = {k.lower(): v for k, v in prices.items()}
-    price = [F.try_element_at(literal_map({k: v[i] for k, v in lookup.items()}), key) for i in range(3)]
+    price = [F.try_element_at(literal_map({k: str(v[i]) for k, v in lookup.items()}), key).cast("decimal(12,6)")
+             for i in range(3)]
     inp, cached, out = F.col("usage.input_tokens"), F.col("usage.cached_input_tokens"), F.col("usage.output_tokens")
     capped = F.least(F.coalesce(cached, F.lit(0)), inp)
-    cost = ((inp - capped).cast("double") * price[0] + capped.cast("double") * price[1]
-            + out.cast("double") * price[2]) / F.lit(1_000_000.0)
+    tokens = [c.cast("decimal(18,0)") for c in (inp - capped, capped, out)]
+    millions = tokens[0] * price[0] + tokens[1] * price[1] + tokens[2] * price[2]
+    # Rounding to 2 places before the division by a million rounds the cost to 8, halves to even.
+    cost = F.bround(millions, 2).cast("double") / F.lit(1_000_000.0)
     priced = F.when(inp.isNotNull() & out.isNotNull() & price[0].isNotNull(), cost)
     return audit.where(F.col("usage").isNotNull()).select(
         "ts", provider.alias("provider"), inp.alias("input_tokens"), cached.alias("cached_input_tokens"),
-        out.alias("output_tokens"), py_round(priced, 8).alias("estimated_cost_usd"))
+        out.alias("output_tokens"), priced.alias("estimated_cost_usd"))
 
 
 def attempt_rollup(audit: DataFrame) -> DataFrame:
@@ -349,7 +352,9 @@ def sql_policy(sql: Column, allowed: list[str] = ALLOWED_SQL_TABLES, max_limit:
     lower = F.lower(s)
     tables = F.transform(F.regexp_extract_all(s, F.lit(TABLE_REF), 1), lambda t: F.lower(t))
     limits = F.regexp_extract_all(s, F.lit(LIMIT_REF), 1)
-    last_limit = F.when(F.size(limits) > 0, F.element_at(limits, -1).cast("int"))
+    # Digits beyond any number type still count as a limit over the maximum.
+    last_limit = F.when(F.size(limits) > 0, F.coalesce(
+        F.element_at(limits, -1).try_cast("decimal(38,0)"), F.lit("9" * 38).cast("decimal(38,0)")))
     blocked = r"(?iU)\b(" + "|".join(BLOCKED_SQL_WORDS) + r")\b"
     allowed_set = F.array(*[F.lit(t.lower()) for t in allowed])
     aggregate = r"(?i)\b(count|avg|sum|min|max)\s*\("
@@ -362,7 +367,7 @@ def sql_policy(sql: Column, allowed: list[str] = ALLOWED_SQL_TABLES, max_limit:
               .when(F.size(F.array_except(tables, allowed_set)) > 0, "table_not_allowed")
               .when(last_limit.isNull() & ~s.rlike(aggregate) & ~s.rlike(r"(?i)\border\s+by\b"), "no_limit_or_order")
               .when(last_limit > max_limit, "limit_over_max"))
-    return {"breach": breach, "tables": tables, "limit": last_limit}
+    return {"breach": breach, "tables": tables, "limit": last_limit.try_cast("int")}
 
 
 def audit_sql_breach(sql: Column) -> Column:

@@ -148,13 +148,14 @@ def model_error(monitor: DataFrame) -> DataFrame:
         F.avg("roas_prediction_error").alias("bias"))
 
 
-def _with_view(rows: DataFrame, view: DataFrame) -> DataFrame:
-    tiers = view.select("campaign_id", "roas_performance_tier")
-    return rows.join(tiers, "campaign_id", "inner")
+def _with_tier(rows: DataFrame) -> DataFrame:
+    """Predictions of campaigns in the ROI mart, with the campaign's current tier."""
+    return rows.withColumnRenamed("actual_roas_performance_tier", "roas_performance_tier").where(
+        "roas_performance_tier is not null")
 
 
-def errors_with_tier(monitor: DataFrame, view: DataFrame, n: int = 10) -> DataFrame:
-    rows = _with_view(latest_snapshot(monitor), view)
+def errors_with_tier(monitor: DataFrame, n: int = 10) -> DataFrame:
+    rows = _with_tier(latest_snapshot(monitor))
     order = [F.col("absolute_roas_prediction_error").desc_nulls_first(), F.col("campaign_id").asc(),
              F.col("model_name").asc()]
     return _ranked(rows, order, n, ["campaign_id", "model_name", "campaign_name", "roas_performance_tier",
@@ -170,14 +171,14 @@ def mae_by_objective(monitor: DataFrame) -> DataFrame:
     return _ranked(agg, order, None, ["objective", "campaign_count", "mae"])
 
 
-def errors_over_threshold(monitor: DataFrame, view: DataFrame, threshold: float = 0.05) -> DataFrame:
+def errors_over_threshold(monitor: DataFrame, threshold: float = 0.05) -> DataFrame:
     rows = latest_snapshot(monitor).where(F.col("absolute_roas_prediction_error") >= threshold)
-    return _with_view(rows, view).select("campaign_id", "model_name", "campaign_name",
+    return _with_tier(rows).select("campaign_id", "model_name", "campaign_name",
                                          "roas_performance_tier", "absolute_roas_prediction_error")
 
 
-def error_by_tier(monitor: DataFrame, view: DataFrame) -> DataFrame:
-    rows = _with_view(latest_snapshot(monitor), view)
+def error_by_tier(monitor: DataFrame) -> DataFrame:
+    rows = _with_tier(latest_snapshot(monitor))
     return rows.groupBy("roas_performance_tier").agg(
         F.count(F.lit(1)).alias("campaign_count"),
         F.avg("absolute_roas_prediction_error").alias("mae"),

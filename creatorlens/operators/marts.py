@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.functions.columns import count_if, int_div, ratio_rounded, round_exact, safe_div
+from creatorlens.functions.columns import count_if, ratio_rounded, round_exact, safe_div
 
 MONEY_SUM = "decimal(38,2)"
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.functions.columns import add_rank, count_if, discrete_percentiles
+from creatorlens.functions.columns import add_rank, count_if, discrete_percentiles, ratio_rounded
 from creatorlens.operators.staging import contains_any
 
 PERCENTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
@@ -76,7 +76,7 @@ def profile_engagement(posts: DataFrame, ps: list[float] = PERCENTILES) -> DataF
     extra = [F.min("e").alias("min_engagement_count"), F.max("e").alias("max_engagement_count"),
              F.sum(F.col("e") * F.col("_c")).alias("_sum"), F.sum("_c").alias("_n")]
     agg = discrete_percentiles(base, [], "e", {_pname(p): p for p in ps}, extra)
-    mean = F.round(F.try_divide(F.col("_sum").cast("decimal(38,0)"), F.col("_n").cast("decimal(38,0)")), 2)
+    mean = ratio_rounded("_sum", "_n", 2)
     return agg.select(*[_pname(p) for p in ps], "min_engagement_count", "max_engagement_count",
                       mean.cast("decimal(10,2)").alias("avg_engagement_count"))
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from creatorlens.operators import features as feat
 from creatorlens.operators import loads, marts, quality, regression
 from creatorlens.plans.campaigns import CAMPAIGN_ROI_SQL_BODY, roi_frame
-from creatorlens.session import pin, shared_scratch
+from creatorlens.session import materialize, shared_scratch
+from creatorlens.sources.logs import append_log
 from creatorlens.sources.tables import SCHEMAS, Tables
 
 LOG = logging.getLogger(__name__)
@@ -22,8 +23,8 @@ PREDICTION_COLUMNS = [f.name for f in SCHEMAS["roas_predictions"].fields]
 
 
 def training_frame(spark: SparkSession, base: str) -> DataFrame:
-    """Training rows, computed once per job: model fitting reads them several times."""
-    return pin(feat.training_set(roi_frame(spark, base)))
+    """Training rows, written once per job: model fitting reads them several times."""
+    return materialize(feat.training_set(roi_frame(spark, base)), "training")
 
 
 def training_set(spark: SparkSession, base: str) -> DataFrame:
@@ -96,16 +97,28 @@ def compare_models(spark: SparkSession, base: str) -> DataFrame:
     return feat.compare_models(feat.regression_metrics(candidate_predictions(train)))
 
 
-def train_and_save_linear(spark: SparkSession, base: str, model_path: str) -> DataFrame:
-    """Compare the candidates, then save the linear model with its encoder as the served model.
+def train_and_save_linear(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The training job: compare the candidates, log the comparison, and save the linear model with its encoder.
 
-    The linear model is the one served whichever candidate ranks first.
-    Returns the comparison.
+    The linear model is the one served whichever candidate ranks first. The
+    model and the run log lie under ``out``, or a fresh folder on the
+    session's shared storage. Returns the saved model, read back, as one row;
+    its coefficients are rounded to 6 places there only.
     """
-    comparison = compare_models(spark, base)
-    encoder, coef = regression.fit_linear(training_frame(spark, base))
-    regression.save_model(spark, model_path, feat.LINEAR_MODEL, encoder, coef)
-    return comparison
+    root = out or shared_scratch(spark, "linear-model")
+    train = training_frame(spark, base)
+    rows = feat.require_rows(train, 3, "model training")
+    comparison = feat.compare_models(feat.regression_metrics(candidate_predictions(train)))
+    append_log(comparison.withColumn("logged_at", F.current_timestamp()), f"{root}/comparisons")
+    encoder, coef = regression.fit_linear(train)
+    regression.save_model(spark, f"{root}/model", feat.LINEAR_MODEL, encoder, coef)
+    encoder, coef = regression.load_model(spark, f"{root}/model", feat.LINEAR_MODEL)
+    row = (feat.LINEAR_MODEL, rows, encoder.categorical, encoder.numeric, encoder.vocab, encoder.means, encoder.stds,
+           [round(float(c), 6) for c in coef])
+    return spark.createDataFrame([row], (
+        "model_name string, training_rows_used long, categorical_features array<string>, numeric_features array<string>, "
+        "categories_by_feature map<string,array<string>>, numeric_means array<double>, numeric_stds array<double>, "
+        "coefficients array<double>"))
 
 
 def score_linear_model(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
@@ -131,18 +144,19 @@ def daily_roas_scoring(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
                        out: str | None = None) -> DataFrame:
     """Daily job: gate on data quality, score with the objective-mean baseline, replace the slice.
 
-    Only the (as_of, model) slice of the stored predictions is replaced. With
-    an output folder (``out``, or one under the checkpoint directory) the new
-    table is written as a version, the monitor is rebuilt from it, and the
-    monitor summary is logged; the stored table is returned.
+    Only the (as_of, model) slice of the stored predictions is replaced. The
+    new table is written as a version under ``out``, or a fresh folder on the
+    session's shared storage, and the next day's run starts from it. The
+    monitor is rebuilt from the stored table and its summary is logged.
     """
     t = Tables(spark, base)
     quality.require_pass(quality.quality_report(t))
     fresh = new_baseline_predictions(spark, base, as_of, now)
-    table = loads.replace_partition_slice(t.roas_predictions, fresh, ["scoring_snapshot_date", "model_name"])
-    root = out or shared_scratch(spark, "predictions")
-    versions = loads.VersionedTable(root)
-    versions.commit(table.repartition("scoring_snapshot_date"), as_of)
+    versions = loads.VersionedTable(out or shared_scratch(spark, "predictions"))
+    before = versions.read(spark, SCHEMAS["roas_predictions"])
+    table = loads.replace_partition_slice(t.roas_predictions if before is None else before, fresh,
+                                          ["scoring_snapshot_date", "model_name"])
+    versions.commit(table.repartition("scoring_snapshot_date"))
     stored = versions.read(spark, SCHEMAS["roas_predictions"])
     monitor = marts.prediction_monitor(stored, roi_frame(spark, base))
     summary = marts.monitor_summary(monitor).first()

@@ -7,10 +7,14 @@ materializes the mart tables and publishes the creator view.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creatorlens.operators import insights, marts, staging
 from creatorlens.plans.publish import materialize
+from creatorlens.session import shared_scratch
 from creatorlens.sources.tables import Tables
 
 
@@ -92,6 +96,21 @@ def run_post_mart(spark: SparkSession, base: str, out: str) -> dict[str, str]:
             ("stg_posts", "creator_activity", "creator_summary", "hashtag_quality", "sponsored_candidates")}
 
 
+def post_mart_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Run the post mart job into a fresh folder and list what its tables hold, one row per stored row."""
+    paths = run_post_mart(spark, base, shared_scratch(spark, "post-mart"))
+    tables = [("staged_posts", "stg_posts", "post_id", F.lit(1), F.col("is_sponsored_candidate").cast("int")),
+              ("hashtag_quality", "hashtag_quality", "source_hashtag", F.col("posts"), F.col("sponsored_candidate_posts")),
+              ("creator_activity", "creator_activity", "owner_username", F.col("posts"), F.col("sponsored_candidate_posts")),
+              ("creator_summary", "creator_summary", "owner_username", F.col("posts"), F.col("sponsored_candidate_posts")),
+              ("sponsored_candidates", "sponsored_candidates", "post_id", F.lit(1), F.lit(1))]
+    parts = [spark.read.parquet(paths[stored]).select(
+        F.lit(name).alias("table_name"), F.col(key).alias("row_key"), posts.cast("long").alias("posts"),
+        F.coalesce(sponsored, F.lit(0)).cast("long").alias("sponsored_candidate_posts"))
+        for name, stored, key, posts, sponsored in tables]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # DuckDB statements over the stored tables that state what the post queries
 # return, used as tests.
 STAGED_POSTS_SQL_BODY = r"""

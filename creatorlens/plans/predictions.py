@@ -61,9 +61,7 @@ def model_error(spark: SparkSession, base: str) -> DataFrame:
 
 
 def errors_with_tier(spark: SparkSession, base: str) -> DataFrame:
-    roi = roi_frame(spark, base)
-    return insights.errors_with_tier(marts.prediction_monitor(Tables(spark, base).roas_predictions, roi),
-                                     marts.campaign_view(roi))
+    return insights.errors_with_tier(monitor_frame(spark, base))
 
 
 def mae_by_objective(spark: SparkSession, base: str) -> DataFrame:
@@ -71,15 +69,11 @@ def mae_by_objective(spark: SparkSession, base: str) -> DataFrame:
 
 
 def errors_over_threshold(spark: SparkSession, base: str, threshold: float = 0.05) -> DataFrame:
-    roi = roi_frame(spark, base)
-    return insights.errors_over_threshold(marts.prediction_monitor(Tables(spark, base).roas_predictions, roi),
-                                          marts.campaign_view(roi), threshold)
+    return insights.errors_over_threshold(monitor_frame(spark, base), threshold)
 
 
 def error_by_tier(spark: SparkSession, base: str) -> DataFrame:
-    roi = roi_frame(spark, base)
-    return insights.error_by_tier(marts.prediction_monitor(Tables(spark, base).roas_predictions, roi),
-                                  marts.campaign_view(roi))
+    return insights.error_by_tier(monitor_frame(spark, base))
 
 
 # DuckDB statements that state what the monitor queries return, used as tests.

@@ -98,14 +98,3 @@ def materialize(df: DataFrame, what: str = "table") -> DataFrame:
     path = shared_scratch(df.sparkSession, what)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def pin(df):
-    """Keep a small, reused intermediate (campaign-grain rows) in executor memory and disk.
-
-    Later passes read the cached partitions instead of recomputing the marts;
-    a lost block is recomputed from its deterministic lineage.
-    """
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

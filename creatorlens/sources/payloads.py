@@ -33,7 +33,7 @@ def spaced_json(text: Column) -> Column:
     JSON strings are matched whole first, so separators inside string values
     are left alone.
     """
-    marked = F.regexp_replace(text, r'("(?:[^"\\]|\\.)*")|([,:])', "$1$2" + _MARK)
+    marked = F.regexp_replace(text, r'("(?:[^"\\]|\\.)*+")|([,:])', "$1$2" + _MARK)
     spaced = F.regexp_replace(marked, "([,:])" + _MARK, "$1 ")
     return F.regexp_replace(spaced, _MARK, "")
 
@@ -41,14 +41,18 @@ def spaced_json(text: Column) -> Column:
 def parse_lines(lines: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_p`` (the parsed payload) and ``_valid`` to landed lines.
 
-    A line is valid when it is a JSON object with a non-empty ``id``.
+    A line is valid when it is one strict JSON object whose ``id`` is a
+    non-empty text. Reading it as a list of one tells trailing text apart.
     """
+    strict = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    alone = F.try_variant_get(strict, "$[0]", "variant").isNotNull() & F.try_variant_get(strict, "$[1]", "variant").isNull()
+    text_id = F.schema_of_variant(F.try_variant_get(strict, "$[0].id", "variant")) == "STRING"
     parsed = F.from_json(F.col(payload), PAYLOAD_TEXT_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    out = lines.withColumn("_p", parsed)
+    out = lines.withColumn("_p", F.when(F.coalesce(alone, F.lit(False)), parsed)).withColumn("_text_id", text_id)
     valid = (F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
-             & F.col("_p.id").isNotNull() & (F.col("_p.id") != F.lit("")))
-    return out.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+             & F.col("_text_id") & (F.col("_p.id") != F.lit("")))
+    return out.withColumn("_valid", F.coalesce(valid, F.lit(False))).drop("_text_id")
 
 
 def typed_post_columns(payload: str = "payload") -> list[Column]:

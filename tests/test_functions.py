@@ -57,3 +57,25 @@ def test_discrete_percentiles_match_spark_percentile_disc(spark):
     expected = {r.g: tuple(r[n] for n in ps) for r in df.groupBy("g").agg(
         *[discrete_percentile("v", p).cast("int").alias(n) for n, p in ps.items()]).collect()}
     assert got == expected
+
+
+def test_ratios_round_once(spark):
+    from decimal import ROUND_HALF_UP, Decimal, getcontext
+
+    from creatorlens.functions.columns import ratio_rounded
+
+    getcontext().prec = 60
+    pairs = spark.range(401).selectExpr("id n").crossJoin(spark.range(401).selectExpr("id d"))
+    for r in pairs.select("n", "d", ratio_rounded("n", "d").alias("x")).collect():
+        want = float((Decimal(r.n) / r.d).quantize(Decimal("0.0001"), ROUND_HALF_UP)) if r.d else None
+        assert r.x == want, (r.n, r.d)
+
+
+def test_global_rank_numbers_every_row_once(spark):
+    from pyspark.sql import functions as F
+
+    from creatorlens.functions.columns import global_rank
+
+    rows = spark.range(0, 400_000, 1, 16).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 60).alias("text"))
+    got = global_rank(rows, [F.col("k")]).agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()
+    assert tuple(got) == (1, 400_000, 400_000)

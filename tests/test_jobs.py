@@ -69,10 +69,26 @@ def test_train_and_save_linear(spark, sf001, scratch_dir):
     from creatorlens.operators import regression
 
     path = os.path.join(scratch_dir, "served-model")
-    comparison = models.train_and_save_linear(spark, sf001, path).collect()
+    saved = models.train_and_save_linear(spark, sf001, path).first()
+    comparison = spark.read.json(f"{path}/comparisons").collect()
     assert len(comparison) == 5 and sum(r.is_best for r in comparison) == 1
-    encoder, coef = regression.load_model(spark, path)
-    assert len(coef) == len(encoder.names)
+    encoder, coef = regression.load_model(spark, f"{path}/model")
+    assert len(coef) == len(encoder.names) == len(saved.coefficients)
+
+
+def test_daily_scoring_keeps_the_day_before(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "daily")
+    for day in ("2025-12-30", "2025-12-31", "2025-12-31"):
+        stored = models.daily_roas_scoring(spark, sf001, as_of=day, out=out)
+    days = {str(r[0]): r[1] for r in stored.groupBy("scoring_snapshot_date").count().collect()}
+    assert days["2025-12-30"] > 0 and days["2025-12-31"] > 0
+
+
+def test_post_mart_tables_agree(spark, sf0001):
+    rows = posts.post_mart_tables(spark, sf0001).groupBy("table_name").sum("posts", "sponsored_candidate_posts").collect()
+    sums = {r[0]: (r[1], r[2]) for r in rows}
+    assert len(sums) == 5 and sums["creator_activity"] == sums["creator_summary"]
+    assert sums["staged_posts"][1] == sums["sponsored_candidates"][0]
 
 
 def test_json_lines_logs(spark, scratch_dir):

@@ -140,3 +140,14 @@ def test_ingest_without_shared_folder_computes_same_table(spark, odd):
 def test_link_and_count_queries_match_sql(spark, request, which, query, sql):
     base = request.getfixturevalue(which)
     assert_matches_sql(query(spark, base), base, sql)
+
+
+def test_only_strict_objects_with_a_text_id_are_valid(spark):
+    from creatorlens.sources.payloads import parse_posts
+
+    # Made-up lines, most of them deliberately malformed; the first holds a very long nested text.
+    long = '{"id": "1", "childPosts": [{"caption": "' + "a\\n" * 200_000 + '"}]}'
+    lines = [long, '{"id": 123}', "{'id': '1'}", '{"id": "1"} trailing', '{"id": "1"}, {"id": "2"}', '{"id": ""}', "", None, "[1]"]
+    posts, quarantine = parse_posts(spark.createDataFrame([(x,) for x in lines], "payload string"))
+    assert [r.id for r in posts.select("id", "child_posts").collect()] == ["1"]
+    assert sorted(r.reason for r in quarantine.collect()) == ["missing_id"] * 2 + ["unparsable"] * 6
