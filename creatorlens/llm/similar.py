@@ -11,8 +11,9 @@ Two kinds of segments exist. An exact segment absorbs one difference and has
 one key. A wide segment absorbs two: it is indexed under its content and under
 its content less any one member (the one-deletion neighbourhood), which pays
 for small sets, whose exact segments would often be empty. ``allocation``
-picks the cheapest mix for each band of sizes. Segments with very few members
-are not selective and are skipped where the others suffice.
+picks the cheapest mix for each band of sizes. Segments with very few members,
+not counting those of passages that many documents share, are not selective
+and are skipped where the others suffice.
 
 Sets of one size band that share keys form groups. A group is compared in blocks of bounded
 size: each pair of blocks is one unit of work, which returns for every set its
@@ -37,10 +38,14 @@ from creatorlens.session import configure, materialize
 
 #: Upper to lower size of a band of set sizes.
 BAND_RATIO = 1.4
+#: Cost of indexing all segments of a set, in keys per difference that it may have: such sets all meet.
+UNSELECTIVE = 3_000
 #: The lowest bits of a set's id make room for a size band.
 BAND_BITS = 63
 #: Members of one block of a group; a unit of work holds two blocks.
-BLOCK_MEMBERS = 200_000
+BLOCK_MEMBERS = 1_000_000
+#: One document in so many is read to find common members, and how many of those are kept (8 bytes each).
+SAMPLED, COMMON = 16, 1 << 16
 #: Buckets of the broadcast filter that spares most unlinked texts a shuffle (8 bytes each).
 FILTER_BUCKETS = 1 << 17
 
@@ -110,12 +115,12 @@ def allocation(least: int, differences: int) -> tuple[int, int, int]:
             exact = need + extra
             mean = least / exact
             weak = exact * _poisson_cdf(mean, skip)
-            cost = (exact - weak) * (1 + 0.1 * (2 - skip)) + 300 * _tail(weak, extra)
+            cost = (exact - weak) * (1 + 0.1 * (2 - skip)) + UNSELECTIVE * need * _tail(weak, extra)
             best = min(best, (cost, (exact, 0, skip)))
         for wide in range((need + 1) // 2, (need + 1) // 2 + 3) if need <= 12 else ():
             mean = least / wide
             weak = 2 * wide * _poisson_cdf(mean, skip + 1)
-            cost = wide * (1 + mean) * (1 + 0.1 * (2 - skip)) + 300 * _tail(weak, 2 * wide - need)
+            cost = wide * (1 + mean) * (1 + 0.1 * (2 - skip)) + UNSELECTIVE * need * _tail(weak, 2 * wide - need)
             best = min(best, (cost, (0, wide, skip)))
     return best[1]
 
@@ -133,10 +138,12 @@ def size_bands(percent: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     return np.array(lows[:-1]), plans
 
 
-def index_keys(members: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def index_keys(members: np.ndarray, offsets: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index keys of each set, as (key, row of the set, band).
 
     A set is indexed in its own band, and in the next where a similar set may be.
+    ``common`` lists members, in order, that don't make a segment selective; it
+    changes the number of keys that unrelated sets share, never the result.
     """
     lows, plans = size_bands(percent)
     sizes = np.diff(offsets)
@@ -157,13 +164,16 @@ def index_keys(members: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
     lengths = sizes[row]
     entry = np.repeat(np.arange(len(row)), lengths)
     begin = np.cumsum(lengths) - lengths
-    value = members[np.arange(len(entry)) - np.repeat(begin - offsets[row], lengths)]
+    source = np.arange(len(entry)) - np.repeat(begin - offsets[row], lengths)
+    value, telling = members[source], np.ones(len(entry), np.int64)
+    if len(common):
+        telling = (common[np.searchsorted(common, members).clip(0, len(common) - 1)] != members).astype(np.int64)[source]
     value = mix(value ^ (band.astype(np.uint64) + np.uint64(1))[entry])
     base = np.cumsum(segments) - segments
     place = base[entry] + ((value >> np.uint64(32)) * segments.astype(np.uint64)[entry] >> np.uint64(32)).astype(np.int64)
     content = np.zeros(segments.sum(), np.uint64)
     np.add.at(content, place, value)
-    held = np.bincount(place, minlength=len(content))
+    held = np.bincount(place, weights=telling, minlength=len(content)).astype(np.int64)
     owner = np.repeat(np.arange(len(row)), segments)
     number = (np.arange(len(content)) - base[owner]).astype(np.uint64)
     is_wide = wide[owner] > 0
@@ -173,7 +183,7 @@ def index_keys(members: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
     shown = poor[owner] | (held > skip[owner])
     keys, owners = [mix(content[shown] ^ name[shown])], [owner[shown]]
     if is_wide.any():
-        less = is_wide[place] & (poor[entry] | (held[place] - 1 > skip[entry]))
+        less = is_wide[place] & (poor[entry] | (held[place] - telling > skip[entry]))
         keys.append(mix((content[place[less]] - value[less]) ^ name[place[less]]))
         owners.append(entry[less])
     owners = np.concatenate(owners)
@@ -227,7 +237,24 @@ def linked(members: np.ndarray, offsets: np.ndarray, side: np.ndarray, guest: np
     return total, roots.all()
 
 
-def _index(words: int, percent: int):
+def _sampled(words: int):
+    """Members of each different set of a slice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            members, offsets = shingle_sets(batch["text"], words)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(members))], ["member"])
+    return run
+
+
+def common_members(docs: DataFrame, words: int) -> np.ndarray:
+    """Members that several documents of a sample share, the commonest COMMON at most, in order."""
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text").distinct()
+    counted = sample.mapInArrow(_sampled(words), "member long").groupBy("member").agg(F.count("*").alias("n"))
+    found = counted.where("n > 2").orderBy(F.desc("n"), "member").limit(COMMON).toPandas()["member"]
+    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+
+
+def _index(words: int, percent: int, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             members, offsets = shingle_sets(batch["text"], words)
@@ -235,7 +262,7 @@ def _index(words: int, percent: int):
             _, first = np.unique(digests, return_index=True)
             once = np.zeros(len(digests), bool)
             once[first] = True
-            keys, rows, bands = index_keys(members, offsets, percent)
+            keys, rows, bands = index_keys(members, offsets, percent, common.value)
             mine = once[rows]  # copies within a slice have equal keys
             place = digests[rows[mine]] | bands[mine].astype(np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array(signed(keys[mine])), pa.array(signed(place))], ["key", "place"])
@@ -286,7 +313,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         F.first("band").alias("band"))
 
     # A place is a set in a size band; keys of different bands never meet.
-    keys = docs.select("text").mapInArrow(_index(words, percent), "key long, place long")
+    common = spark.sparkContext.broadcast(common_members(docs, words))
+    keys = docs.select("text").mapInArrow(_index(words, percent, common), "key long, place long")
     shared = (keys.withColumn("low", F.min("place").over(Window.partitionBy("key"))).where("place <> low")
               .select("place", "low").distinct())
     groups = components(shared, "place", "low")

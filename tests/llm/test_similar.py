@@ -28,6 +28,7 @@ def test_groups_equal_those_of_all_pairs(spark, words, percent, seed):
 
 def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK_MEMBERS", 500)
+    monkeypatch.setattr(similar, "SAMPLED", 1)
     rows = list(enumerate(near_copies(5, originals=2, copies=80)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.n_links, r.component_id)
