@@ -15,6 +15,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creatorlens.session import materialize
+
 #: Kinds of text, the first match wins; the rest is "prose".
 TOPIC_PATTERNS = {"tables": r" \| ", "licences": r"(?i)licen[sc]e|copyright", "contacts": r"@|\+[0-9]"}
 #: Values of a column with targets of their own, largest first; the others share one target.
@@ -86,7 +88,9 @@ def mix_sources(docs: DataFrame, keep: float = 0.7, power: float = 0.7, seed: in
         "mix_tokens": F.coalesce(F.length("text") - F.length(F.translate("text", " \n", "")), F.lit(0)) + 1})
     # Values are told apart from null, and from the group of unnamed ones, by a leading mark.
     marked = {d: F.coalesce(F.concat(F.lit("="), c), F.lit("null")) for d, c in value.items()}
-    totals = measured.groupBy(*(c.alias(d) for d, c in marked.items())).agg(F.sum("mix_tokens").alias("tokens"))
+    # Written, so that the texts are read once for all sums over it.
+    totals = materialize(measured.groupBy(*(c.alias(d) for d, c in marked.items())).agg(
+        F.sum("mix_tokens").alias("tokens")), "cells")
     named = {d: {r[0] for r in totals.groupBy(d).agg(F.sum("tokens").alias("tokens"))
                  .orderBy(F.desc("tokens"), d).limit(most).collect()} for d, most in NAMED_VALUES.items()}
     pooled = {d: F.when(c.isin(*named[d]), c).otherwise("other") for d, c in marked.items()} if named["source"] else marked
