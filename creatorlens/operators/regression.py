@@ -8,16 +8,12 @@ Fitting never brings rows to the driver:
   the singular values of that factor, which equal those of the full design.
 * ``fit_ridge`` aggregates XᵀX and Xᵀy with Spark sums and solves the small
   penalized system.
-* Leave-one-out refits broadcast the moment matrix of all rows (features ×
-  features). For each held-out row an executor subtracts the row, rebuilds
-  the fold's standardization and vocabulary as a linear map of those
-  moments, and solves the fold's small system, so each refit is exact and
-  costs O(features³), independent of the row count.
-* Leave-one-out nearest neighbours sort rows along a Z-order curve of the
-  standardized features, compare each row with its own block of consecutive
-  rows, and then only with the blocks whose bounding box could still hold a
-  closer neighbour (a lower bound on distance), so rows are not paired with
-  every other row.
+* Leave-one-out refits send the moment matrix of all rows (features ×
+  features) to the tasks. Least squares takes held-out predictions from the
+  full fit and each row's leverage; other folds are solved in stacked calls
+  from the moments less the held-out row. Every result is exact.
+* Leave-one-out nearest neighbours compare blocks of rows pairwise, so each
+  group is of bounded size and returns only the nearest rows.
 """
 
 from __future__ import annotations
@@ -27,10 +23,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creatorlens.functions.columns import global_rank
 from creatorlens.operators.features import (
     CATEGORICAL_FEATURES,
     LINEAR_MODEL,
@@ -136,79 +131,82 @@ def coefficient_frame(spark: SparkSession, encoder: Encoder, coef: np.ndarray) -
     return spark.createDataFrame(rows, "position int, name string, coefficient double")
 
 
-def min_norm_solve(g: np.ndarray, h: np.ndarray, cutoff: float = PINV_CUTOFF) -> np.ndarray:
-    """Minimum-norm solution of the normal equations through a cut pseudo-inverse."""
-    w, q = np.linalg.eigh(g)
-    keep = w > cutoff * max(w.max(), 0.0)
-    inv = np.zeros_like(w)
-    inv[keep] = 1.0 / w[keep]
-    return q @ (inv * (q.T @ h))
+# Leave-one-out refits -------------------------------------------------------
 
+#: Folds that are solved in one stacked call.
+FOLDS = 500
+#: From this leverage on, a row alone decides part of the fit, so its fold is solved anew.
+DECISIVE = 0.999
 
-# Leave-one-out refits -------------------------------------------------------
 
-def _fold_solver(m: np.ndarray, v: np.ndarray, n: int, encoder: Encoder, model: str, alpha: float):
-    """A function predicting one held-out row from the all-row moments.
+def fold_predictions(x: np.ndarray, y: np.ndarray, m: np.ndarray, v: np.ndarray, n: int, encoder: Encoder,
+                     alpha: float) -> np.ndarray:
+    """Prediction for each row of ``x`` by a fit to all ``n`` training rows but itself.
 
-    Moments are of the vector u = [1, z, one-hot over the full vocabulary],
-    with z the numerics standardized by the all-row encoder. Removing a row
-    and re-standardizing with the remaining rows is a linear map A of u, so
-    the fold's normal equations are A (M - u uᵀ) Aᵀ and A (v - u y).
+    ``m`` and ``v`` are the moments of all rows. Leaving a row out and
+    standardizing the others again is a linear map of the design, so each
+    fold's normal equations follow from the moments; levels that only the
+    held-out row has fall away.
     """
     k = len(encoder.numeric)
     scale = np.asarray(encoder.stds, dtype=float)
-    level_offset = 1 + k
-
-    def predict(u: np.ndarray, y: float) -> float:
-        mr = m - np.outer(u, u)
-        vr = v - u * y
-        rows = n - 1
-        mean_z = mr[0, 1:1 + k] / rows
-        var_z = np.diag(mr)[1:1 + k] / rows - mean_z ** 2
-        std_x = scale * np.sqrt(np.clip(var_z, 0.0, None))
-        tiny = var_z <= 1e-12 * (np.diag(mr)[1:1 + k] / rows + mean_z ** 2 + 1e-300)
-        std_x = np.where(tiny | (std_x == 0), 1.0, std_x)
-        present = [level_offset + i for i in range(len(u) - level_offset) if mr[0, level_offset + i] > 0.5]
-        q = 1 + k + len(present)
-        a = np.zeros((q, len(u)))
-        a[0, 0] = 1.0
-        for j in range(k):
-            factor = scale[j] / std_x[j]
-            a[1 + j, 1 + j] = factor
-            a[1 + j, 0] = -mean_z[j] * factor
-        for row, col in enumerate(present):
-            a[1 + k + row, col] = 1.0
-        g = a @ mr @ a.T
-        h = a @ vr
-        coef = ridge_solve(g, h, alpha) if model == "ridge" else min_norm_solve(g, h)
-        return float((a @ u) @ coef)
-
-    return predict
+    numeric, levels = np.arange(1, 1 + k), np.arange(1 + k, x.shape[1])
+    others = m - x[:, :, None] * x[:, None, :]
+    mean = others[:, 0, numeric] / (n - 1)
+    square = others[:, numeric, numeric] / (n - 1)
+    variance = square - mean ** 2
+    spread = scale * np.sqrt(np.clip(variance, 0.0, None))
+    constant = (variance <= 1e-12 * (square + mean ** 2 + 1e-300)) | (spread == 0)
+    factor = scale / np.where(constant, 1.0, spread)
+    change = np.zeros_like(others)
+    change[:, 0, 0] = 1.0
+    change[:, numeric, numeric] = factor
+    change[:, numeric, 0] = -mean * factor
+    change[:, levels, levels] = others[:, 0, levels] > 0.5
+    penalty = alpha * np.diag(np.arange(x.shape[1]) > 0)
+    inverse = np.linalg.pinv(change @ others @ change.transpose(0, 2, 1) + penalty, rcond=PINV_CUTOFF, hermitian=True)
+    coefficients = inverse @ change @ (v - x * y[:, None])[:, :, None]
+    return (change @ x[:, :, None] * coefficients).sum(axis=(1, 2))
 
 
 def loo_regression(train: DataFrame, model: str = "linear", alpha: float = 1.0) -> DataFrame:
-    """Held-out prediction per training row, encoder and model refitted without the row."""
+    """Held-out prediction per training row, encoder and model refitted without the row.
+
+    Least squares needs no refit where a row's leverage is below 1: the
+    held-out residual is the full fit's residual over one minus the leverage.
+    """
     encoder = fit_encoder(labelled(train))
     design = design_frame(train, encoder)
-    p = len(encoder.names)
-    m, v, n = moments(design, p)
+    # The moments are features × features: their size does not grow with the rows.
+    m, v, n = moments(design, len(encoder.names))
     if n < 2:
         raise ValueError("leave-one-out needs at least 2 training rows")
-    # The moments are features × features: their size does not grow with the rows.
-    predict = _fold_solver(m, v, n, encoder, model, alpha)
+    inverse = np.linalg.pinv(m, rcond=PINV_CUTOFF, hermitian=True)
+
+    def predict(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        if model == "ridge":
+            return fold_predictions(x, y, m, v, n, encoder, alpha)
+        leverage = ((x @ inverse) * x).sum(axis=1)
+        decisive = leverage >= DECISIVE
+        held_out = y - (y - x @ (inverse @ v)) / np.where(decisive, 1.0, 1 - leverage)
+        held_out[decisive] = fold_predictions(x[decisive], y[decisive], m, v, n, encoder, 0.0)
+        return held_out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            preds = [predict(np.asarray(x, dtype=float), float(y)) for x, y in zip(pdf["x"], pdf["y"])]
-            yield pd.DataFrame({"campaign_id": pdf["campaign_id"], "actual_roas": pdf["y"],
-                                "predicted_roas": preds})
+        for batch in batches:
+            for start in range(0, len(batch), FOLDS):
+                pdf = batch.iloc[start: start + FOLDS]
+                y = pdf["y"].to_numpy(dtype=float)
+                yield pd.DataFrame({"campaign_id": pdf["campaign_id"].to_numpy(), "actual_roas": y,
+                                    "predicted_roas": predict(np.vstack(pdf["x"].to_numpy()), y)})
 
     return design.mapInPandas(run, "campaign_id string, actual_roas double, predicted_roas double")
 
 
 # Leave-one-out nearest neighbours ------------------------------------------------
 
-KNN_BLOCK = 256
+#: Rows in a block, about.
+KNN_BLOCK = 1024
 # Squared distances are compared at this many decimals, so rounding noise never breaks a tie.
 TIE_DECIMALS = 9
 
@@ -230,30 +228,16 @@ def _knn_inputs(train: DataFrame, encoder: Encoder) -> tuple[DataFrame, np.ndarr
     return base, s1, s2, int(sums["n"])
 
 
-def z_order(z: Column, dims: int, span: float = 3.0) -> Column:
-    """Morton code of a vector of standardized values: their quantized bits interleaved.
-
-    Each value is clamped to [-span, span] and cut into 2**bits cells; the
-    code interleaves the cells' bits from the most significant down, so rows
-    close in the code are close in every feature.
-    """
-    bits = max(1, min(4, 62 // max(dims, 1)))
-    cells = 2 ** bits
-    q = [F.least(F.greatest(F.floor((z[j] + span) / (2 * span) * cells), F.lit(0)), F.lit(cells - 1)).cast("long")
-         for j in range(dims)]
-    code = F.lit(0).cast("long")
-    for b in range(bits):
-        for j in range(dims):
-            code = code + F.shiftleft(F.shiftright(q[j], b).bitwiseAND(F.lit(1)), b * dims + (dims - 1 - j))
-    return code
-
-
 def loo_knn(train: DataFrame, k: int = 5, block: int = KNN_BLOCK) -> DataFrame:
     """Mean label of the k nearest other rows in each held-out row's fold encoding.
 
     Distances use the fold's standard deviations (the held-out row removed);
     a differing level adds 2, or 1 when the held-out row's level is absent
     from the fold. Ties in distance go to the smaller campaign id.
+
+    Every row is compared with every other, block by block: a group holds two
+    blocks and returns k rows per held-out row. The work grows with the square
+    of the training rows.
     """
     encoder = fit_encoder(labelled(train))
     base, s1, s2, n = _knn_inputs(train, encoder)
@@ -266,99 +250,45 @@ def loo_knn(train: DataFrame, k: int = 5, block: int = KNN_BLOCK) -> DataFrame:
                     base.select(F.posexplode("lv").alias("pos", "level")).groupBy("pos", "level").count().collect()}
 
     def weights(z: np.ndarray) -> np.ndarray:
-        rows = n - 1
-        mean = (s1 - z) / rows
-        var = (s2 - z * z) / rows - mean ** 2
+        """Squared ratio of all-row to fold standard deviation, per held-out row and feature."""
+        mean, square = (s1 - z) / (n - 1), (s2 - z * z) / (n - 1)
+        var = square - mean ** 2
         std_x = scale * np.sqrt(np.clip(var, 0.0, None))
-        tiny = var <= 1e-12 * ((s2 - z * z) / rows + mean ** 2 + 1e-300)
-        std_x = np.where(tiny | (std_x == 0), 1.0, std_x)
-        return (scale / std_x) ** 2
-
-    def distances(qz, qlv, w, pz, plv) -> np.ndarray:
-        """Squared fold distances, rounded so distances equal in exact arithmetic tie."""
-        d = ((pz - qz) ** 2) @ w
-        for i in range(len(qlv)):
-            differ = plv[:, i] != qlv[i]
-            d = d + np.where(differ, 2.0 if level_counts.get((i, qlv[i]), 0) > 1 else 1.0, 0.0)
-        return np.round(d, TIE_DECIMALS)
-
-    # Rows in Z-order of their standardized numerics, so each block of consecutive rows is a compact box.
-    ordered = global_rank(base.withColumn("_zcode", z_order(F.col("z"), len(scale))),
-                          [F.col("_zcode").asc(), F.col("campaign_id").asc()], "_pos").drop("_zcode")
-    n_blocks = max(1, n // block)
-    blocked = ordered.withColumn("_block", F.least(F.floor((F.col("_pos") - 1) / block), F.lit(n_blocks - 1))
-                                 .cast("int"))
-    # Bounding box of every block over all standardized numerics: blocks x features values.
-    dims = len(scale)
-    boxes = {r._block: (r.lo, r.hi) for r in blocked.groupBy("_block").agg(
-        F.array(*[F.min(F.col("z")[j]) for j in range(dims)]).alias("lo"),
-        F.array(*[F.max(F.col("z")[j]) for j in range(dims)]).alias("hi")).collect()}
-    lows = np.array([boxes[b][0] for b in range(n_blocks)], dtype=float).reshape(n_blocks, dims)
-    highs = np.array([boxes[b][1] for b in range(n_blocks)], dtype=float).reshape(n_blocks, dims)
-
-    def search(key, pdf):
-        """Top-k candidates of every query row of the group among the group's block rows."""
-        pts = pdf[pdf["_role"] == "point"]
-        qs = pdf[pdf["_role"] == "query"]
-        pz = np.vstack(pts["z"].to_numpy()) if len(pts) else np.zeros((0, len(scale)))
-        plv = np.vstack(pts["lv"].to_numpy()) if len(pts) else np.zeros((0, 3), dtype=object)
-        pid = pts["campaign_id"].to_numpy()
-        py = pts["y"].to_numpy()
-        out = []
-        for qid, qz, qlv in zip(qs["campaign_id"], qs["z"], qs["lv"]):
-            qz = np.asarray(qz, dtype=float)
-            d = distances(qz, np.asarray(qlv, dtype=object), weights(qz), pz, plv)
-            mask = pid != qid
-            order = np.lexsort((pid[mask], d[mask]))[:kk]
-            for j in order:
-                out.append((qid, float(d[mask][j]), pid[mask][j], float(py[mask][j])))
-        return pd.DataFrame(out, columns=["campaign_id", "dist", "neighbor_id", "neighbor_y"])
-
-    schema = "campaign_id string, dist double, neighbor_id string, neighbor_y double"
-    points = blocked.select(F.col("_block").alias("_target"), F.lit("point").alias("_role"),
-                            "campaign_id", "z", "lv", "y")
-    own = blocked.select(F.col("_block").alias("_target"), F.lit("query").alias("_role"),
-                         "campaign_id", "z", "lv", "y")
-    first = points.unionByName(own).groupBy("_target").applyInPandas(search, schema)
-    if n_blocks == 1:
-        return _knn_mean(first, base, kk)
-
-    # Radius after the own-block pass, and the other blocks that could still hold a closer row.
-    radius = first.groupBy("campaign_id").agg(F.max("dist").alias("_rho"), F.count(F.lit(1)).alias("_found"))
-
-    def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Other blocks whose box lies within the row's current k-th distance.
-
-        The weighted squared gap between the row and a block's box bounds the
-        distance to any row of the block from below (differing levels only
-        add), so a block beyond the radius cannot hold a nearer row.
-        """
-        for pdf in batches:
-            targets = []
-            for z, rho, found, own_block in zip(pdf["z"], pdf["_rho"], pdf["_found"], pdf["_block"]):
-                z = np.asarray(z, dtype=float)
-                if found < kk:
-                    hit = [b for b in range(n_blocks) if b != own_block]
-                else:
-                    gap = np.maximum(np.maximum(lows - z, z - highs), 0.0)
-                    bound = (gap * gap) @ weights(z)
-                    near = np.nonzero(bound <= rho * (1 + 1e-9) + 1e-8)[0]
-                    hit = [int(b) for b in near if b != own_block]
-                targets.append(hit)
-            pdf = pdf.drop(columns=["_rho", "_found", "_block"])
-            pdf["_targets"] = targets
-            yield pdf
-
-    queries = (blocked.join(radius, "campaign_id", "left")
-               .select("campaign_id", "z", "lv", "y", "_rho", "_found", "_block")
-               .mapInPandas(reach, "campaign_id string, z array<double>, lv array<string>, y double, "
-                                   "_targets array<int>")
-               .select(F.explode("_targets").alias("_target"), F.lit("query").alias("_role"),
-                       "campaign_id", "z", "lv", "y"))
-    # Only blocks that some query still needs are searched again.
-    second = (points.join(queries.select("_target").distinct(), "_target", "left_semi").unionByName(queries)
-              .groupBy("_target").applyInPandas(search, schema))
-    return _knn_mean(first.unionByName(second), base, kk)
+        constant = (var <= 1e-12 * (square + mean ** 2 + 1e-300)) | (std_x == 0)
+        return (scale / np.where(constant, 1.0, std_x)) ** 2
+
+    def nearest(pdf: pd.DataFrame) -> pd.DataFrame:
+        """The k nearest candidates of one block for every held-out row of another."""
+        rows, others = pdf[pdf["_held_out"]], pdf[~pdf["_held_out"]].sort_values("campaign_id")
+        if rows.empty or others.empty:
+            return pd.DataFrame({"campaign_id": [], "dist": [], "neighbor_id": [], "neighbor_y": []})
+        z, other_z = np.vstack(rows["z"].to_numpy()), np.vstack(others["z"].to_numpy())
+        weight = weights(z)
+        distance = np.zeros((len(rows), len(others)))
+        for j in range(z.shape[1]):
+            distance += weight[:, j, None] * (z[:, j, None] - other_z[:, j]) ** 2
+        for i, (own, theirs) in enumerate(zip(zip(*rows["lv"]), zip(*others["lv"]))):
+            gap = np.array([2.0 if level_counts.get((i, level), 0) > 1 else 1.0 for level in own])
+            distance += gap[:, None] * (np.array(own)[:, None] != np.array(theirs))
+        distance = np.round(distance, TIE_DECIMALS)
+        ids, other_ids = rows["campaign_id"].to_numpy(), others["campaign_id"].to_numpy()
+        distance[ids[:, None] == other_ids] = np.inf
+        best = np.argsort(distance, axis=1, kind="stable")[:, :kk]
+        found = pd.DataFrame({
+            "campaign_id": np.repeat(ids, best.shape[1]), "dist": np.take_along_axis(distance, best, axis=1).ravel(),
+            "neighbor_id": other_ids[best.ravel()], "neighbor_y": others["y"].to_numpy()[best.ravel()]})
+        return found[np.isfinite(found["dist"])]
+
+    blocks = -(-n // block)
+    placed = base.withColumn("_block", F.pmod(F.xxhash64("campaign_id"), F.lit(blocks)).cast("int"))
+    each = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    held_out = placed.select(F.col("_block").alias("_rows"), each.alias("_others"), F.lit(True).alias("_held_out"),
+                             "campaign_id", "z", "lv", "y")
+    candidates = placed.select(each.alias("_rows"), F.col("_block").alias("_others"), F.lit(False).alias("_held_out"),
+                               "campaign_id", "z", "lv", "y")
+    found = held_out.unionByName(candidates).groupBy("_rows", "_others").applyInPandas(
+        nearest, "campaign_id string, dist double, neighbor_id string, neighbor_y double")
+    return _knn_mean(found, base, kk)
 
 
 def _knn_mean(candidates: DataFrame, base: DataFrame, kk: int) -> DataFrame:
