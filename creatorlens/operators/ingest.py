@@ -19,6 +19,8 @@ POST_VALUE_COLUMNS = [
     "owner_username", "owner_full_name", "owner_id", "display_url", "images", "child_posts", "music_info",
     "raw_payload",
 ]
+#: The line that a stored post was last taken from; null where no line was applied.
+LAST_LINE = {"last_landed_at": "timestamp", "last_batch_id": "string"}
 
 
 def valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -27,15 +29,15 @@ def valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def newest_per_post(parsed: DataFrame) -> DataFrame:
-    """Per post id: the newest line's values, its landing time and the first landing time.
+    """Per post id: the newest line's values, its place in time and the first landing time.
 
     Newest is the latest ``landed_at``; equal times fall back to batch id and
     payload text so the pick never depends on task order.
     """
-    order = F.struct("landed_at", "batch_id", "raw_payload")
+    order = F.struct("landed_at", F.col("batch_id").cast("string").alias("batch_id"), "raw_payload")
     return parsed.groupBy("id").agg(
         F.max_by(F.struct(*POST_VALUE_COLUMNS), order).alias("_new"),
-        F.max("landed_at").alias("_last_landed"),
+        F.max(order).alias("_line"),
         F.min("landed_at").alias("_first_landed"))
 
 
@@ -45,12 +47,17 @@ def apply_landed(posts: DataFrame, parsed: DataFrame) -> DataFrame:
     Untouched posts stay as they are; touched posts take the newest line's
     values and landing time as ``updated_at`` and keep an existing
     ``collected_at``; new posts are first collected when their first line landed.
+    Lines older than the one that a post was last taken from change nothing;
+    the result records that line in the columns of ``LAST_LINE``.
     """
+    posts = posts.withColumns({c: F.lit(None).cast(kind) for c, kind in LAST_LINE.items() if c not in posts.columns})
     newest = newest_per_post(parsed)
     stored = posts.select("id", *[F.col(c).alias(f"_old_{c}") for c in posts.columns if c != "id"],
                           F.lit(True).alias("_existed"))
     merged = stored.join(newest, "id", "full_outer")
-    touched = F.col("_new").isNotNull()
+    applied = F.struct(F.col("_old_last_landed_at").alias("landed_at"), F.col("_old_last_batch_id").alias("batch_id"),
+                       F.col("_old_raw_payload").alias("raw_payload"))
+    touched = F.col("_new").isNotNull() & (F.col("_old_last_batch_id").isNull() | (F.col("_line") >= applied))
     out = []
     for c in posts.columns:
         if c == "id":
@@ -58,7 +65,9 @@ def apply_landed(posts: DataFrame, parsed: DataFrame) -> DataFrame:
         elif c == "collected_at":
             out.append(F.coalesce(F.col("_old_collected_at"), F.col("_first_landed")).alias(c))
         elif c == "updated_at":
-            out.append(F.when(touched, F.col("_last_landed")).otherwise(F.col("_old_updated_at")).alias(c))
+            out.append(F.when(touched, F.col("_line.landed_at")).otherwise(F.col("_old_updated_at")).alias(c))
+        elif c in LAST_LINE:
+            out.append(F.when(touched, F.col(f"_line.{c.removeprefix('last_')}")).otherwise(F.col(f"_old_{c}")).alias(c))
         elif c in POST_VALUE_COLUMNS:
             out.append(F.when(touched, F.col(f"_new.{c}")).otherwise(F.col(f"_old_{c}")).alias(c))
         else:

@@ -121,8 +121,9 @@ class VersionedTable:
     ``root/v=<name>/`` holds each version and ``root/_commits/`` records, one
     small JSON file per commit, which version is current. Writing a version
     never touches the one being read; the log is only appended to, through
-    Spark, so it works on any file system Spark can write. A version named
-    after a batch id can be rewritten by a replay of that batch.
+    Spark, so it works on any file system Spark can write. A commit may name
+    the micro-batch that it applies, so that a replay of the micro-batch can
+    start from the version before it.
     """
 
     root: str
@@ -133,9 +134,12 @@ class VersionedTable:
     def _log(self) -> str:
         return f"{self.root.rstrip('/')}/_commits"
 
-    def current(self, spark: SparkSession) -> str | None:
+    def current(self, spark: SparkSession, before: int | None = None) -> str | None:
+        """The newest version, or the newest that holds nothing of micro-batch ``before`` and later ones."""
         try:
-            log = spark.read.schema("seq LONG, version STRING").json(self._log())
+            log = spark.read.schema("seq LONG, version STRING, micro_batch LONG").json(self._log())
+            if before is not None:
+                log = log.where(F.col("micro_batch").isNull() | (F.col("micro_batch") < before))
             row = log.orderBy(F.col("seq").desc()).select("version").first()
         except Exception as exc:  # the log folder does not exist before the first commit
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -143,18 +147,18 @@ class VersionedTable:
             raise
         return row.version if row else None
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
-        version = self.current(spark)
+    def read(self, spark: SparkSession, schema=None, before: int | None = None) -> DataFrame | None:
+        version = self.current(spark, before)
         if version is None:
             return None
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(self.path(version))
 
-    def commit(self, df: DataFrame, version: str | None = None) -> str:
+    def commit(self, df: DataFrame, version: str | None = None, micro_batch: int | None = None) -> str:
         spark = df.sparkSession
         version = version or uuid.uuid4().hex
         df.write.mode("overwrite").parquet(self.path(version))
         seq = time.time_ns()
-        (spark.createDataFrame([(seq, version)], "seq LONG, version STRING").coalesce(1)
+        (spark.createDataFrame([(seq, version, micro_batch)], "seq LONG, version STRING, micro_batch LONG").coalesce(1)
          .write.mode("append").json(self._log()))
         return version

@@ -5,16 +5,16 @@ is applied in ``foreachBatch``:
 
 1. parse the lines; invalid ones (unparsable JSON, no id) go to a quarantine
    folder for that micro-batch;
-2. upsert the valid lines into the posts table, written as a new version
-   named after the micro-batch id;
+2. upsert the valid lines into the posts table, written as a new version;
 3. insert the (post, hashtag) links the links table lacks, as a new version;
 4. record the loader's counts per landed batch;
 5. record the micro-batch and its last landed batch as finished.
 
 Streaming checkpoints make the stream resume after the last committed
-micro-batch. A replayed micro-batch rewrites its own version folders from the
-same inputs, and the upsert is idempotent, so replays and restarts give the
-same tables.
+micro-batch. A replayed micro-batch starts from the versions that its first
+attempt started from and writes new ones, so replays and restarts give the
+same tables and counts. Posts keep the landing time of the line that they were
+last taken from, so a line that arrives after a newer one changes nothing.
 """
 
 from __future__ import annotations
@@ -69,16 +69,15 @@ def seed_tables(spark: SparkSession, layout: IngestLayout, posts: DataFrame, lin
 
 
 def apply_micro_batch(spark: SparkSession, layout: IngestLayout, lines: DataFrame, batch_id: int) -> None:
-    version = f"{batch_id:012d}"
-    posts = layout.posts.read(spark, SCHEMAS["ig_posts"])
-    links = layout.links.read(spark, SCHEMAS["post_sources"])
+    posts = layout.posts.read(spark, before=batch_id)
+    links = layout.links.read(spark, SCHEMAS["post_sources"], before=batch_id)
     parsed, quarantined = ingest.valid_lines(lines)
     (quarantined.withColumn("micro_batch", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{layout.quarantine}/micro_batch={batch_id}"))
     (ingest.batch_load_counts(posts, links, lines, parsed).withColumn("micro_batch", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{layout.load_counts}/micro_batch={batch_id}"))
-    layout.posts.commit(ingest.apply_landed(posts, parsed), version)
-    layout.links.commit(ingest.insert_links(links, parsed), version)
+    layout.posts.commit(ingest.apply_landed(posts, parsed), micro_batch=batch_id)
+    layout.links.commit(ingest.insert_links(links, parsed), micro_batch=batch_id)
     (lines.agg(F.max(F.struct("landed_at", "batch_id")).alias("_last"))
      .select(F.lit(batch_id).alias("micro_batch"), F.col("_last.batch_id").alias("last_landed_batch"),
              F.col("_last.landed_at").alias("last_landed_at"))

@@ -119,6 +119,30 @@ def test_ingest_matches_sequential_loader_and_restarts_cleanly(spark, odd):
     assert os.path.isdir(os.path.join(root, "quarantine"))
 
 
+def test_replayed_and_late_lines_change_nothing(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from creatorlens.sources.tables import Tables
+    from creatorlens.streaming.ingest import apply_micro_batch, seed_tables
+
+    t, layout = Tables(spark, odd), IngestLayout(str(tmp_path))
+    seed_tables(spark, layout, t.ig_posts, t.post_sources)
+
+    def stored():
+        counts = spark.read.parquet(f"{layout.load_counts}/micro_batch=0").drop("micro_batch")
+        return [sorted(map(repr, df.collect())) for df in (layout.posts.read(spark), layout.links.read(spark), counts)]
+
+    apply_micro_batch(spark, layout, t.landed_posts, 0)
+    once = stored()
+    apply_micro_batch(spark, layout, t.landed_posts, 0)
+    assert stored() == once
+    # The same posts with other captions, landed long before.
+    late = t.landed_posts.withColumn("landed_at", F.lit("2001-01-01").cast("timestamp")).withColumn(
+        "payload", F.regexp_replace("payload", '"caption": ?"', '"caption": "late '))
+    apply_micro_batch(spark, layout, late, 1)
+    assert stored()[:2] == once[:2]
+
+
 def test_ingest_without_shared_folder_computes_same_table(spark, odd):
     from creatorlens.operators import ingest
     from creatorlens.sources.tables import Tables
