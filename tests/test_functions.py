@@ -71,7 +71,7 @@ def test_ratios_round_once(spark):
         assert r.x == want, (r.n, r.d)
 
 
-def test_global_rank_numbers_every_row_once(spark):
+def test_global_rank_of_a_large_table_has_no_gaps(spark):
     from pyspark.sql import functions as F
 
     from creatorlens.functions.columns import global_rank
