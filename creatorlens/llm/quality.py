@@ -1,12 +1,15 @@
 """Quality scores of documents from random-indexing word vectors and a small neural network.
 
-Words are grouped by form: last bytes, length, case, and whether the word
-repeats one just before it. Each group has a fixed sparse random index vector,
-and its word vector sums the index vectors of its neighbours over the whole
-corpus. A document is the mean of its words' vectors and index vectors plus a
-few proportions. A two-layer network, trained in numpy on a bounded sample of
-labelled documents, turns that into a probability, calibrated by a temperature
-on labelled documents that the training didn't see.
+Every word has a sparse random index vector, drawn from its own hash, and a
+context vector: the sum of its neighbours' index vectors over the whole corpus,
+less what any word would have there. So words that are used alike have like
+vectors, however they are spelled. A document is the mean of its words' context
+vectors, with the forms of its words (last bytes, length, case, repetition) and
+a few proportions as further inputs. A two-layer network, trained in numpy on a
+bounded sample of labelled documents, turns that into a probability, calibrated
+by a temperature on labelled documents that the training didn't see.
+
+The vectors of the commonest words are broadcast; all others are joined.
 """
 
 from __future__ import annotations
@@ -15,14 +18,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.llm.words import Words, mix, slices, split_words
+from creatorlens.llm.words import Words, mix, signed, slices, split_words
 from creatorlens.session import configure, materialize
 
-#: Groups of words, numbers in a vector, and entries of an index vector that are not zero.
+#: Groups of word forms, numbers in a vector, and entries of an index vector that are not zero.
 GROUPS, SIZE, ENTRIES = 1 << 13, 24, 3
+NUMBERS = [f"n{k}" for k in range(SIZE)]
+#: Words whose vectors are broadcast, at most (32 bytes each); the vectors of others are joined.
+COMMON = 1 << 20
+#: Words that a task gathers before it sums their neighbours.
+GATHERED = 1_000_000
+#: Context vectors are kept as directions in steps of 1/127.
+STEPS = 127
 #: Labelled documents that the network learns from, at most.
 SAMPLE = 20_000
 HIDDEN = 32
@@ -30,17 +42,23 @@ HIDDEN = 32
 REACH = 4
 
 
-def index_vectors() -> np.ndarray:
-    """A fixed sparse vector of -1, 0 and 1 for each group."""
-    rng = np.random.default_rng(23)
+def index_entries(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and signs of the entries in the index vector of each hash."""
+    parts = mix(hashes)[:, None] >> (np.arange(ENTRIES, dtype=np.uint64) * np.uint64(16))
+    places = (parts & np.uint64(0x7FFF)) % np.uint64(SIZE)
+    return places.astype(np.int64), 1 - 2 * (parts >> np.uint64(15) & np.uint64(1)).astype(np.int32)
+
+
+def form_vectors() -> np.ndarray:
+    """The index vector of each group of word forms."""
     vectors = np.zeros((GROUPS, SIZE), np.float32)
-    for _ in range(ENTRIES):
-        vectors[np.arange(GROUPS), rng.integers(SIZE, size=GROUPS)] = rng.choice([-1, 1], size=GROUPS)
+    places, signs = index_entries(np.arange(GROUPS, dtype=np.uint64))
+    np.add.at(vectors, (np.arange(GROUPS)[:, None], places), signs)
     return vectors
 
 
 def word_groups(text: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The group of every word, and whether the word repeats a recent one of its text."""
+    """The form group of every word, and whether the word repeats a recent one of its text."""
     data, ends, starts = text.data, text.ends, text.starts
     lengths = ends - starts
     form = data[ends - 1].astype(np.uint64)
@@ -56,49 +74,83 @@ def word_groups(text: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the neighbours' index vectors per word group, over all texts of a task."""
-    index = index_vectors()
-    places = [np.flatnonzero(v) for v in index]
-    width = max(map(len, places))
-    spots = np.array([np.resize(p, width) if len(p) else np.zeros(width, int) for p in places])
-    signs = np.take_along_axis(index, spots, axis=1) * (np.arange(width) < [[len(p)] for p in places])
-    sums, seen = np.zeros(GROUPS * SIZE), np.zeros(GROUPS, np.int64)
+    """How often words occur and the sums of their neighbours' index vectors."""
+    held, size = [], 0
+
+    def out() -> pa.RecordBatch:
+        hashes, follows = (np.concatenate(x) for x in zip(*held))
+        held.clear()
+        words, at = np.unique(hashes, return_inverse=True)
+        places, signs = index_entries(words)
+        sums = np.zeros(len(words) * SIZE, np.int32)
+        now = np.flatnonzero(follows)
+        for word, neighbour in ((at[now], at[now - 1]), (at[now - 1], at[now])):
+            for k in range(ENTRIES):
+                np.add.at(sums, word * SIZE + places[neighbour, k], signs[neighbour, k])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(signed(words)), pa.array(np.bincount(at, minlength=len(words))),
+             *map(pa.array, np.ascontiguousarray(sums.reshape(-1, SIZE).T))], ["word", "seen", *NUMBERS])
+
     for batch in slices(batches):
         text = split_words(batch["text"], fold=False)
-        groups, _ = word_groups(text)
-        inner = np.ones(len(groups), bool)
-        inner[text.first[:-1][text.counts > 0]] = False
-        now = np.flatnonzero(inner)
-        for word, neighbour in ((groups[now], groups[now - 1]), (groups[now - 1], groups[now])):
-            cells = word[:, None] * SIZE + spots[neighbour]
-            np.add.at(sums, cells.ravel(), signs[neighbour].ravel().astype(np.float64))
-        np.add.at(seen, groups, 1)
-    some = np.flatnonzero(seen)
-    if len(some):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(some), pa.array(list(sums.reshape(GROUPS, SIZE)[some]), pa.list_(pa.float64()))], ["word_group", "numbers"])
-
-
-def learn_vectors(docs: DataFrame) -> np.ndarray:
-    """Vectors of all word groups: the direction of their summed neighbours, then their own index vector."""
-    sums = docs.select("text").mapInArrow(_gather, "word_group long, numbers array<double>").groupBy("word_group").agg(
-        *(F.sum(F.col("numbers")[k]).alias(f"n{k}") for k in range(SIZE))).toPandas().to_numpy(np.float64)
-    context = np.zeros((GROUPS, SIZE), np.float32)
-    if len(sums):
-        context[sums[:, 0].astype(int)] = sums[:, 1:] / np.maximum(np.linalg.norm(sums[:, 1:], axis=1, keepdims=True), 1e-9)
-    return np.concatenate([context, index_vectors()], axis=1)
-
-
-def document_vectors(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Mean word vector of each text with its length and its shares of repeated and of distinct words."""
-    text = split_words(column, fold=False)
+        follows = np.ones(len(text.hashes), bool)
+        follows[text.first[:-1][text.counts > 0]] = False
+        held.append((text.hashes, follows))
+        size += len(text.hashes)
+        if size >= GATHERED:
+            yield out()
+            size = 0
+    if size:
+        yield out()
+
+
+def _directions(words: DataFrame, usual: np.ndarray) -> DataFrame:
+    """word and vector: the direction in which its neighbours differ from the ``usual`` ones, a byte for each number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.stack([batch[n].to_numpy() for n in NUMBERS], axis=1) - batch["seen"].to_numpy()[:, None] * usual
+            sums *= STEPS / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+            data = pa.py_buffer(np.rint(sums).astype(np.int8).tobytes())
+            vectors = pa.Array.from_buffers(pa.binary(SIZE), batch.num_rows, [None, data]).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["word"], vectors], ["word", "vector"])
+
+    return words.mapInArrow(run, "word long, vector binary")
+
+
+def _bytes(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.int8).reshape(-1, SIZE)
+
+
+def learn_vectors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """The common words in order, their vectors, and a table of all other words with theirs."""
+    words = materialize(docs.select("text").mapInArrow(_gather, ", ".join(["word long, seen long", *(f"{n} int" for n in NUMBERS)]))
+                        .groupBy("word").agg(*(F.sum(n).alias(n) for n in ("seen", *NUMBERS))), "words")
+    # Common words are those above a count that leaves at most COMMON of them.
+    level = F.floor(F.log2("seen") * 8).cast("int")
+    levels = words.groupBy(level.alias("level")).agg(
+        F.count("*").alias("words"), *(F.sum(n).alias(n) for n in ("seen", *NUMBERS))).orderBy(F.desc("level")).collect()
+    usual = np.array([sum(r[n] for r in levels) for n in NUMBERS]) / max(sum(r["seen"] for r in levels), 1)
+    least, size = 1 << 30, 0
+    for r in levels:
+        size += r["words"]
+        if size > COMMON:
+            break
+        least = r["level"]
+    common = _directions(words.where(level >= least), usual).toArrow()
+    keys = common["word"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], _bytes(common["vector"])[order], _directions(words.where(level < least), usual)
+
+
+def document_inputs(text: Words, forms: np.ndarray) -> np.ndarray:
+    """Room for the mean context vector of each text, then its mean form vector, length and shares of repeated and distinct words."""
     groups, again = word_groups(text)
     counts = text.counts
-    out = np.zeros((len(counts), vectors.shape[1] + 3), np.float32)
+    out = np.zeros((len(counts), 2 * SIZE + 3), np.float32)
     some = counts > 0
     if some.any():
         heads, sizes = text.first[:-1][some], counts[some].astype(np.float32)
-        out[some, :-3] = np.add.reduceat(vectors[groups], heads, axis=0) / sizes[:, None]
+        out[some, SIZE:-3] = np.add.reduceat(forms[groups], heads, axis=0) / sizes[:, None]
         out[some, -3] = np.log1p(sizes) / 4
         out[some, -2] = np.add.reduceat(again.astype(np.float32), heads) / sizes
         distinct = [len(np.unique(text.hashes[a:b])) for a, b in zip(text.first, text.first[1:]) if a < b]
@@ -106,6 +158,53 @@ def document_vectors(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
+def _sums(vectors: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the rows first[k]:first[k + 1]."""
+    return np.diff(np.concatenate([np.zeros((1, SIZE), np.int64), np.cumsum(vectors, axis=0, dtype=np.int64)])[first], axis=0)
+
+
+def pool_documents(docs: DataFrame) -> DataFrame:
+    """doc_id, held_out and the network's inputs for each row of ``docs``."""
+    words, vectors, others = learn_vectors(docs)
+    shared = docs.sparkSession.sparkContext.broadcast((words, np.concatenate([vectors, np.zeros((1, SIZE), np.int8)])))
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, vectors = shared.value
+        forms, row = form_vectors(), TaskContext.get().partitionId() << 33
+        for batch in slices(batches):
+            text = split_words(batch["text"], fold=False)
+            keys = signed(text.hashes)
+            at = np.searchsorted(words, keys)
+            common = np.zeros(len(keys), bool)
+            inside = at < len(words)
+            common[inside] = words[at[inside]] == keys[inside]
+            inputs = document_inputs(text, forms)
+            inputs[:, :SIZE] = _sums(vectors[np.where(common, at, len(words))], text.first)
+            rare = np.concatenate([[0], np.cumsum(~common)])[text.first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row + np.arange(batch.num_rows)), batch["doc_id"], batch["held_out"], pa.array(text.counts),
+                 pa.array(list(inputs), pa.list_(pa.float32())),
+                 pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(keys[~common]))],
+                ["row", "doc_id", "held_out", "n_words", "inputs", "rare"])
+            row += batch.num_rows
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = batch["inputs"].flatten().to_numpy().reshape(batch.num_rows, -1).copy()
+            first = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(batch["vectors"]), 0).to_numpy())])
+            inputs[:, :SIZE] += _sums(_bytes(batch["vectors"].flatten()), first)
+            inputs[:, :SIZE] /= STEPS * np.maximum(batch["n_words"].to_numpy(), 1)[:, None]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array(list(inputs), pa.list_(pa.float32()))],
+                                             ["doc_id", "held_out", "inputs"])
+
+    pooled = materialize(docs.mapInArrow(pool, (
+        "row long, doc_id long, held_out boolean, n_words long, inputs array<float>, rare array<long>")), "pooled")
+    rare = pooled.select("row", F.explode("rare").alias("word")).join(others, "word").groupBy("row").agg(
+        F.collect_list("vector").alias("vectors"))
+    return materialize(pooled.drop("rare").join(rare, "row", "left").drop("row").mapInArrow(
+        complete, "doc_id long, held_out boolean, inputs array<float>"), "inputs")
+
+
 class Network:
     """Two layers with a temperature; inputs are standardized."""
 
@@ -153,18 +252,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None =
     per row of ``docs``. Null and empty texts are scored as texts without
     words. If no labels are left to learn from, all scores are 0.5.
     """
-    spark = configure(docs.sparkSession)
+    configure(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(
         held_out if held_out is not None else F.lit(False), F.lit(False)).alias("held_out"))
-    vectors = spark.sparkContext.broadcast(learn_vectors(docs))
-
-    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            rows = document_vectors(batch["text"], vectors.value)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array(list(rows), pa.list_(pa.float32()))],
-                                             ["doc_id", "held_out", "inputs"])
-
-    pooled = materialize(docs.mapInArrow(pool, "doc_id long, held_out boolean, inputs array<float>"), "pooled")
+    pooled = pool_documents(docs)
     marked = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     sample = pooled.where(~F.col("held_out")).join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(
         SAMPLE).select("inputs", "quality").toPandas()

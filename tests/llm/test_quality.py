@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from creatorlens.llm import quality
@@ -27,6 +28,20 @@ def test_held_out_documents_are_told_apart(spark):
     assert got[2000].score == got[2001].score
 
 
+@pytest.mark.parametrize("common", [1 << 20, 100])
+def test_words_of_one_form_are_told_apart(spark, monkeypatch, common):
+    """Invented texts whose quality shows in their vocabulary only: every word has a twin of the same form."""
+    monkeypatch.setattr(quality, "COMMON", common)
+    rng = random.Random(12)
+    endings = ["".join(rng.choices("abcdefgh", k=3)) for _ in range(300)]
+    good = [rng.random() < 0.5 for _ in range(1200)]
+    docs = spark.createDataFrame([(i, " ".join(("fi" if g else "ki") + e for e in rng.choices(endings, k=40)))
+                                  for i, g in enumerate(good)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, quality int")
+    scored = quality.score_quality(docs, labels, F.col("doc_id") % 3 == 1).where("held_out").collect()
+    assert np.mean([r.predicted == good[r.doc_id] for r in scored]) > 0.97
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
