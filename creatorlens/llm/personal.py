@@ -1,11 +1,12 @@
 """Personal data in texts: high-recall candidates, boosted trees that judge them, and redaction.
 
 Strict patterns with checks (Luhn digits, address ranges, digit counts) give
-the certain spans. Looser generators propose overlapping spans: every run of
-digits and separators, and every word with an at sign. Gradient-boosted trees
-over format and context features learn from all documents how certain spans
-differ from the rest, and add the loose spans whose calibrated probability
-reaches the threshold. Certain spans always stay.
+the certain spans. Looser patterns propose further spans: runs of digits and
+separators, and addresses with letters of any script. Gradient-boosted trees
+for phone and card numbers learn from the certain ones, rewritten as people also
+write them (without plus sign or country code, with other separators), against
+ordinary numbers. Accepted proposals are added, also where they widen a certain
+span. Certain spans always stay.
 
 Everything runs as DataFrame expressions. Positions count code points.
 """
@@ -13,7 +14,8 @@ Everything runs as DataFrame expressions. Positions count code points.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +29,23 @@ STRICT_PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-LOOSE_PATTERNS = {"number": r"[+(]?+[0-9](?:[ ().+-]{0,2}[0-9])++", "address": r"[^\s@]++@[^\s@]++"}
+#: A run of digits starts outside words and ends before an IP address; long unbroken numbers also count alone.
+LOOSE_PATTERNS = {
+    "number": (r"(?:[+(]|(?<![\p{L}\p{N}_]))[0-9](?:(?! {1,2}[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]))[ ().-]{0,2}[0-9])++"
+               r"(?![\p{L}_])"),
+    "solid": r"(?<![\p{L}\p{N}_])[0-9]{14,19}+(?![\p{L}\p{N}_])",
+    "email": (r"(?:\G|(?<![\p{L}\p{M}\p{N}._%+-]))[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]++"
+              r"(?:\.[\p{L}\p{M}\p{N}-]++)++"),
+}
 #: Words before a span that announce personal data.
 CONTEXT = r"(?i)(?:phone|tel|call|mobile|fax|card|visa|account|mail|contact|address|host|ip)\W{0,3}$"
 CONTEXT_CHARS = 24
 SPANS = "array<struct<start:int,end:int,kind:string,text:string>>"
-#: Features are small integers, so the training table has at most 2*21*5*2*2*5*2*2 rows at any size of corpus.
-FEATURES = ("address", "digits", "groups", "plus", "parens", "dots", "luhn", "context")
+#: Features are small integers, so the training table is bounded at any size of corpus.
+FEATURES = ("digits", "groups", "last", "plus", "parens", "dots", "luhn", "context")
+#: Features that make up the layout of a number. A layout is usual from this share of a kind's examples on.
+LAYOUT = ("digits", "groups", "last", "parens", "luhn")
+USUAL = 0.01
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
@@ -95,26 +107,55 @@ def _features(text: Column, span: Column) -> dict[str, Column]:
                          F.least(span["start"], F.lit(CONTEXT_CHARS)))
     groups = F.length(F.regexp_replace(F.regexp_replace(found, "[0-9]+", "9"), "[^9]", ""))
     return {
-        "address": F.contains(found, F.lit("@")).cast("int"),
         "digits": F.least(F.length(digits), F.lit(20)),
         "groups": F.least(groups, F.lit(4)),
+        "last": F.least(F.length(F.regexp_extract(found, "[0-9]*$", 0)), F.lit(5)),
         "plus": F.startswith(found, F.lit("+")).cast("int"),
         "parens": F.contains(found, F.lit("(")).cast("int"),
         "dots": F.least(F.length(found) - F.length(F.replace(found, F.lit("."), F.lit(""))), F.lit(4)),
-        "luhn": F.coalesce(F.call_function("luhn_check", digits), F.lit(False)).cast("int"),
+        "luhn": F.coalesce((F.length(digits) >= 14) & F.call_function("luhn_check", digits), F.lit(False)).cast("int"),
         "context": before.rlike(CONTEXT).cast("int"),
     }
 
 
+def _described(text: Column, spans: Column, certain: Column) -> Column:
+    """Spans with their kind, features, and whether they overlap a certain span or lie inside one."""
+    def describe(s: Column) -> Column:
+        features = _features(text, s)
+        number = F.when((features["plus"] == 0) & (features["digits"] >= 14), "card").otherwise("phone")
+        return F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["text"].alias("text"),
+            F.when(s["kind"] == "email", "email").otherwise(number).alias("kind"),
+            *(c.cast("int").alias(name) for name, c in features.items()),
+            F.exists(certain, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])).alias("overlaps"),
+            F.exists(certain, lambda c: (c["start"] <= s["start"]) & (s["end"] <= c["end"])).alias("inside"))
+
+    return F.transform(spans, describe)
+
+
 def loose_spans(text: Column, certain: Column) -> Column:
-    """Proposed spans with their features and whether they overlap a certain span."""
-    some = F.when(text.rlike("[0-9@]"), F.concat(*(_matches(text, p, k) for k, p in LOOSE_PATTERNS.items())))
+    """Proposed spans with their features."""
+    some = F.when(text.rlike("[0-9@]"), F.concat(*(
+        _matches(text, p, "email" if k == "email" else "number") for k, p in LOOSE_PATTERNS.items())))
     wide = F.filter(F.coalesce(some, F.array().cast(SPANS)),
-                    lambda s: (s["kind"] == "address") | (F.length(_digits(s["text"])) >= 7))
-    return F.transform(wide, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["text"].alias("text"),
-        *(c.cast("int").alias(name) for name, c in _features(text, s).items()),
-        F.exists(certain, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])).alias("certain")))
+                    lambda s: (s["kind"] == "email") | (F.length(_digits(s["text"])) >= 7))
+    return _described(text, F.array_distinct(wide), certain)
+
+
+def _rewritten(certain: Column) -> Column:
+    """Certain phone and card numbers in the forms that people also write them in."""
+    def forms(span: Column) -> Column:
+        text = span["text"]
+        unsigned = F.replace(text, F.lit("+"), F.lit(""))
+        national = F.regexp_replace(text, r"^\+[0-9]{1,3}(?:[ .-]+|(?=\())", "")
+        plain = F.regexp_replace(national, "[()]", "")
+        phone = F.array(text, unsigned, F.concat(F.lit("00"), unsigned), national,
+                        *(F.regexp_replace(plain, "[ .-]+", mark) for mark in "-."))
+        written = F.when(span["kind"] == "phone", phone).otherwise(F.array(text, F.regexp_replace(text, "[ -]", ".")))
+        return F.transform(written, lambda t: F.struct(
+            span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"), t.alias("text")))
+
+    return F.flatten(F.transform(F.filter(certain, lambda c: c["kind"].isin("phone", "card")), forms))
 
 
 @dataclass(frozen=True)
@@ -124,6 +165,7 @@ class Judge:
     base: float
     trees: tuple
     threshold: float
+    layouts: tuple = ()
 
     def score(self, row: dict[str, int]) -> float:
         total = self.base
@@ -139,6 +181,13 @@ class Judge:
             total = total + F.when(span[name] <= limit, sides[0]).otherwise(sides[1])
         return total
 
+    def accepts(self, span: Column) -> Column:
+        """Whether a span has a usual layout and reaches the threshold."""
+        if not self.layouts or not math.isfinite(self.threshold):
+            return F.lit(False)
+        layout = F.concat_ws(" ", *(span[name].cast("string") for name in LAYOUT))
+        return layout.isin(*self.layouts) & (self.column(span) >= self.threshold - 1e-9)
+
 
 def _split(rows: list[tuple[dict, float, float]]) -> tuple[float, str, int, float, float]:
     """The cut of one feature that lowers the loss most; rows hold features, gradient and curvature."""
@@ -191,38 +240,59 @@ def fit_judge(table: list[tuple[dict, int, int]], trees: int = 24, rate: float =
     return Judge(judge.base, judge.trees, threshold)
 
 
-def train_judge(docs: DataFrame) -> Judge:
-    """Learn from the proposed spans of all documents, counted by their features."""
-    counted = (docs.where(F.col("text").rlike("[0-9@]"))
-               .select("text", strict_spans(F.col("text")).alias("certain"))
-               .select(F.explode(loose_spans(F.col("text"), F.col("certain"))).alias("s"))
-               .groupBy(*(F.col(f"s.{name}").alias(name) for name in FEATURES))
-               .agg(F.count_if("s.certain").alias("yes"), F.count_if(~F.col("s.certain")).alias("no")))
-    rows = [({name: r[name] for name in FEATURES}, r["yes"], r["no"]) for r in counted.collect()]
-    return fit_judge(sorted(rows, key=lambda r: tuple(r[0].values())))
-
+def train_judges(docs: DataFrame) -> dict[str, Judge]:
+    """A judge with a threshold of its own for phone and for card numbers, from all documents' spans.
 
-def find_personal_data(docs: DataFrame, judge: Judge | None = None) -> DataFrame:
+    Numbers in a usual layout of certain ones may be personal data
+    themselves, so they don't count as ordinary.
+    """
+    text, certain = F.col("text"), F.col("certain")
+    ordinary = F.filter(loose_spans(text, certain), lambda s: ~s["overlaps"] & (s["kind"] != "email"))
+    counted = (docs.where(text.rlike("[0-9]")).select("text", strict_spans(text).alias("certain"))
+               .select(F.explode(F.concat(
+                   F.transform(_described(text, _rewritten(certain), certain), lambda s: F.struct(s.alias("s"), F.lit(1).alias("yes"))),
+                   F.transform(ordinary, lambda s: F.struct(s.alias("s"), F.lit(0).alias("yes"))))).alias("e"))
+               .groupBy(F.col("e.s.kind").alias("kind"), *(F.col(f"e.s.{name}").alias(name) for name in FEATURES))
+               .agg(F.count_if(F.col("e.yes") == 1).alias("yes"), F.count_if(F.col("e.yes") == 0).alias("no")))
+    rows, judges = counted.collect(), {}
+    for kind in ("phone", "card"):
+        cells = defaultdict(lambda: [0, 0])
+        for r in (r for r in rows if r["kind"] == kind):
+            cells[tuple(r[name] for name in FEATURES)][0] += r["yes"]
+            cells[tuple(r[name] for name in FEATURES)][1] += r["no"]
+            if r["context"]:  # the same number may stand without an announcing word
+                cells[tuple(0 if name == "context" else r[name] for name in FEATURES)][0] += r["yes"]
+        table = [(dict(zip(FEATURES, values)), yes, no) for values, (yes, no) in sorted(cells.items())]
+        layouts = [" ".join(str(f[name]) for name in LAYOUT) for f, _, _ in table]
+        examples = Counter()
+        for layout, (_, yes, _) in zip(layouts, table):
+            examples[layout] += yes
+        usual = {k for k, n in examples.items() if n and n >= USUAL * examples.total()}
+        judge = fit_judge([(f, yes, 0 if layout in usual else no) for layout, (f, yes, no) in zip(layouts, table)])
+        judges[kind] = replace(judge, layouts=tuple(sorted(usual)))
+    return judges
+
+
+def find_personal_data(docs: DataFrame, judges: dict[str, Judge] | None = None) -> DataFrame:
     """``docs`` with certain_spans and personal_spans (those and the added ones), ordered by start.
 
-    A span has start, end (exclusive), kind and text. Null and empty texts
-    have no spans. Without a ``judge`` one is trained on ``docs``.
+    A span has start, end (exclusive), kind and text. An added span may
+    contain a certain one. Null and empty texts have no spans. Without
+    ``judges`` they are trained on ``docs``.
     """
-    judge = judge or train_judge(docs)
+    judges = judges or train_judges(docs)
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumn("certain_spans", strict_spans(text))
-    if not math.isfinite(judge.threshold):
-        return found.withColumn("personal_spans", F.col("certain_spans"))
-    added = F.filter(loose_spans(text, F.col("certain_spans")),
-                     lambda s: ~s["certain"] & (judge.column(s) >= judge.threshold - 1e-9))
-
-    def nearest_kind(s: Column) -> Column:
-        return (F.when(s["address"] == 1, "email").when(s["dots"] == 3, "ip")
-                .when(s["digits"] >= 14, "card").otherwise("phone"))
-
-    named = F.transform(added, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), nearest_kind(s).alias("kind"), s["text"].alias("text")))
-    return found.withColumn("added_spans", F.when(text.rlike("[0-9@]"), named).otherwise(F.array().cast(SPANS))).withColumn(
+
+    def accepted(s: Column) -> Column:
+        fits = s["kind"] == "email"
+        for kind, judge in judges.items():
+            fits = fits | ((s["kind"] == kind) & judge.accepts(s))
+        return ~s["inside"] & fits
+
+    added = F.transform(F.filter(loose_spans(text, F.col("certain_spans")), accepted), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["text"].alias("text")))
+    return found.withColumn("added_spans", F.when(text.rlike("[0-9@]"), added).otherwise(F.array().cast(SPANS))).withColumn(
         "personal_spans", F.when(F.size("added_spans") > 0, _ordered(F.concat("certain_spans", "added_spans")))
         .otherwise(F.col("certain_spans"))).drop("added_spans")
 
@@ -242,7 +312,7 @@ def redact(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, joined).otherwise(text)
 
 
-def personal_data_digests(docs: DataFrame, judge: Judge | None = None) -> DataFrame:
+def personal_data_digests(docs: DataFrame, judges: dict[str, Judge] | None = None) -> DataFrame:
     """Per document: how many certain spans of each kind it has, their digest, and all spans as kind:start:end."""
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -250,6 +320,6 @@ def personal_data_digests(docs: DataFrame, judge: Judge | None = None) -> DataFr
     def count(kind: str) -> Column:
         return F.size(F.filter("certain_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_personal_data(docs.select("doc_id", "text"), judge).select(
+    return find_personal_data(docs.select("doc_id", "text"), judges).select(
         "doc_id", *map(count, KINDS),
         F.sha2(listed(F.col("certain_spans")), 256).alias("base_sha256"), listed(F.col("personal_spans")).alias("spans"))

@@ -58,3 +58,20 @@ def test_redaction_leaves_the_rest_as_it_was(spark):
     got = {r.doc_id: r.t for r in found.select(
         "doc_id", personal.redact(found.text, found.personal_spans).alias("t")).collect()}
     assert got == {1: "é call <PHONE> now, or <EMAIL>", 2: "clean", 3: None, 4: ""}
+
+
+def test_other_forms_are_found_and_ordinary_numbers_stay(spark):
+    """Invented numbers and addresses; most phones have a plus sign, the last rows have none."""
+    rng = random.Random(3)
+    known = [f"call +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} on 2020-01-{rng.randint(10, 28)}" for _ in range(60)]
+    cases = {
+        "ask (207) 555-4077 now": "ask <PHONE> now", "or 207-555-4077.": "or <PHONE>.",
+        "to jürgen@example.com, x@exämple.com": "to <EMAIL>, <EMAIL>", "+1 (207) 555-4077 10.0.0.1": "<PHONE> <IP>",
+        "2020-01-02 12:30, 1609459200, a12345678901b, 1234567": "2020-01-02 12:30, 1609459200, a12345678901b, 1234567",
+    }
+    texts = known + list(cases) + ["so (208) 555-1234 it is"] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal.find_personal_data(docs)
+    got = {r.text: r.t for r in found.select("text", personal.redact(found.text, found.personal_spans).alias("t")).collect()}
+    assert {text: got[text] for text in cases} == cases
+    assert got[texts[-1]] == "so <PHONE> it is"
