@@ -3,8 +3,8 @@
 Token counts are summed per cell of source, language and topic. Raking scales
 the cells until the weighted tokens meet the target share of every source,
 language and topic at once; documents are then sampled with probabilities
-proportional to their cell's weight. Everything runs as DataFrame expressions;
-only the cell table, whose size the parameters bound, is raked on the driver.
+proportional to their cell's weight. Everything runs as DataFrame expressions.
+A small cell table is raked on the driver, a larger one by joins and sums.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from creatorlens.session import materialize
 
 #: Kinds of text, the first match wins; the rest is "prose".
 TOPIC_PATTERNS = {"tables": r" \| ", "licences": r"(?i)licen[sc]e|copyright", "contacts": r"@|\+[0-9]"}
-#: Values of a column with targets of their own, largest first; the others share one target.
-NAMED_VALUES = {"source": 200, "lang": 50, "topic": 20}
-DIMENSIONS = tuple(NAMED_VALUES)
+DIMENSIONS = ("source", "lang", "topic")
+#: Cells that are raked on the driver, at most.
+DRIVER_CELLS = 10_000
 
 
 def topic_of(text: Column) -> Column:
@@ -70,6 +70,58 @@ def calibrate(cells: dict[tuple, float], weights: dict[tuple, float], tokens: fl
     return {k: min(1.0, high * weights[k]) for k in cells}
 
 
+def _with_targets(totals: DataFrame, name: str, given: dict[str, float], power: float) -> DataFrame:
+    """Each value of a dimension with its target share: a given one, or a part of what the given ones leave."""
+    asked = F.from_json(F.lit(json.dumps({f"={k}": v for k, v in given.items()})), "map<string,double>")[F.col(name)]
+    sums = totals.groupBy(name).agg(F.sum("tokens").cast("double").alias("tokens")).select(
+        name, asked.alias("asked"), F.pow("tokens", F.lit(1.0 if given else power)).alias("part"))
+    whole = sums.where("asked is null").agg(F.sum("part")).first()[0] or 1.0
+    left = max(0.0, 1 - sum(given.values()))
+    return sums.select(name, F.coalesce("asked", F.col("part") * (left / whole)).alias("target"), F.lit(1.0).alias("factor"))
+
+
+def rake_table(totals: DataFrame, factors: dict[str, DataFrame], tolerance: float = 1e-6, rounds: int = 500) -> dict[str, DataFrame]:
+    """As ``rake``, for any number of cells: a cell's weight is the product of its values' factors, which are written each time."""
+    factors = {d: materialize(f, "factors") for d, f in factors.items()}
+    for _ in range(rounds):
+        worst = 0.0
+        for d in DIMENSIONS:
+            cells, mass = totals, F.col("tokens")
+            for other in DIMENSIONS:
+                if other != d:
+                    cells = cells.join(factors[other].select(other, F.col("factor").alias(f"by_{other}")), other)
+                    mass = mass * F.col(f"by_{other}")
+            factors[d] = materialize(factors[d].join(cells.groupBy(d).agg(F.sum(mass).alias("mass")), d).select(
+                d, "target", F.when(F.col("mass") > 0, F.col("target") / F.col("mass")).otherwise(0.0).alias("factor"),
+                F.abs(F.col("target") - F.col("factor") * F.col("mass")).alias("miss")), "factors")
+            worst = max(worst, factors[d].agg(F.max("miss")).first()[0])
+        if worst < tolerance:
+            break
+    return factors
+
+
+def _weighted(rows: DataFrame, factors: dict[str, DataFrame], names: dict[str, str]) -> DataFrame:
+    """``rows`` with the weight of their cell; ``names`` has the column of each dimension."""
+    weight = F.lit(1.0)
+    for d, f in factors.items():
+        rows = rows.join(f.select(F.col(d).alias(names[d]), F.col("factor").alias(f"mix_by_{d}")), names[d], "left")
+        weight = weight * F.col(f"mix_by_{d}")
+    return rows.withColumn("mix_weight", weight).drop(*(f"mix_by_{d}" for d in factors))
+
+
+def calibrate_table(cells: DataFrame, tokens: float) -> float:
+    """As ``calibrate``, for any number of cells (tokens, mix_weight): the scale from weights to probabilities."""
+    scale, full = 0.0, -1
+    while True:
+        capped = F.col("mix_weight") * scale >= 1
+        r = cells.where("mix_weight > 0").agg(
+            F.count_if(capped).alias("full"), F.sum(F.when(capped, F.col("tokens")).otherwise(0)).alias("sure"),
+            F.sum(F.when(capped, 0.0).otherwise(F.col("tokens") * F.col("mix_weight"))).alias("open")).first()
+        if r["full"] == full or not r["open"]:
+            return scale
+        full, scale = r["full"], max(scale, (tokens - r["sure"]) / r["open"])
+
+
 def mix_sources(docs: DataFrame, keep: float = 0.7, power: float = 0.7, seed: int = 17,
                 targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """Sample ``docs`` so that sources, languages and topics come near their target shares of tokens.
@@ -86,18 +138,23 @@ def mix_sources(docs: DataFrame, keep: float = 0.7, power: float = 0.7, seed: in
     measured = docs.withColumns({
         "mix_topic": topic_of(F.col("text")),
         "mix_tokens": F.coalesce(F.length("text") - F.length(F.translate("text", " \n", "")), F.lit(0)) + 1})
-    # Values are told apart from null, and from the group of unnamed ones, by a leading mark.
+    # Values are told apart from null by a leading mark.
     marked = {d: F.coalesce(F.concat(F.lit("="), c), F.lit("null")) for d, c in value.items()}
     # Written, so that the texts are read once for all sums over it.
     totals = materialize(measured.groupBy(*(c.alias(d) for d, c in marked.items())).agg(
         F.sum("mix_tokens").alias("tokens")), "cells")
-    named = {d: {r[0] for r in totals.groupBy(d).agg(F.sum("tokens").alias("tokens"))
-                 .orderBy(F.desc("tokens"), d).limit(most).collect()} for d, most in NAMED_VALUES.items()}
-    pooled = {d: F.when(c.isin(*named[d]), c).otherwise("other") for d, c in marked.items()} if named["source"] else marked
-    cells = {tuple(r[d] for d in DIMENSIONS): float(r["tokens"]) for r in totals.groupBy(
-        *(F.when(F.col(d).isin(*named[d]), F.col(d)).otherwise("other").alias(d) for d in DIMENSIONS)
-    ).agg(F.sum("tokens").alias("tokens")).collect()} if named["source"] else {}
-
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    kept = F.coalesce(draw < F.col("mix_probability"), F.lit(False))
+    if totals.count() > DRIVER_CELLS:
+        everything = float(totals.agg(F.sum("tokens")).first()[0])
+        factors = rake_table(totals, {d: _with_targets(totals, d, (targets or {}).get(d, {}), power) for d in DIMENSIONS})
+        scale = calibrate_table(_weighted(totals, factors, {d: d for d in DIMENSIONS}), keep * everything)
+        names = {d: f"mix_{d}_value" for d in DIMENSIONS}
+        return (_weighted(measured.withColumns({names[d]: c for d, c in marked.items()}), factors, names).drop(*names.values())
+                .withColumns({"mix_probability": F.least(F.lit(1.0), F.col("mix_weight") * scale),
+                              "mix_weight": F.col("mix_weight") * everything}).withColumn("mix_kept", kept))
+
+    cells = {tuple(r[d] for d in DIMENSIONS): float(r["tokens"]) for r in totals.collect()}
     wanted = []
     for d, name in enumerate(DIMENSIONS):
         shares = defaultdict(float)
@@ -115,7 +172,6 @@ def mix_sources(docs: DataFrame, keep: float = 0.7, power: float = 0.7, seed: in
     table = docs.sparkSession.range(1).select(F.explode(F.from_json(
         F.lit(json.dumps(rows)), "array<struct<cell string, weight double, chance double>>")).alias("c")).select(
         F.col("c.cell").alias("mix_cell"), F.col("c.weight").alias("mix_weight"), F.col("c.chance").alias("mix_probability"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return (measured.withColumn("mix_cell", F.concat_ws("\x1f", *(pooled[d] for d in DIMENSIONS)))
+    return (measured.withColumn("mix_cell", F.concat_ws("\x1f", *(marked[d] for d in DIMENSIONS)))
             .join(F.broadcast(table), "mix_cell", "left").drop("mix_cell")
-            .withColumn("mix_kept", F.coalesce(draw < F.col("mix_probability"), F.lit(False))))
+            .withColumn("mix_kept", kept))

@@ -31,6 +31,22 @@ def test_sample_comes_near_the_targets_and_odd_rows_stay(spark):
     assert sum(kept.values()) / everything == pytest.approx(0.4, abs=0.04)
 
 
+def test_each_of_many_sources_meets_its_own_target(spark, monkeypatch):
+    rows = [(i, "a " * (1 + i % 7), f"s{i % 300 if i % 2 else i % 30}", "en" if i // 300 % 3 else None) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    found = []
+    for most in (mixing.DRIVER_CELLS, 0):
+        monkeypatch.setattr(mixing, "DRIVER_CELLS", most)
+        got = mixing.mix_sources(docs, targets={"source": {"s299": 0.01}}).collect()
+        shares, everything = defaultdict(float), sum(r.mix_tokens for r in got)
+        for r in got:
+            shares[r.source] += r.mix_tokens * r.mix_weight / everything
+        assert len(got) == len(rows) and shares["s299"] == pytest.approx(0.01, abs=1e-5)
+        found.append({r.doc_id: (r.mix_weight, r.mix_probability) for r in got})
+    for i, pair in found[0].items():
+        assert found[1][i] == pytest.approx(pair, rel=1e-3)
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert mixing.mix_sources(none).count() == 0
