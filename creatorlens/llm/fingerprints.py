@@ -23,8 +23,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from creatorlens.llm.words import hash_ranges, mix, slices, text_bytes
 from creatorlens.session import configure
 
-#: Bytes of an inner s-mer, and s-mers in a k-mer (a power of two): one k-mer in about 16 is an anchor.
-INNER, WINDOW = 8, 32
+#: Bytes of an inner s-mer, and s-mers in a k-mer (a power of two): one k-mer in about four is an anchor,
+#: so that half of a short text still holds several.
+INNER, WINDOW = 8, 8
 SPAN = INNER + WINDOW - 1
 #: Hexadecimal digits of an anchor in a fingerprint.
 DIGITS = 6

@@ -42,3 +42,12 @@ def test_likeness_follows_the_shared_part(spark):
     got = rows.select(fp.likeness_of("a", "b").alias("x")).collect()
     assert sorted(r.x for r in got) == [0, fp.likeness(prints[0], prints[1]), 1]
     assert fp.fingerprint_documents(docs.limit(0)).count() == 0
+
+
+def test_short_texts_that_share_half_are_alike():
+    rng, found = random.Random(7), []
+    for _ in range(200):
+        a, b = ("".join(rng.choices("abcdefgh ", k=rng.randint(60, 77))) for _ in range(2))
+        x, y = fp.fingerprint_texts(pa.array([a, a[: len(a) // 2] + b[len(a) // 2:]], pa.string()))
+        found.append(fp.likeness(x, y))
+    assert min(found) > 0 and 0.25 < sum(found) / len(found) < 0.6
