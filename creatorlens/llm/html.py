@@ -18,13 +18,18 @@ from creatorlens.llm.words import slices
 from creatorlens.session import configure
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL)
-_ATTRIBUTES = re.compile(r"""(?i)(?:^|\s)(?:hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden))""")
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
+_UNSEEN = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup; only a textarea shows it.
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
-HIDDEN = frozenset("head script style title template noscript iframe noembed noframes datalist audio video canvas object svg".split())
+HIDDEN = frozenset("head script style title template noscript iframe noembed noframes datalist audio video canvas object".split())
+#: A drawing shows text only inside these elements.
+DRAWN_TEXT = frozenset({"text", "foreignobject"})
+#: Parts of a drawing that are not shown where they stand.
+DRAWN_HIDDEN = frozenset("defs desc metadata symbol clippath mask pattern marker".split())
 #: Line breaks around an element: two leave a blank line.
 BREAKS = dict.fromkeys(
     "address article aside blockquote dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
@@ -44,6 +49,17 @@ _SCOPE = frozenset({"td", "th", "table", "caption", "button"})
 PADDED_WIDTH = 40
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element's attributes hide it."""
+    if not re.search("(?i)hidden|style", attributes):
+        return False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and _UNSEEN.search(unescape("".join(values))):
+            return True
+    return False
+
+
 class _Page:
     """Text that grows block by block; line breaks wait until more text follows."""
 
@@ -95,6 +111,7 @@ class _Builder:
         self.tables: list[list[list[str]]] = []
         self.lists: list[int | None] = []
         self.preformatted = 0
+        self.drawings: list[bool] = []  # for open drawings and text elements in them: whether text shows
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ENDED_BY:
@@ -109,11 +126,17 @@ class _Builder:
                 if tag == "hr":
                     page.gap(2)
             return
+        if (self.drawings or tag == "svg") and attributes.endswith("/"):
+            return
         self.open.append(tag)
-        if self.concealed or tag in HIDDEN or (attributes and _ATTRIBUTES.search(attributes)):
+        if self.concealed or tag in HIDDEN or (self.drawings and tag in DRAWN_HIDDEN) or (attributes and _hides(attributes)):
             self.concealed += 1
             return
         page = self.pages[-1]
+        if tag == "svg" or (self.drawings and tag in DRAWN_TEXT):
+            self.drawings.append(tag != "svg")
+            if tag != "svg":
+                page.gap(1)
         if tag in BREAKS:
             page.gap(1 if tag in ("ul", "ol") and self.lists else BREAKS[tag])
         if tag in ("ul", "ol"):
@@ -162,6 +185,9 @@ class _Builder:
             self.tables[-1][-1].append(cell)
             return
         page = self.pages[-1]
+        if self.drawings and (tag == "svg" or tag in DRAWN_TEXT):
+            if self.drawings.pop():
+                page.gap(1)
         if tag == "table":
             drawn = _table(self.tables.pop())
             if drawn:
@@ -177,7 +203,7 @@ class _Builder:
             page.gap(1 if tag in ("ul", "ol") and self.lists else BREAKS[tag])
 
     def text(self, raw: str) -> None:
-        if self.concealed or not raw:
+        if self.concealed or not raw or (self.drawings and not self.drawings[-1]):
             return
         text = unescape(raw) if "&" in raw else raw
         if self.preformatted:

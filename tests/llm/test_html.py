@@ -11,6 +11,10 @@ PAGES = [
     ("1 < 2 &lt;b> <textarea>a<b></textarea>", "1 < 2 <b>\na<b>"),
     (None, ""), ("", ""), ("</div></p>", ""), ("<div>" * 3000 + "deep", "deep"), ("<p>open <a href='>'>x", "open x"),
     ("<td>cell</td> text", "cell text"), ("<script>never closed", ""), ("<!-- never closed", ""),
+    ('<a title="a hidden gem">gem</a> <b data-x="style=\'display:none\'">b</b> <i class=x HIDDEN>no</i><i style=display:none>no</i>',
+     "gem b"),
+    ('a<svg width="9"><title>no</title><defs><text>no</text></defs><path d="M0"/>no<text x="1">Sales <tspan>up</tspan></text>'
+     "<text/><text>2024</text></svg>b<svg/>c", "a\nSales up\n2024\nbc"),
 ]
 
 
