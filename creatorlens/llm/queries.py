@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import embeddings, html, mixing, packing, personal, quality, scoring, similar
+from creatorlens.llm import bpe, embeddings, html, mixing, packing, personal, quality, scoring, similar
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -57,3 +57,12 @@ def mix_sources(spark: SparkSession, base: str) -> DataFrame:
 def pack_documents(spark: SparkSession, base: str) -> DataFrame:
     """Places of all documents' tokens in sequences of 1,024."""
     return packing.with_digests(packing.pack_documents(read(spark, base, "documents"), capacity=1024, end_id=0))
+
+
+def encode_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of every document and the text that they decode to, as counts and digests."""
+    encoded = bpe.encode_texts(read(spark, base, "documents").select("doc_id", "text"))
+    counted = encoded.withColumns({"n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
+                                   "ids_sha256": F.sha2("token_ids", 256)})
+    return bpe.decode_texts(counted).select("doc_id", "n_tokens", "ids_sha256",
+                                            F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
