@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import bpe, embeddings, html, mixing, packing, personal, quality, scoring, similar
+from creatorlens.llm import bpe, embeddings, html, mixing, packing, personal, quality, scoring, similar, vector_codes
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -42,6 +42,11 @@ def group_similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return embeddings.near_duplicates(read(spark, base, "embeddings"), 0.98)
 
 
+def compress_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Four-byte codes of all stored vectors, with their errors."""
+    return vector_codes.compress_vectors(read(spark, base, "embeddings"), parts=4, entries=256, rounds=4)
+
+
 def score_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality of every document; labels of one fold in three are not learned from."""
     return quality.score_quality(read(spark, base, "documents"), read(spark, base, "labels"), in_fold(3, 1))
