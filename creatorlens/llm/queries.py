@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import bpe, embeddings, html, mixing, packing, personal, quality, scoring, similar, vector_codes
+from creatorlens.llm import bpe, embeddings, html, mixing, packing, personal, phrases, quality, scoring, similar, vector_codes
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -64,6 +64,11 @@ def pack_documents(spark: SparkSession, base: str) -> DataFrame:
     return packing.with_digests(packing.pack_documents(read(spark, base, "documents"), capacity=1024, end_id=0))
 
 
+def mine_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.mine_phrases(read(spark, base, "documents"), top=2000, least=30, longest=4)
+
+
 def encode_documents(spark: SparkSession, base: str) -> DataFrame:
     """Token ids of every document and the text that they decode to, as counts and digests."""
     encoded = bpe.encode_texts(read(spark, base, "documents").select("doc_id", "text"))

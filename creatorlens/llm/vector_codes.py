@@ -28,7 +28,7 @@ from creatorlens.session import configure, materialize
 #: Integer steps in a unit of a vector's component.
 SCALE = 1024
 #: Split points of a tree's node; a node with at most twice as many entries has no children.
-SPLITS = 10
+SPLITS = 16
 #: Distances are square roots in floating point; this relative slack is more than their rounding.
 SLACK = 1e-12
 

@@ -8,7 +8,7 @@ words the chance of any collision is about 3 %.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,14 +85,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held, bounds - bounds[0]
 
 
-def split_words(column: pa.Array, fold: bool = True, with_gap: bool = False) -> Words:
-    """Words of each text; ``with_gap`` counts the white space before a word as part of it."""
+def split_words(column: pa.Array, fold: bool = True, with_gap: bool = False,
+                is_gap: Callable[[np.ndarray], np.ndarray] = is_space) -> Words:
+    """Words of each text; ``with_gap`` counts the white space before a word as part of it.
+
+    ``is_gap`` tells which bytes, all ASCII, lie between words.
+    """
     data, offsets = text_bytes(column)
     size = len(data)
     if not size:
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64))
-    inside = ~is_space(data)
+    inside = ~is_gap(data)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
