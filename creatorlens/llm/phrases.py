@@ -9,12 +9,13 @@ left. So the result doesn't depend on the sample, which only saves passes.
 
 Phrases are counted as 64-bit keys first. Proposals reach the tasks as a bitmap
 of fixed size, which may admit too many phrases but never too few. The phrases
-found frequent are at last counted again by their text.
+found frequent are at last counted again by their text, so keys that fall
+together do no harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creatorlens.llm.units import by_unit
 from creatorlens.llm.words import Words, fold_case, hash_ranges, mix, signed, slices, split_words, text_bytes
 from creatorlens.session import configure, materialize
 
@@ -33,8 +35,10 @@ _KIND[list(GAPS)], _KIND[list(BREAKS)] = 1, 2
 SHARE = 0.125
 #: Bits of the map of proposed phrases. A larger map keeps more of the rare phrases of huge corpora from being counted.
 BITS = 1 << 27
-#: Bytes of text that are counted together.
-TOGETHER = 4_000_000
+#: A phrase's two bits lie in one stretch of so many.
+NEAR = 512
+#: Bytes of text that are counted together, and bytes of text for each range of keys.
+TOGETHER, UNIT_BYTES = 8_000_000, 1_000_000
 
 
 class Texts:
@@ -62,18 +66,19 @@ class Texts:
 
 
 def _holds(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the map holds each key."""
+    """Whether the map holds each key: two bits, which lie close together so that memory is read once."""
+    place = keys >> np.uint64(2) & np.uint64(8 * len(bitmap) - 1)
     found = np.ones(len(keys), bool)
-    for shift in (2, 34):
-        place = keys >> np.uint64(shift) & np.uint64(8 * len(bitmap) - 1)
-        found &= (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    for at in (place, place ^ (keys >> np.uint64(34) & np.uint64(NEAR - 1))):
+        found &= (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
     return found
 
 
 def make_bitmap(keys: DataFrame, bits: int) -> np.ndarray:
     """A map of ``bits`` bits (a power of two) that holds the column ``key``."""
-    places = F.array(*(F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(bits - 1)) + 1 for shift in (2, 34)))
-    parts = keys.select(F.explode(places).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+    place = F.shiftrightunsigned("key", 2).bitwiseAND(F.lit(bits - 1))
+    other = place.bitwiseXOR(F.shiftrightunsigned("key", 34).bitwiseAND(F.lit(NEAR - 1)))
+    parts = keys.select(F.explode(F.array(place + 1, other + 1)).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("part")).collect()
     out = np.zeros(bits // 8, np.uint8)
     for r in parts:
@@ -83,57 +88,78 @@ def make_bitmap(keys: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
-def count_keys(docs: DataFrame, lengths: range, proposed: np.ndarray, before: np.ndarray | None = None) -> DataFrame:
-    """key and seen of every phrase of these lengths whose first and last words but one are ``proposed`` as phrases.
+def _sum_unit(least: int) -> Callable[[pa.Table], pa.RecordBatch]:
+    """Keys of one unit that were seen ``least`` times in all its rows."""
+    def solve(rows: pa.Table) -> pa.RecordBatch:
+        keys, seen = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("keys", "<u8"), ("seen", "<u4")))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        enough = np.add.reduceat(seen[order], first, dtype=np.int64) >= least
+        return pa.RecordBatch.from_arrays([pa.array(signed(keys[first[enough]]))], ["key"])
+    return solve
 
-    Single words are always counted. Phrases that ``before`` admitted, single
-    words among them, are left out.
+
+def count_keys(docs: DataFrame, lengths: range, least: int, units: int, proposed: np.ndarray,
+               fresh: np.ndarray | None = None) -> DataFrame:
+    """Keys of the phrases that occur ``least`` times, among those whose first and last words but one are ``proposed``.
+
+    Single words are always counted. With ``fresh``, only phrases are counted
+    of which such a part is in that map. The counts of each batch of texts
+    travel as sorted arrays, one for each of ``units`` (a power of two) ranges
+    of keys.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((proposed, before))
+    shared = docs.sparkSession.sparkContext.broadcast((proposed, fresh))
+    edges = np.arange(1, units, dtype=np.uint64) * np.uint64((1 << 64) // units if units > 1 else 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, old = shared.value
+        proposed, fresh = shared.value
         for batch in slices(batches, size=TOGETHER):
             texts = Texts(batch, lengths[-1])
             chosen = []
             for n in lengths:
-                keys = texts.keys[n - 1]
+                keys, parts = texts.keys[n - 1], texts.keys[max(n - 2, 0)]
                 if n == 1:
-                    chosen += [keys] if old is None else []
-                    continue
-                parts = texts.keys[n - 2]
-                held = _holds(now, parts)
-                admitted = held[:-1] & held[1:] & texts.whole(n)
-                if old is not None:
-                    held = _holds(old, parts)
-                    admitted &= ~(held[:-1] & held[1:])
-                chosen.append(keys[admitted])
-            if chosen:
-                keys, seen = np.unique(np.concatenate(chosen), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(seen.astype(np.int32))], ["key", "seen"])
-
-    return docs.mapInArrow(run, "key long, seen int").groupBy("key").agg(F.sum("seen").alias("seen"))
+                    chosen += [keys] if fresh is None else []
+                elif fresh is None:
+                    held = _holds(proposed, parts)
+                    chosen.append(keys[held[:-1] & held[1:] & texts.whole(n)])
+                else:
+                    new = _holds(fresh, parts)
+                    rows = np.flatnonzero((new[:-1] | new[1:]) & texts.whole(n))
+                    chosen.append(keys[rows[_holds(proposed, parts[rows]) & _holds(proposed, parts[rows + 1])]])
+            keys, seen = np.unique(np.concatenate(chosen), return_counts=True)
+            cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+            some = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_arrays([pa.array(some), *(
+                pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(some), [
+                    None, pa.py_buffer(np.append(cuts[some], len(keys)) * values.itemsize), pa.py_buffer(values)]).cast(pa.binary())
+                for values in (keys, seen.astype("<u4")))], ["unit", "keys", "seen"])
+
+    counted = docs.mapInArrow(run, "unit long, keys binary, seen binary")
+    return counted.repartition("unit").sortWithinPartitions("unit").mapInArrow(by_unit(_sum_unit(least)), "key long")
 
 
 def frequent_keys(docs: DataFrame, least: int, longest: int, share: float, bits: int) -> DataFrame:
     """Keys of all phrases of up to ``longest`` words that occur ``least`` times in a language."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    units = 1 << (size // UNIT_BYTES).bit_length()
     sample = docs.sample(share, seed=17)
     # Proposing somewhat rarer phrases too makes failures few.
     enough = max(2, int(least * share * 0.5))
     proposed, known = np.zeros(bits // 8, np.uint8), []
     for n in range(1, longest):
-        known.append(materialize(count_keys(sample, range(n, n + 1), proposed).where(F.col("seen") >= enough).select("key"), "proposed"))
+        known.append(materialize(count_keys(sample, range(n, n + 1), enough, units, proposed), "proposed"))
         proposed = proposed | make_bitmap(known[-1], bits)
-    found, before = [], None
+    found, fresh = [], None
     extends = F.col("key").bitwiseAND(F.lit(3)) < longest - 1
     while True:
-        found.append(materialize(count_keys(docs, range(1, longest + 1), proposed, before).where(
-            F.col("seen") >= least).select("key"), "frequent"))
+        found.append(materialize(count_keys(docs, range(1, longest + 1), least, units, proposed, fresh), "frequent"))
         failures = materialize(found[-1].where(extends).join(reduce(DataFrame.union, known), "key", "left_anti"), "failures")
         if failures.isEmpty():
             return reduce(DataFrame.union, found)
         known.append(failures)
-        before, proposed = proposed, proposed | make_bitmap(failures, bits)
+        proposed, fresh = proposed | make_bitmap(failures, bits), make_bitmap(failures, max(bits >> 5, 1 << 15))
 
 
 def count_texts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
