@@ -40,6 +40,16 @@ def round_exact(value: Col, places: int) -> Column:
     return F.round(col(value).cast("decimal(38,18)"), places).cast("double")
 
 
+def nearest_decimal(value: Col, places: int) -> Column:
+    """The decimal text nearest to a double's exact binary value, ties to even.
+
+    ``round`` works on the shortest decimal that reads back as the double,
+    which may lie on a tie where the double itself does not. Values closer to
+    zero than one unit of the last place may come out as zero.
+    """
+    return F.call_function("format_number", col(value), F.lit("0." + "0" * places))
+
+
 def safe_div(num: Col, den: Col) -> Column:
     """Double division that yields null for a zero or null divisor."""
     d = col(den).cast("double")

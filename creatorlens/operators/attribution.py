@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creatorlens.functions.columns import global_rank
+from creatorlens.functions.columns import global_rank, nearest_decimal
 from creatorlens.operators.profiling import engagement_cutoffs
 
 # Campaign category hinted by a source hashtag (exact match); anything else is beauty.
@@ -147,10 +147,9 @@ def attribution_rows(assigned: DataFrame) -> DataFrame:
 
 
 def expected_payments(attributions: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Expected payment count per attribution from tier, engagement, budget, category, objective."""
-    camp = campaigns.select("campaign_id", "region", "objective", "campaign_budget_krw",
-                            F.col("category").alias("_campaign_category"))
-    joined = attributions.select("post_campaign_attribution_id", "campaign_id", "observed_engagement_count",
+    """Expected payment count per attribution: its tier, engagement and category, its campaign's budget and objective."""
+    camp = campaigns.select("campaign_id", "region", "objective", "campaign_budget_krw")
+    joined = attributions.select("post_campaign_attribution_id", "campaign_id", "category", "observed_engagement_count",
                                  "observed_engagement_tier", "paid_partnership_observed").join(
         camp, "campaign_id", "inner")
     e = F.greatest(F.col("observed_engagement_count").cast("double"), F.lit(0.0))
@@ -159,13 +158,13 @@ def expected_payments(attributions: DataFrame, campaigns: DataFrame) -> DataFram
                       F.lit(TIER_BASE_OTHER))
     budget_factor = F.least(F.greatest(F.sqrt(b / BUDGET_UNIT_KRW), F.lit(BUDGET_FACTOR_MIN)),
                             F.lit(BUDGET_FACTOR_MAX))
-    cat = F.coalesce(F.try_element_at(literal_map(CATEGORY_MULTIPLIER), F.col("_campaign_category")), F.lit(1.0))
+    cat = F.coalesce(F.try_element_at(literal_map(CATEGORY_MULTIPLIER), F.col("category")), F.lit(1.0))
     obj = F.coalesce(F.try_element_at(literal_map(OBJECTIVE_MULTIPLIER), F.col("objective")), F.lit(1.0))
     paid = F.when(F.col("paid_partnership_observed"), F.lit(PAID_PARTNERSHIP_MULTIPLIER)).otherwise(F.lit(1.0))
     expected = (base + ENGAGEMENT_LOG_WEIGHT * F.log1p(e)) * budget_factor * cat * obj * paid
     return joined.select("post_campaign_attribution_id", "campaign_id", "region", "objective",
                          "campaign_budget_krw",
-                         F.round(expected, 4).cast("decimal(18,4)").alias("expected_payment_count"))
+                         nearest_decimal(expected, 4).cast("decimal(18,4)").alias("expected_payment_count"))
 
 
 def localize_amounts(payments: DataFrame, currencies: dict = REGION_CURRENCY,

@@ -95,18 +95,17 @@ SELECT payment_event_id, region, CASE WHEN region = 'JP' THEN 'JPY' ELSE 'KRW' E
 FROM payment_events
 """
 
-# The double is rounded at its shortest decimal form, as the library's rounding does.
+# The text of a double with four places is rounded from its exact binary value.
 EXPECTED_PAYMENTS_SQL = """
 SELECT a.post_campaign_attribution_id, a.campaign_id, c.region, c.objective, c.campaign_budget_krw,
-       round(CAST(CAST((coalesce(CASE a.observed_engagement_tier WHEN 'low' THEN 0.03 WHEN 'medium' THEN 0.12
+       format('{:.4f}', (coalesce(CASE a.observed_engagement_tier WHEN 'low' THEN 0.03::DOUBLE WHEN 'medium' THEN 0.12
                                                       WHEN 'high' THEN 0.45 WHEN 'viral' THEN 1.5 END, 0.03)
               + 0.035 * ln(1 + greatest(a.observed_engagement_count, 0)::DOUBLE))
              * least(greatest(sqrt(greatest(c.campaign_budget_krw, 1)::DOUBLE / 1000000), 0.35), 3.0)
-             * coalesce(CASE c.category WHEN 'beauty' THEN 1.8 WHEN 'fashion' THEN 1.3 WHEN 'food' THEN 1.1 END, 1.0)
-             * coalesce(CASE c.objective WHEN 'conversion' THEN 1.25 WHEN 'traffic' THEN 0.85
+             * coalesce(CASE a.category WHEN 'beauty' THEN 1.8::DOUBLE WHEN 'fashion' THEN 1.3 WHEN 'food' THEN 1.1 END, 1.0)
+             * coalesce(CASE c.objective WHEN 'conversion' THEN 1.25::DOUBLE WHEN 'traffic' THEN 0.85
                                          WHEN 'awareness' THEN 0.45 END, 1.0)
-             * CASE WHEN a.paid_partnership_observed THEN 1.15 ELSE 1.0 END AS VARCHAR) AS DECIMAL(38, 18)), 4)
-           ::DECIMAL(18,4) AS expected_payment_count
+             * CASE WHEN a.paid_partnership_observed THEN 1.15::DOUBLE ELSE 1.0 END)::DECIMAL(18,4) AS expected_payment_count
 FROM attributions a JOIN campaigns c USING (campaign_id)
 """
 

@@ -17,8 +17,6 @@ from creatorlens.sources.tables import SCHEMAS, Tables
 LOG = logging.getLogger(__name__)
 DEFAULT_AS_OF = "2025-12-29"
 DEFAULT_NOW = "2025-12-29T22:00:00Z"
-SCORING_COLUMNS = ["scoring_snapshot_date", "campaign_id", "region", "category", "objective", "campaign_budget_krw",
-                   "attributed_posts", "creator_diversity_rate"]
 PREDICTION_COLUMNS = [f.name for f in SCHEMAS["roas_predictions"].fields]
 
 
@@ -32,7 +30,7 @@ def training_set(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scoring_set(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return feat.scoring_set(roi_frame(spark, base), as_of).select(*SCORING_COLUMNS)
+    return feat.scoring_set(roi_frame(spark, base), as_of)
 
 
 def fit_encoder(spark: SparkSession, base: str) -> DataFrame:
@@ -219,12 +217,8 @@ FROM train t, totals g
 LEFT JOIN by_objective o ON t.objective IS NOT DISTINCT FROM o.objective
 """
 
-SCORING_SET_SQL = CAMPAIGN_ROI_SQL_BODY + """
-SELECT DATE '2025-12-29' AS scoring_snapshot_date, campaign_id, region, category, objective, campaign_budget_krw,
-       attributed_posts, distinct_creators::DOUBLE / nullif(attributed_posts, 0) AS creator_diversity_rate
-FROM roi
-WHERE included_in_campaign_roi_review
-"""
+SCORING_SET_SQL = "SELECT DATE '2025-12-29' AS scoring_snapshot_date, * EXCLUDE (" + ", ".join(
+    label for _, label in feat.LABEL_COLUMNS) + ") FROM (" + TRAINING_SET_SQL + ")"
 
 DAILY_ROAS_SCORING_SQL = "WITH in_review AS (" + TRAINING_SET_SQL + """),
 train AS (SELECT * FROM in_review WHERE label_roas IS NOT NULL),

@@ -79,3 +79,17 @@ def test_global_rank_of_a_large_table_has_no_gaps(spark):
     rows = spark.range(0, 400_000, 1, 16).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 60).alias("text"))
     got = global_rank(rows, [F.col("k")]).agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()
     assert tuple(got) == (1, 400_000, 400_000)
+
+
+def test_decimals_are_nearest_to_the_exact_binary_value(spark):
+    import random
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from creatorlens.functions.columns import nearest_decimal
+
+    rng = random.Random(2)
+    values = [0.03 * 3 * 1.3 * 0.45, 0.03125, 0.09375, 2.00005, 1234567.00015, 0.0, -0.03125, *(k / 10_000 + 0.00005 for k in range(1, 3000)),
+              *(0.0001 + rng.random() * 20 for _ in range(1000))]
+    for r in spark.createDataFrame([(v,) for v in values], "v double").select(
+            "v", nearest_decimal("v", 4).cast("decimal(18,4)").alias("d")).collect():
+        assert r.d == Decimal(r.v).quantize(Decimal("0.0001"), ROUND_HALF_EVEN), r.v
