@@ -38,7 +38,7 @@ BITS = 1 << 27
 #: A phrase's two bits lie in one stretch of so many.
 NEAR = 512
 #: Bytes of text that are counted together, and bytes of text for each range of keys.
-TOGETHER, UNIT_BYTES = 8_000_000, 1_000_000
+TOGETHER, UNIT_BYTES = 2_500_000, 1_000_000
 
 
 class Texts:
