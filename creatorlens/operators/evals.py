@@ -414,104 +414,3 @@ def audit_sql_features(cases: DataFrame, questions: DataFrame) -> DataFrame:
         ~F.regexp_like(sql, F.concat(F.lit("(?i)"), feature_pattern(f))), F.lit(False)))
     return rows.select("run_id", "question_id", features.alias("required_sql_features"),
                        missing.alias("missing_features"), (F.size(missing) == 0).alias("passed"))
-
-
-# Result comparison -------------------------------------------------------------------------
-
-def compare_results(expected: DataFrame, actual: DataFrame, columns: DataFrame, tol: float = 1e-6,
-                    ordered: DataFrame | None = None) -> DataFrame:
-    """Strict comparison of expected and actual result rows per case.
-
-    ``expected`` and ``actual`` hold ``case_id, pos, values`` (``values`` a
-    map of column name to value text); ``columns`` holds ``case_id,
-    expected_columns``. ``ordered`` lists the case ids compared by position;
-    the others compare as multisets of rows rounded to the tolerance. The
-    first failure wins: missing expected columns, then row count, then
-    values. Returns ``case_id, status, failure_type, first_diff_pos``.
-    """
-    ordered_ids = (ordered.select("case_id", F.lit(True).alias("_ordered")) if ordered is not None
-                   else columns.select("case_id", F.lit(False).alias("_ordered")).limit(0))
-
-    def shaped(df: DataFrame, side: str) -> DataFrame:
-        return df.select("case_id", "pos", F.col("values").alias(f"_{side}"))
-
-    exp, act = shaped(expected, "e"), shaped(actual, "a")
-    counts = (exp.groupBy("case_id").agg(F.count(F.lit(1)).alias("_ne"))
-              .join(act.groupBy("case_id").agg(F.count(F.lit(1)).alias("_na"),
-                                               F.first(F.map_keys("_a")).alias("_cols")), "case_id", "full_outer"))
-    missing_cols = (columns.join(counts, "case_id", "left")
-                    .select("case_id", F.size(F.array_except(F.col("expected_columns"),
-                                                            F.coalesce("_cols", F.array().cast("array<string>"))))
-                            .alias("_missing"), "_ne", "_na"))
-
-    def rounded(m: Column) -> Column:
-        return F.transform_values(m, lambda k, v: F.coalesce(
-            F.round(v.try_cast("double") / F.lit(tol)).cast("string"), v))
-
-    by_pos = (exp.join(act, ["case_id", "pos"], "full_outer").join(ordered_ids, "case_id", "left")
-              .where(F.coalesce("_ordered", F.lit(False))))
-    close = F.forall(F.map_keys(F.col("_e")), lambda k: F.coalesce(
-        F.abs(F.col("_e")[k].try_cast("double") - F.col("_a")[k].try_cast("double")) <= F.lit(tol),
-        F.col("_e")[k].eqNullSafe(F.col("_a")[k])))
-    ordered_diff = (by_pos.where(F.col("_e").isNull() | F.col("_a").isNull() | ~close)
-                    .groupBy("case_id").agg(F.min("pos").alias("_first")))
-    unordered_e = exp.join(ordered_ids, "case_id", "left_anti").select("case_id", F.to_json(
-        F.map_entries(F.map_from_entries(F.sort_array(F.map_entries(rounded(F.col("_e"))))))).alias("_row"))
-    unordered_a = act.join(ordered_ids, "case_id", "left_anti").select("case_id", F.to_json(
-        F.map_entries(F.map_from_entries(F.sort_array(F.map_entries(rounded(F.col("_a"))))))).alias("_row"))
-    unordered_diff = (unordered_e.exceptAll(unordered_a).unionByName(unordered_a.exceptAll(unordered_e))
-                      .select("case_id").distinct().withColumn("_first", F.lit(None).cast("long")))
-    diffs = ordered_diff.unionByName(unordered_diff).groupBy("case_id").agg(
-        F.min("_first").alias("first_diff_pos"), F.lit(True).alias("_differs"))
-    out = missing_cols.join(diffs, "case_id", "left")
-    failure = (F.when(F.col("_missing") > 0, "missing_expected_columns")
-               .when(~F.coalesce(F.col("_ne"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_na"), F.lit(0))),
-                     "row_count_mismatch")
-               .when(F.coalesce(F.col("_differs"), F.lit(False)), "result_set_mismatch"))
-    return out.select("case_id", F.when(failure.isNull(), "PASS").otherwise("FAIL").alias("status"),
-                      failure.alias("failure_type"),
-                      F.when(failure == "result_set_mismatch", F.col("first_diff_pos")).alias("first_diff_pos"))
-
-
-def case_result_shape(cases: DataFrame, questions: DataFrame) -> DataFrame:
-    """Per evaluation case, what its result shape can be compared on from the logs alone.
-
-    The logs keep row counts and the generated SQL, not result rows: expected
-    columns come from the catalog, actual columns are those the statement
-    names, and row counts come from the case.
-    """
-    catalog = questions.select(F.col("id").alias("question_id"), "expected_columns",
-                               F.col("current_result_rows").alias("_recorded"))
-    rows = cases.where(F.col("suite").isin("light", "strict")).join(catalog, "question_id", "left")
-    sql = F.lower(F.coalesce(F.col("generated_sql"), F.lit("")))
-    expected_cols = F.coalesce(F.col("expected_columns"), F.array().cast("array<string>"))
-    missing = F.filter(expected_cols, lambda c: ~F.regexp_like(sql, F.concat(F.lit(r"\b"), F.lower(c), F.lit(r"\b"))))
-    expected_rows = F.coalesce(F.col("_recorded"), F.col("expected_rows"))
-    return rows.select("run_id", "question_id", "status", expected_cols.alias("expected_columns"),
-                       missing.alias("missing_columns"), expected_rows.alias("expected_rows"), "actual_rows")
-
-
-def diff_results(cases: DataFrame, questions: DataFrame) -> DataFrame:
-    """Strict check per case from its logged shape: a case with no SQL keeps its status;
-    otherwise missing expected columns, then row count, fail first."""
-    shape = case_result_shape(cases, questions)
-    has_sql = F.coalesce(F.length(F.trim(F.col("_sql"))) > 0, F.lit(False))
-    joined = shape.join(cases.select("run_id", "question_id", F.col("generated_sql").alias("_sql")),
-                        ["run_id", "question_id"])
-    failure = (F.when(~has_sql, F.lit(None))
-               .when(F.size("missing_columns") > 0, "missing_expected_columns")
-               .when(~F.col("actual_rows").eqNullSafe(F.col("expected_rows")), "row_count_mismatch"))
-    status = F.when(~has_sql, F.col("status")).when(failure.isNotNull(), "FAIL").otherwise("PASS")
-    return joined.select("run_id", "question_id", status.alias("strict_status"), failure.alias("failure_type"),
-                         "missing_columns", "expected_rows", "actual_rows")
-
-
-def quick_match(cases: DataFrame, questions: DataFrame) -> DataFrame:
-    """Light check per case: equal row counts and the first three expected columns named by the SQL."""
-    shape = case_result_shape(cases, questions)
-    first_three = F.slice(F.col("expected_columns"), 1, 3)
-    shared_missing = F.size(F.array_intersect(first_three, F.col("missing_columns")))
-    both_empty = F.coalesce((F.col("expected_rows") == 0) & (F.col("actual_rows") == 0), F.lit(False))
-    match = both_empty | (F.coalesce(F.col("actual_rows") == F.col("expected_rows"), F.lit(False))
-                          & (F.size(first_three) > 0) & (shared_missing == 0))
-    return shape.select("run_id", "question_id", match.alias("matches"), "expected_rows", "actual_rows")

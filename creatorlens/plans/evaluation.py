@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creatorlens.operators import evals, responses
+from creatorlens.operators import evals, grading, responses
+from creatorlens.plans import publish
+from creatorlens.session import materialize, shared_scratch
+from creatorlens.sources.logs import append_log
 from creatorlens.sources.tables import Tables
 
 
@@ -81,13 +85,33 @@ def audit_sql_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def diff_results(spark: SparkSession, base: str) -> DataFrame:
+    """Strict grade of every light and strict case from its recorded result rows."""
     t = Tables(spark, base)
-    return evals.diff_results(t.eval_cases, t.questions)
+    cases = t.eval_cases.where(F.col("suite").isin("light", "strict"))
+    return grading.diff_results(cases, t.case_results, t.questions)
 
 
 def quick_match(spark: SparkSession, base: str) -> DataFrame:
+    """Light grade of every light and strict case from its first result rows."""
     t = Tables(spark, base)
-    return evals.quick_match(t.eval_cases, t.questions)
+    cases = t.eval_cases.where(F.col("suite").isin("light", "strict"))
+    return grading.quick_match(cases, t.case_results, t.questions)
+
+
+def regrade_saved_runs(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The strict evaluation job: regrade every saved light run under the current question catalog.
+
+    Writes each case's grade to ``out``/cases and appends each run's summary
+    to the JSON Lines log ``out``/runs; ``out`` is a fresh folder on shared
+    storage by default. Returns the summaries.
+    """
+    t = Tables(spark, base)
+    root = out or shared_scratch(spark, "regraded-runs")
+    light = t.eval_cases.where(F.col("suite") == "light")
+    graded = publish.materialize(grading.diff_results(light, t.case_results, t.questions), f"{root}/cases")
+    summary = materialize(grading.summarize_grades(graded), "run-summaries")
+    append_log(summary, f"{root}/runs")
+    return summary
 
 
 def extract_usage(spark: SparkSession, base: str) -> DataFrame:

@@ -83,6 +83,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("expected_rows", L), ("actual_rows", L), ("latency_ms", D), ("generated_sql", S),
         ("reason", S), ("failure_type", S), ("output_text", S), ("usage", USAGE),
     ),
+    "case_results": _struct(
+        ("run_id", S), ("question_id", S), ("side", S), ("position", L),
+        ("cells", T.ArrayType(_struct(("name", S), ("number", D), ("text", S)))),
+    ),
+    "response_cases": _struct(("response_id", S), ("run_id", S), ("question_id", S), ("attempt", I)),
     "model_responses": _struct(
         ("response_id", S), ("received_at", TS), ("provider", S), ("model", S),
         ("question", S), ("body", S),

@@ -289,33 +289,6 @@ def catalog_row(qid, columns, rows):
     return row
 
 
-def test_result_shape_checks(spark):
-    questions = ordered_frame(spark, [catalog_row("q1", ["a", "b", "c"], 3),
-                                      catalog_row("q2", ["a", "b", "c", "d"], 5),
-                                      catalog_row("q3", ["a"], 0)], "questions")
-    cases = ordered_frame(spark, [
-        case_row("q1", "select a, b, c from t limit 3", 3),
-        case_row("q1", "select a, b, c from t", 4, run="r2"),
-        case_row("q2", "select a, b, c from t", 5),
-        case_row("q2", None, None, status="REFUSED", run="r2"),
-        case_row("q3", "select x from t", 0),
-        case_row("q9", "select a from t", 2, expected=2),
-    ], "eval_cases")
-    strict = {(r.run_id, r.question_id): (r.strict_status, r.failure_type)
-              for r in evals.diff_results(cases, questions).collect()}
-    assert strict == {
-        ("r1", "q1"): ("PASS", None),
-        ("r2", "q1"): ("FAIL", "row_count_mismatch"),
-        ("r1", "q2"): ("FAIL", "missing_expected_columns"),
-        ("r2", "q2"): ("REFUSED", None),
-        ("r1", "q3"): ("FAIL", "missing_expected_columns"),
-        ("r1", "q9"): ("PASS", None),
-    }
-    light = {(r.run_id, r.question_id): r.matches for r in evals.quick_match(cases, questions).collect()}
-    assert light == {("r1", "q1"): True, ("r2", "q1"): False, ("r1", "q2"): True, ("r2", "q2"): False,
-                     ("r1", "q3"): True, ("r1", "q9"): False}
-
-
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_rank_fixes_matches_python(spark, request, which):
     base = request.getfixturevalue(which)
