@@ -1,164 +1,67 @@
-"""Idempotent loads on plain Parquet: upserts, link inserts, scoped syncs, snapshots.
+"""Idempotent loads: upserts by key and synchronized children.
 
-Parquet has no MERGE, so every load computes the whole merged table as a
-DataFrame and writes it as a new version folder; readers switch to a version
-only after it is complete, so a path being read is never overwritten.
+Each function takes the stored rows and a batch and returns the new rows, with
+a column that says what became of each. ``VersionedTable.change`` applies them
+to the parts of a stored table that a batch touches, and counts the changes.
 Repeating a load with the same batch gives the same table.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creatorlens.operators.versions import CHANGE, RECORDS
 
-def latest_per_key(batch: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the last record per key under ``order`` (later wins).
 
-    ``row_number() = 1`` per key is planned as a group limit; the window is
-    partitioned by the business key, whose groups are the repeats of one key.
-    """
-    w = Window.partitionBy(*keys).orderBy(*[o for o in order])
-    return batch.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+def latest_per_key(batch: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The record with the greatest ``order`` per key, without that column, and the number of records it stands for."""
+    rest = [c for c in batch.columns if c not in (*keys, order)]
+    newest = batch.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_newest"), F.count("*").alias(RECORDS))
+    return newest.select(*keys, "_newest.*", RECORDS)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: list[str], now: Column | None = None,
-           created: str = "created_at", updated: str = "updated_at") -> DataFrame:
-    """Last write wins per key; the first-seen time survives and the update time moves.
+def upsert(stored: DataFrame, batch: DataFrame, keys: list[str], now: Column | None = None, created: str = "created_at",
+           updated: str = "updated_at", in_scope: Column | None = None) -> DataFrame:
+    """The stored rows after loading a batch with one record per key; the batch's values win.
 
-    ``batch`` must already hold one row per key (see ``latest_per_key``) with
-    the target's columns except the two times. Keys only in the target keep
-    their row; keys in the batch take the batch's values, keep the target's
-    ``created`` time when they existed, and get ``now`` as ``updated``.
+    Loaded rows keep the time when they were first ``created`` and are
+    ``updated`` now; columns that the batch lacks keep their value. Stored
+    rows without a record stay, but those that are ``in_scope`` are marked as
+    deleted.
     """
     now = now if now is not None else F.current_timestamp()
-    cols = target.columns
-    t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in cols if c not in keys],
-                      F.lit(True).alias("_in_target"))
-    b = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in batch.columns if c not in keys],
-                     F.lit(True).alias("_in_batch"))
-    merged = t.join(b, keys, "full_outer")
-    in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
-    out = []
-    for c in cols:
-        if c in keys:
-            out.append(F.col(c))
-        elif c == created:
-            out.append(F.coalesce(F.col(f"_t_{c}"), now).alias(c))
-        elif c == updated:
-            out.append(F.when(in_batch, now).otherwise(F.col(f"_t_{c}")).alias(c))
-        elif c in batch.columns:
-            out.append(F.when(in_batch, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
-        else:
-            out.append(F.col(f"_t_{c}").alias(c))
-    return merged.select(*out)
-
-
-def upsert_counts(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Inserted (new distinct keys) and updated (all other batch rows) counts."""
-    existing = target.select(*keys).distinct().withColumn("_exists", F.lit(True))
-    flagged = batch.select(*keys).join(existing, keys, "left")
-    new_key = F.when(F.col("_exists").isNull(), F.struct(*keys))
-    counts = flagged.agg(F.count_distinct(new_key).alias("inserted"), F.count(F.lit(1)).alias("total"))
-    return counts.select("inserted", (F.col("total") - F.col("inserted")).alias("updated"), "total")
-
-
-def insert_missing(target: DataFrame, batch: DataFrame, keys: list[str], first: str | None = None) -> DataFrame:
-    """Add batch rows whose key the target lacks; existing rows stay untouched.
-
-    Repeated keys in the batch add one row, the one with the smallest
-    ``first`` column when given.
-    """
-    fresh = batch.join(target.select(*keys), keys, "left_anti")
-    if first:
-        fresh = fresh.groupBy(*keys).agg(F.min(first).alias(first))
-    else:
-        fresh = fresh.dropDuplicates(keys)
-    return target.unionByName(fresh.select(*target.columns))
-
-
-def sync_scope(target: DataFrame, batch: DataFrame, scope: DataFrame, scope_key: str, keys: list[str],
-               now: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Replace the children of the parents in ``scope`` with ``batch``.
-
-    Children of in-scope parents that are absent from the batch are deleted;
-    batch rows are upserted (first-seen time kept); rows outside the scope are
-    unchanged. An empty scope changes nothing; an empty batch clears the scope.
-    Returns ``(table, counts)`` where counts has deleted, inserted and updated.
+    old = stored.select(*keys, F.struct(*(c for c in stored.columns if c not in keys)).alias("_old"),
+                        (in_scope if in_scope is not None else F.lit(False)).alias("_in_scope"))
+    new = batch.select(*keys, F.struct(*(c for c in batch.columns if c not in keys)).alias("_new"),
+                       (F.col(RECORDS) if RECORDS in batch.columns else F.lit(1)).alias(RECORDS))
+    loaded = F.col("_new").isNotNull()
+
+    def value(name: str) -> Column:
+        if name in keys:
+            return F.col(name)
+        before = F.col("_old")[name]
+        if name == created:
+            return F.coalesce(before, F.when(loaded, now)).alias(name)
+        if name == updated:
+            return F.when(loaded, now).otherwise(before).alias(name)
+        return (F.when(loaded, F.col("_new")[name]).otherwise(before) if name in batch.columns else before).alias(name)
+
+    change = (F.when(loaded & F.col("_old").isNull(), "inserted").when(loaded, "updated")
+              .when(F.col("_in_scope"), "deleted").otherwise("kept"))
+    return old.join(new, keys, "full_outer").select(*map(value, stored.columns), change.alias(CHANGE), RECORDS)
+
+
+def sync_children(stored: DataFrame, batch: DataFrame, parents: DataFrame, parent_key: str, keys: list[str],
+                  now: Column | None = None) -> DataFrame:
+    """The stored rows after replacing the children of ``parents`` by those in the batch.
+
+    Their stored children that the batch lacks are deleted, its other records
+    upserted. Children of other parents stay, and their records in the batch
+    are ignored; a child never changes its parent. Without parents nothing
+    changes, and an empty batch clears all their children.
     """
-    parents = scope.select(scope_key).distinct()
-    in_scope = target.join(parents, scope_key, "left_semi")
-    outside = target.join(parents, scope_key, "left_anti")
-    batch_keys = batch.select(*keys)
-    kept = in_scope.join(batch_keys, keys, "left_semi")
-    # Batch rows for parents outside the scope are ignored: a sync only touches its scope.
-    scoped_batch = batch.join(parents, scope_key, "left_semi")
-    merged = upsert(kept, scoped_batch, keys, now)
-    table = outside.unionByName(merged)
-    sides = (in_scope.select(*keys, F.lit(True).alias("_stored"))
-             .join(scoped_batch.select(*keys, F.lit(True).alias("_new")), keys, "full_outer"))
-    counts = sides.agg(
-        F.count(F.when(F.col("_new").isNull(), 1)).alias("deleted"),
-        F.count(F.when(F.col("_stored").isNull(), 1)).alias("inserted"),
-        F.count(F.when(F.col("_stored") & F.col("_new"), 1)).alias("updated"))
-    return table, counts
-
-
-def replace_partition_slice(stored: DataFrame, fresh: DataFrame, slice_cols: list[str]) -> DataFrame:
-    """Stored rows whose slice the fresh rows do not cover, plus the fresh rows."""
-    slices = fresh.select(*slice_cols).distinct()
-    return stored.join(slices, slice_cols, "left_anti").unionByName(fresh.select(*stored.columns))
-
-
-@dataclass
-class VersionedTable:
-    """A table stored as immutable version folders plus an append-only commit log.
-
-    ``root/v=<name>/`` holds each version and ``root/_commits/`` records, one
-    small JSON file per commit, which version is current. Writing a version
-    never touches the one being read; the log is only appended to, through
-    Spark, so it works on any file system Spark can write. A commit may name
-    the micro-batch that it applies, so that a replay of the micro-batch can
-    start from the version before it.
-    """
-
-    root: str
-
-    def path(self, version: str) -> str:
-        return f"{self.root.rstrip('/')}/v={version}"
-
-    def _log(self) -> str:
-        return f"{self.root.rstrip('/')}/_commits"
-
-    def current(self, spark: SparkSession, before: int | None = None) -> str | None:
-        """The newest version, or the newest that holds nothing of micro-batch ``before`` and later ones."""
-        try:
-            log = spark.read.schema("seq LONG, version STRING, micro_batch LONG").json(self._log())
-            if before is not None:
-                log = log.where(F.col("micro_batch").isNull() | (F.col("micro_batch") < before))
-            row = log.orderBy(F.col("seq").desc()).select("version").first()
-        except Exception as exc:  # the log folder does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return row.version if row else None
-
-    def read(self, spark: SparkSession, schema=None, before: int | None = None) -> DataFrame | None:
-        version = self.current(spark, before)
-        if version is None:
-            return None
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(self.path(version))
-
-    def commit(self, df: DataFrame, version: str | None = None, micro_batch: int | None = None) -> str:
-        spark = df.sparkSession
-        version = version or uuid.uuid4().hex
-        df.write.mode("overwrite").parquet(self.path(version))
-        seq = time.time_ns()
-        (spark.createDataFrame([(seq, version, micro_batch)], "seq LONG, version STRING, micro_batch LONG").coalesce(1)
-         .write.mode("append").json(self._log()))
-        return version
+    parents = parents.select(parent_key).distinct()
+    marked = stored.join(parents.withColumn("_chosen", F.lit(True)), parent_key, "left")
+    return upsert(marked, batch.join(parents, parent_key, "left_semi"), keys, now,
+                  in_scope=F.coalesce("_chosen", F.lit(False))).drop("_chosen")

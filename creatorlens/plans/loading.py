@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.operators import ingest, loads
-from creatorlens.session import shared_scratch
+from creatorlens.operators.versions import RECORDS, VersionedTable
+from creatorlens.session import materialize, shared_scratch
 from creatorlens.sources.tables import SCHEMAS, Tables
 from creatorlens.streaming.ingest import IngestLayout, run_ingest
+from creatorlens.streaming.payments import stream_payments
+
+LOG = logging.getLogger(__name__)
 
 INGEST_COLUMNS = ["id", "likes_count", "comments_count", "caption", "owner_username", "posted_at",
                   "raw_payload", "collected_at", "updated_at"]
 PARSED_COLUMNS = ["batch_id", "landed_at", "id", "short_code", "post_type", "product_type", "caption",
                   "likes_count", "comments_count", "posted_at", "owner_username", "owner_id", "images",
                   "child_posts", "music_info", "raw_payload"]
-CAMPAIGN_FIELDS = ["campaign_id", "campaign_name", "region", "category", "objective", "campaign_budget_krw",
-                   "start_date", "end_date", "duration_days"]
+#: The id of each record table, in the order in which a batch is loaded.
+RECORD_KEYS = {"campaigns": "campaign_id", "attributions": "post_campaign_attribution_id", "payment_events": "payment_event_id"}
+RECORD_TAIL_NAMES = ["synthetic_source", "raw_payload", "created_at", "updated_at"]
 
 
 def parse_post_payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -44,6 +50,11 @@ def ingest_post_batches(spark: SparkSession, base: str, root: str | None = None)
     return run_ingest(spark, base, layout, t.ig_posts, t.post_sources).select(*INGEST_COLUMNS)
 
 
+def stream_campaign_payments(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Each campaign's daily payment totals after streaming all payment events not yet counted under ``root``."""
+    return stream_payments(spark, base, root or shared_scratch(spark, "payment-stream"))
+
+
 def batch_load_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     lines = t.landed_posts
@@ -57,24 +68,60 @@ def insert_new_post_sources(spark: SparkSession, base: str) -> DataFrame:
     return ingest.insert_links(t.post_sources, parsed)
 
 
-def conform_campaigns(records: DataFrame) -> DataFrame:
-    """Cast campaign records to the campaign schema; the payload is the nine typed fields as JSON."""
-    types = {f.name: f.dataType for f in SCHEMAS["campaigns"].fields}
-    typed = records.select(*[F.col(c).cast(types[c]).alias(c) for c in CAMPAIGN_FIELDS],
-                           *[c for c in records.columns if c not in CAMPAIGN_FIELDS and c != "raw_payload"])
-    return typed.withColumn("raw_payload", F.to_json(F.struct(*CAMPAIGN_FIELDS), {"dateFormat": "yyyy-MM-dd"}))
+def conform(records: DataFrame, name: str) -> DataFrame:
+    """Records cast to the schema of a stored table, each with its typed fields as JSON payload."""
+    own = [f for f in SCHEMAS[name].fields if f.name not in RECORD_TAIL_NAMES]
+    return records.select(
+        *(F.col(f.name).cast(f.dataType).alias(f.name) for f in own),
+        *(c for c in records.columns if c not in (*(f.name for f in own), "raw_payload"))).withColumn(
+        "raw_payload", F.to_json(F.struct(*(f.name for f in own)), {"dateFormat": "yyyy-MM-dd"}))
+
 
+def stored_table(root: str, name: str) -> VersionedTable:
+    """A record table under ``root``; payments lie together with those of the same attribution."""
+    key = "post_campaign_attribution_id" if name == "payment_events" else RECORD_KEYS[name]
+    return VersionedTable(f"{root}/{name}", (key,))
 
-def upsert_campaigns(campaigns: DataFrame, records: DataFrame, order: str, now: Column) -> tuple[DataFrame, DataFrame]:
-    """Upsert a batch of campaign records by id; the record latest in ``order`` wins.
 
-    Returns the new table and its inserted/updated counts.
+def load_records(table: VersionedTable, records: DataFrame, name: str, now: Column, order: str | None = None) -> dict[str, int]:
+    """Upsert a batch of campaign or attribution records into a stored table; returns and logs what changed.
+
+    Of several records with one id the one with the greatest ``order`` wins.
     """
-    conformed = conform_campaigns(records)
-    winners = loads.latest_per_key(conformed, ["campaign_id"], [F.col(order).desc()]).drop(order)
-    batch = winners.select(*CAMPAIGN_FIELDS, "synthetic_source", "raw_payload")
-    table = loads.upsert(campaigns, batch, ["campaign_id"], now)
-    return table, loads.upsert_counts(campaigns, conformed, ["campaign_id"])
+    key = RECORD_KEYS[name]
+    batch = conform(records, name).drop("created_at", "updated_at")
+    batch = materialize(loads.latest_per_key(batch, [key], order) if order else batch.withColumn(RECORDS, F.lit(1)), "record-batch")
+    counts = table.change(batch, lambda stored: loads.upsert(stored, batch, [key], now))
+    LOG.info("%s: %s", name, counts)
+    return counts
+
+
+def sync_payments(table: VersionedTable, records: DataFrame, attributions: DataFrame, now: Column) -> dict[str, int]:
+    """Replace the stored payments of some attributions by those in a batch; returns and logs what changed."""
+    parent = "post_campaign_attribution_id"
+    batch = materialize(conform(records, "payment_events").drop("created_at", "updated_at").withColumn(RECORDS, F.lit(1)), "record-batch")
+    parents = materialize(attributions.select(parent).distinct(), "record-parents")
+    counts = table.change(parents, lambda stored: loads.sync_children(stored, batch, parents, parent, ["payment_event_id"], now))
+    LOG.info("payment_events: %s", counts)
+    return counts
+
+
+def load_campaign_records(spark: SparkSession, root: str, batch: dict[str, DataFrame], now: Column) -> DataFrame:
+    """The record load job: bring campaigns, attributions and their payments into the tables under ``root``.
+
+    The payments of the batch's attributions are replaced as a whole. Returns
+    one row per table: what changed, the batch's records and the stored rows.
+    """
+    report = []
+    for name in RECORD_KEYS:
+        table = stored_table(root, name)
+        if name == "payment_events":
+            counts = sync_payments(table, batch[name], batch["attributions"], now)
+        else:
+            counts = load_records(table, batch[name], name, now)
+        report.append((name, counts["inserted"], counts["updated"], counts["deleted"], counts["inserted"] + counts["updated"],
+                       table.read(spark).count()))
+    return spark.createDataFrame(report, "table_name string, inserted long, updated long, deleted long, total long, stored_rows long")
 
 
 def timestamp_literal(value: str | dt.datetime) -> Column:
@@ -132,3 +179,10 @@ SELECT batch_id, source_hashtag, landed_at, payload,
 FROM lines
 WHERE NOT coalesce(CASE WHEN is_object THEN json_extract_string(payload, '$.id') <> '' END, false)
 """
+
+STREAM_CAMPAIGN_PAYMENTS_SQL = """
+SELECT campaign_id, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS payment_date, count(*) AS payment_events,
+       count(*) FILTER (WHERE is_refunded) AS refunded_events, sum(payment_amount_krw)::DECIMAL(38,2) AS gross_payment_amount_krw,
+       sum(CASE WHEN is_refunded THEN -payment_amount_krw ELSE payment_amount_krw END)::DECIMAL(38,2) AS net_payment_amount_krw
+FROM (SELECT DISTINCT ON (payment_event_id) * FROM payment_events) GROUP BY ALL
+"""

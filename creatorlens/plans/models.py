@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.operators import features as feat
-from creatorlens.operators import loads, marts, quality, regression
+from creatorlens.operators import marts, quality, regression
+from creatorlens.operators.versions import VersionedTable
 from creatorlens.plans.campaigns import CAMPAIGN_ROI_SQL_BODY, roi_frame
 from creatorlens.session import materialize, shared_scratch
 from creatorlens.sources.logs import append_log
@@ -142,20 +143,20 @@ def daily_roas_scoring(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
                        out: str | None = None) -> DataFrame:
     """Daily job: gate on data quality, score with the objective-mean baseline, replace the slice.
 
-    Only the (as_of, model) slice of the stored predictions is replaced. The
-    new table is written as a version under ``out``, or a fresh folder on the
-    session's shared storage, and the next day's run starts from it. The
+    Only the files of the (as_of, model) slice of the stored predictions are
+    replaced. The table lies under ``out``, or a fresh folder on the session's
+    shared storage, and the next day's run starts from it. The
     monitor is rebuilt from the stored table and its summary is logged.
     """
     t = Tables(spark, base)
     quality.require_pass(quality.quality_report(t))
     fresh = new_baseline_predictions(spark, base, as_of, now)
-    versions = loads.VersionedTable(out or shared_scratch(spark, "predictions"))
-    before = versions.read(spark, SCHEMAS["roas_predictions"])
-    table = loads.replace_partition_slice(t.roas_predictions if before is None else before, fresh,
-                                          ["scoring_snapshot_date", "model_name"])
-    versions.commit(table.repartition("scoring_snapshot_date"))
-    stored = versions.read(spark, SCHEMAS["roas_predictions"])
+    predictions = VersionedTable(out or shared_scratch(spark, "predictions"), ("scoring_snapshot_date", "model_name"), parts=None)
+    if predictions.current(spark) is None:
+        predictions.write(t.roas_predictions)
+    fresh = materialize(fresh, "predictions-of-the-day")
+    predictions.change(fresh, lambda _: fresh)
+    stored = predictions.read(spark)
     monitor = marts.prediction_monitor(stored, roi_frame(spark, base))
     summary = marts.monitor_summary(monitor).first()
     LOG.info("daily_roas_scoring as_of=%s monitor_summary=%s", as_of, summary.asDict())

@@ -5,8 +5,9 @@ is applied in ``foreachBatch``:
 
 1. parse the lines; invalid ones (unparsable JSON, no id) go to a quarantine
    folder for that micro-batch;
-2. upsert the valid lines into the posts table, written as a new version;
-3. insert the (post, hashtag) links the links table lacks, as a new version;
+2. upsert the valid lines into the posts table: a new version in which only the
+   parts that hold their posts are written anew;
+3. add the (post, hashtag) links that the links table lacks, as a new version;
 4. record the loader's counts per landed batch;
 5. record the micro-batch and its last landed batch as finished.
 
@@ -25,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.operators import ingest
-from creatorlens.operators.loads import VersionedTable
+from creatorlens.operators.versions import VersionedTable
+from creatorlens.session import materialize
 from creatorlens.sources.tables import SCHEMAS, table_path
 
 
@@ -37,11 +39,11 @@ class IngestLayout:
 
     @property
     def posts(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/posts")
+        return VersionedTable(f"{self.root}/posts", ("id",))
 
     @property
     def links(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/post_sources")
+        return VersionedTable(f"{self.root}/post_sources", ("post_id",))
 
     @property
     def quarantine(self) -> str:
@@ -63,34 +65,37 @@ class IngestLayout:
 def seed_tables(spark: SparkSession, layout: IngestLayout, posts: DataFrame, links: DataFrame) -> None:
     """Start the versioned tables from existing posts and links, once."""
     if layout.posts.current(spark) is None:
-        layout.posts.commit(posts, "initial")
+        layout.posts.write(posts)
     if layout.links.current(spark) is None:
-        layout.links.commit(links, "initial")
+        layout.links.write(links)
 
 
 def apply_micro_batch(spark: SparkSession, layout: IngestLayout, lines: DataFrame, batch_id: int) -> None:
-    posts = layout.posts.read(spark, before=batch_id)
-    links = layout.links.read(spark, SCHEMAS["post_sources"], before=batch_id)
     parsed, quarantined = ingest.valid_lines(lines)
     (quarantined.withColumn("micro_batch", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{layout.quarantine}/micro_batch={batch_id}"))
+    parsed = materialize(parsed, "parsed-lines")
+    changed = layout.posts.touched(parsed)
+    posts = layout.posts.read(spark, batch_id, changed)
+    linked = parsed.select(F.col("id").alias("post_id"))
+    links = layout.links.read(spark, batch_id, layout.links.touched(linked))
     (ingest.batch_load_counts(posts, links, lines, parsed).withColumn("micro_batch", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{layout.load_counts}/micro_batch={batch_id}"))
-    layout.posts.commit(ingest.apply_landed(posts, parsed), micro_batch=batch_id)
-    layout.links.commit(ingest.insert_links(links, parsed), micro_batch=batch_id)
+    layout.posts.write(ingest.apply_landed(posts, parsed), batch_id, changed)
+    layout.links.append(ingest.new_links(links, parsed), batch_id)
     (lines.agg(F.max(F.struct("landed_at", "batch_id")).alias("_last"))
      .select(F.lit(batch_id).alias("micro_batch"), F.col("_last.batch_id").alias("last_landed_batch"),
              F.col("_last.landed_at").alias("last_landed_at"))
      .write.mode("overwrite").json(f"{layout.finished}/micro_batch={batch_id}"))
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, name: str = "landed_posts", max_files: int | None = None):
-    """A file stream of landed lines under ``landing_dir`` with the fixed landed schema."""
-    reader = spark.readStream.schema(SCHEMAS["landed_posts"]).option("basePath", landing_dir)
+def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
+    """The files of a stored table as a stream with the table's fixed schema."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", base)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # A one-character class makes the table path a pattern, so a single file is streamed too.
-    pattern = table_path(landing_dir, name)
+    pattern = table_path(base, name)
     return reader.parquet(pattern[:-1] + f"[{pattern[-1]}]")
 
 
@@ -99,10 +104,10 @@ def run_ingest(spark: SparkSession, landing_dir: str, layout: IngestLayout, post
     """Apply every landed file not yet applied, then stop; returns the current posts table."""
     if posts is not None and links is not None:
         seed_tables(spark, layout, posts, links)
-    query = (landed_stream(spark, landing_dir).writeStream
+    query = (table_stream(spark, landing_dir, "landed_posts").writeStream
              .foreachBatch(lambda df, batch_id: apply_micro_batch(spark, layout, df, batch_id))
              .option("checkpointLocation", layout.checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return layout.posts.read(spark, SCHEMAS["ig_posts"])
+    return layout.posts.read(spark).select(*SCHEMAS["ig_posts"].names)
