@@ -14,11 +14,9 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from creatorlens.llm.words import hash_ranges, mix, slices, text_bytes
 from creatorlens.session import configure
@@ -27,8 +25,9 @@ from creatorlens.session import configure
 #: so that half of a short text still holds several.
 INNER, WINDOW = 8, 8
 SPAN = INNER + WINDOW - 1
-#: Hexadecimal digits of an anchor in a fingerprint.
-DIGITS = 6
+#: Characters of an anchor in a fingerprint, six bits each. Fingerprints are shorter than their texts.
+DIGITS = 3
+_LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", np.uint8)
 
 
 def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +67,8 @@ def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fingerprint_texts(column: pa.Array) -> list[str]:
     """The fingerprint of each text; equal texts have equal ones, null and empty texts an empty one."""
     hashes, offsets = anchors(column)
-    short = (hashes >> np.uint64(64 - 4 * DIGITS)).astype(">u4")
-    digits = np.frombuffer(short.tobytes(), np.uint8).reshape(-1, 4)[:, 4 - DIGITS // 2:].tobytes().hex()
+    parts = hashes[:, None] >> (64 - 6 * np.arange(1, DIGITS + 1, dtype=np.uint64)) & np.uint64(63)
+    digits = _LETTERS[parts].tobytes().decode()
     return [digits[a * DIGITS: b * DIGITS] for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
 
 
@@ -112,10 +111,39 @@ def fingerprint_documents(docs: DataFrame, columns: dict[str, str] | None = None
     return docs.select(*rest, *columns).mapInArrow(run, schema)
 
 
-def likeness_of(a: Column | str, b: Column | str) -> Column:
-    """``likeness`` of two fingerprint columns."""
-    @F.pandas_udf("double")
-    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x or "", y or "") for x, y in zip(left, right)], dtype="float64")
+def compare_batches(batches: Iterator[pa.RecordBatch], others: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """Batches with the fingerprints of ``text`` and of the columns ``others``, and their likeness, in place of the texts.
 
-    return compare(a, b)
+    ``others`` gives each further text column a short name. Equal texts of a
+    batch are fingerprinted once.
+    """
+    columns = ["text", *others]
+    for batch in slices(batches):
+        rest = [c for c in batch.schema.names if c not in columns]
+        texts = pa.chunked_array([batch[c].cast(pa.string()).fill_null("") for c in columns]).combine_chunks().dictionary_encode()
+        known = fingerprint_texts(texts.dictionary)
+        own, *rows = np.split(texts.indices.to_numpy(), len(columns))
+        prints = {"fingerprint": [known[k] for k in own]}
+        near = {}
+        for name, other in zip(others.values(), rows):
+            prints[f"{name}_fingerprint"] = [known[k] for k in other]
+            near[f"near_{name}"] = [likeness(known[a], known[b]) for a, b in zip(own.tolist(), other.tolist())]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch[c] for c in rest), *(pa.array(v, pa.string()) for v in prints.values()), *(pa.array(v, pa.float64()) for v in near.values())],
+            [*rest, *prints, *near])
+
+
+def compare_documents(docs: DataFrame, others: dict[str, str]) -> DataFrame:
+    """Compare ``text`` with other text columns of ``docs``, named in short by ``others``.
+
+    Each text column gives way to its fingerprint: ``fingerprint`` and
+    ``<name>_fingerprint``. ``near_<name>`` is the likeness, from 0 to 1, to
+    that of ``text``. Null texts count as empty, and empty ones are alike.
+    Other columns and repeated rows stay; columns with the new names give way.
+    """
+    configure(docs.sparkSession)
+    new = [StructField(c, StringType()) for c in ("fingerprint", *(f"{n}_fingerprint" for n in others.values()))]
+    new += [StructField(f"near_{n}", DoubleType()) for n in others.values()]
+    rest = [c for c in docs.columns if c not in ("text", *others, *(f.name for f in new))]
+    return docs.select(*rest, "text", *others).mapInArrow(
+        lambda batches: compare_batches(batches, others), StructType([*(docs.schema[c] for c in rest), *new]))

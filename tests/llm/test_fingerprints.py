@@ -37,10 +37,13 @@ def test_likeness_follows_the_shared_part(spark):
     assert 0.4 < fp.likeness(prints[0], prints[2]) < 0.6
     assert 0.4 < fp.likeness(prints[0], prints[3]) < 0.6
     assert fp.likeness(prints[0], prints[4]) > 0.98
-    docs = spark.createDataFrame([(1, a, b), (1, a, None), (None, "", "")], "doc_id long, text string, other string")
-    rows = fp.fingerprint_documents(docs, {"text": "a", "other": "b"})
-    got = rows.select(fp.likeness_of("a", "b").alias("x")).collect()
-    assert sorted(r.x for r in got) == [0, fp.likeness(prints[0], prints[1]), 1]
+    docs = spark.createDataFrame([(1, a, b, 5), (1, a, None, 5), (None, "", "", 5)], "doc_id long, text string, other string, near_b int")
+    rows = fp.compare_documents(docs, {"other": "b"})
+    assert rows.columns == ["doc_id", "fingerprint", "b_fingerprint", "near_b"]
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(
+        [(1, prints[0], prints[1], fp.likeness(prints[0], prints[1])), (1, prints[0], "", 0.0), (None, "", "", 1.0)], key=str)
+    assert {r.fingerprint for r in fp.fingerprint_documents(docs).collect()} == {prints[0], ""}
+    assert len(prints[0]) < len(a)
     assert fp.fingerprint_documents(docs.limit(0)).count() == 0
 
 
