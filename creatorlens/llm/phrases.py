@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creatorlens.llm.units import by_unit
+from creatorlens.llm.units import by_unit, pack, units_for, unpack
 from creatorlens.llm.words import Words, fold_case, hash_ranges, mix, signed, slices, split_words, text_bytes
 from creatorlens.session import configure, materialize
 
@@ -37,8 +37,8 @@ SHARE = 0.125
 BITS = 1 << 27
 #: A phrase's two bits lie in one stretch of so many.
 NEAR = 512
-#: Bytes of text that are counted together, and bytes of text for each range of keys.
-TOGETHER, UNIT_BYTES = 2_500_000, 1_000_000
+#: Bytes of text that are counted together.
+TOGETHER = 2_500_000
 
 
 class Texts:
@@ -91,7 +91,7 @@ def make_bitmap(keys: DataFrame, bits: int) -> np.ndarray:
 def _sum_unit(least: int) -> Callable[[pa.Table], pa.RecordBatch]:
     """Keys of one unit that were seen ``least`` times in all its rows."""
     def solve(rows: pa.Table) -> pa.RecordBatch:
-        keys, seen = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("keys", "<u8"), ("seen", "<u4")))
+        keys, seen = unpack(rows, "keys", np.uint64), unpack(rows, "seen", np.uint32)
         order = np.argsort(keys)
         keys = keys[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -110,7 +110,6 @@ def count_keys(docs: DataFrame, lengths: range, least: int, units: int, proposed
     of keys.
     """
     shared = docs.sparkSession.sparkContext.broadcast((proposed, fresh))
-    edges = np.arange(1, units, dtype=np.uint64) * np.uint64((1 << 64) // units if units > 1 else 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proposed, fresh = shared.value
@@ -129,21 +128,15 @@ def count_keys(docs: DataFrame, lengths: range, least: int, units: int, proposed
                     rows = np.flatnonzero((new[:-1] | new[1:]) & texts.whole(n))
                     chosen.append(keys[rows[_holds(proposed, parts[rows]) & _holds(proposed, parts[rows + 1])]])
             keys, seen = np.unique(np.concatenate(chosen), return_counts=True)
-            cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
-            some = np.flatnonzero(np.diff(cuts))
-            yield pa.RecordBatch.from_arrays([pa.array(some), *(
-                pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(some), [
-                    None, pa.py_buffer(np.append(cuts[some], len(keys)) * values.itemsize), pa.py_buffer(values)]).cast(pa.binary())
-                for values in (keys, seen.astype("<u4")))], ["unit", "keys", "seen"])
-
-    counted = docs.mapInArrow(run, "unit long, keys binary, seen binary")
+            yield pack(keys, {"seen": seen.astype(np.uint32)}, units)
+
+    counted = docs.mapInArrow(run, "unit long, size long, keys binary, seen binary")
     return counted.repartition("unit").sortWithinPartitions("unit").mapInArrow(by_unit(_sum_unit(least)), "key long")
 
 
 def frequent_keys(docs: DataFrame, least: int, longest: int, share: float, bits: int) -> DataFrame:
     """Keys of all phrases of up to ``longest`` words that occur ``least`` times in a language."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    units = 1 << (size // UNIT_BYTES).bit_length()
+    units = units_for(docs)
     sample = docs.sample(share, seed=17)
     # Proposing somewhat rarer phrases too makes failures few.
     enough = max(2, int(least * share * 0.5))

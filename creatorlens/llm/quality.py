@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creatorlens.llm.units import by_unit, pack, units_for, unpack
 from creatorlens.llm.words import Words, mix, signed, slices, split_words
 from creatorlens.session import configure, materialize
 
@@ -73,11 +74,15 @@ def word_groups(text: Words) -> tuple[np.ndarray, np.ndarray]:
     return (mix(form) & np.uint64(GROUPS - 1)).astype(np.int64), again
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often words occur and the sums of their neighbours' index vectors."""
+def _gather(batches: Iterator[pa.RecordBatch], units: int) -> Iterator[pa.RecordBatch]:
+    """How often words occur and the sums of their neighbours' index vectors, packed by unit.
+
+    Most words are rare, so nearly all sums fit a byte; others go into rows of
+    their own.
+    """
     held, size = [], 0
 
-    def out() -> pa.RecordBatch:
+    def out() -> Iterator[pa.RecordBatch]:
         hashes, follows = (np.concatenate(x) for x in zip(*held))
         held.clear()
         words, at = np.unique(hashes, return_inverse=True)
@@ -87,9 +92,11 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for word, neighbour in ((at[now], at[now - 1]), (at[now - 1], at[now])):
             for k in range(ENTRIES):
                 np.add.at(sums, word * SIZE + places[neighbour, k], signs[neighbour, k])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(signed(words)), pa.array(np.bincount(at, minlength=len(words))),
-             *map(pa.array, np.ascontiguousarray(sums.reshape(-1, SIZE).T))], ["word", "seen", *NUMBERS])
+        seen, sums = np.bincount(at, minlength=len(words)).astype(np.uint32), sums.reshape(-1, SIZE)
+        wide = (np.abs(sums) > 127).any(axis=1)
+        for rows, kind in ((~wide, np.int8), (wide, np.int32)):
+            packed = pack(words[rows], {"seen": seen[rows], "sums": sums[rows].astype(kind)}, units)
+            yield packed.append_column("wide", pa.array([kind is np.int32] * packed.num_rows, pa.bool_()))
 
     for batch in slices(batches):
         text = split_words(batch["text"], fold=False)
@@ -98,10 +105,24 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append((text.hashes, follows))
         size += len(text.hashes)
         if size >= GATHERED:
-            yield out()
+            yield from out()
             size = 0
     if size:
-        yield out()
+        yield from out()
+
+
+def _sum_unit(rows: pa.Table) -> pa.RecordBatch:
+    """Each word of a unit once, with its sums over all rows."""
+    wide = [rows.filter(rows["wide"] if flag else pc.invert(rows["wide"])) for flag in (False, True)]
+    words, seen = (np.concatenate([unpack(part, name, kind) for part in wide]) for name, kind in (("keys", np.uint64), ("seen", np.uint32)))
+    sums = np.concatenate([unpack(part, "sums", kind, SIZE).astype(np.int32) for part, kind in zip(wide, (np.int8, np.int32))])
+    order = np.argsort(words)
+    words, sums = words[order], sums.reshape(-1, SIZE)[order]
+    first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+    totals = np.add.reduceat(sums, first, dtype=np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(signed(words[first])), pa.array(np.add.reduceat(seen[order], first, dtype=np.int64)),
+         *map(pa.array, np.ascontiguousarray(totals.T))], ["word", "seen", *NUMBERS])
 
 
 def _directions(words: DataFrame, usual: np.ndarray) -> DataFrame:
@@ -123,8 +144,11 @@ def _bytes(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def learn_vectors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFrame]:
     """The common words in order, their vectors, and a table of all other words with theirs."""
-    words = materialize(docs.select("text").mapInArrow(_gather, ", ".join(["word long, seen long", *(f"{n} int" for n in NUMBERS)]))
-                        .groupBy("word").agg(*(F.sum(n).alias(n) for n in ("seen", *NUMBERS))), "words")
+    units = units_for(docs)
+    packed = docs.select("text").mapInArrow(lambda batches: _gather(batches, units), (
+        "unit long, size long, keys binary, seen binary, sums binary, wide boolean"))
+    words = materialize(packed.repartition("unit").sortWithinPartitions("unit").mapInArrow(
+        by_unit(_sum_unit), ", ".join(["word long, seen long", *(f"{n} long" for n in NUMBERS)])), "words")
     # Common words are those above a count that leaves at most COMMON of them.
     level = F.floor(F.log2("seen") * 8).cast("int")
     levels = words.groupBy(level.alias("level")).agg(
