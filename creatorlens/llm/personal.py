@@ -243,8 +243,9 @@ def fit_judge(table: list[tuple[dict, int, int]], trees: int = 24, rate: float =
 def train_judges(docs: DataFrame) -> dict[str, Judge]:
     """A judge with a threshold of its own for phone and for card numbers, from all documents' spans.
 
-    Numbers in a usual layout of certain ones may be personal data
-    themselves, so they don't count as ordinary.
+    Grouped numbers in a usual layout of certain ones may be personal data
+    themselves, so they don't count as ordinary. Plain runs of digits do:
+    times, order numbers and the like have every length that phones have.
     """
     text, certain = F.col("text"), F.col("certain")
     ordinary = F.filter(loose_spans(text, certain), lambda s: ~s["overlaps"] & (s["kind"] != "email"))
@@ -268,7 +269,8 @@ def train_judges(docs: DataFrame) -> dict[str, Judge]:
         for layout, (_, yes, _) in zip(layouts, table):
             examples[layout] += yes
         usual = {k for k, n in examples.items() if n and n >= USUAL * examples.total()}
-        judge = fit_judge([(f, yes, 0 if layout in usual else no) for layout, (f, yes, no) in zip(layouts, table)])
+        judge = fit_judge([(f, yes, 0 if layout in usual and f["groups"] > 1 else no)
+                           for layout, (f, yes, no) in zip(layouts, table)])
         judges[kind] = replace(judge, layouts=tuple(sorted(usual)))
     return judges
 

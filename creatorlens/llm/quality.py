@@ -206,10 +206,10 @@ def pool_documents(docs: DataFrame) -> DataFrame:
             inputs[:, :SIZE] = _sums(vectors[np.where(common, at, len(words))], text.first)
             rare = np.concatenate([[0], np.cumsum(~common)])[text.first]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(batch.num_rows)), batch["doc_id"], batch["held_out"], pa.array(text.counts),
+                [pa.array(row + np.arange(batch.num_rows)), batch["doc_id"], batch["text_hash"], batch["held_out"], pa.array(text.counts),
                  pa.array(list(inputs), pa.list_(pa.float32())),
                  pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(keys[~common]))],
-                ["row", "doc_id", "held_out", "n_words", "inputs", "rare"])
+                ["row", "doc_id", "text_hash", "held_out", "n_words", "inputs", "rare"])
             row += batch.num_rows
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,15 +218,16 @@ def pool_documents(docs: DataFrame) -> DataFrame:
             first = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(batch["vectors"]), 0).to_numpy())])
             inputs[:, :SIZE] += _sums(_bytes(batch["vectors"].flatten()), first)
             inputs[:, :SIZE] /= STEPS * np.maximum(batch["n_words"].to_numpy(), 1)[:, None]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array(list(inputs), pa.list_(pa.float32()))],
-                                             ["doc_id", "held_out", "inputs"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_hash"], batch["held_out"], pa.array(list(inputs), pa.list_(pa.float32()))],
+                ["doc_id", "text_hash", "held_out", "inputs"])
 
     pooled = materialize(docs.mapInArrow(pool, (
-        "row long, doc_id long, held_out boolean, n_words long, inputs array<float>, rare array<long>")), "pooled")
+        "row long, doc_id long, text_hash long, held_out boolean, n_words long, inputs array<float>, rare array<long>")), "pooled")
     rare = pooled.select("row", F.explode("rare").alias("word")).join(others, "word").groupBy("row").agg(
         F.collect_list("vector").alias("vectors"))
     return materialize(pooled.drop("rare").join(rare, "row", "left").drop("row").mapInArrow(
-        complete, "doc_id long, held_out boolean, inputs array<float>"), "inputs")
+        complete, "doc_id long, text_hash long, held_out boolean, inputs array<float>"), "inputs")
 
 
 class Network:
@@ -272,12 +273,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None =
 
     Only the texts of ``docs`` (doc_id, text) are inputs of a score. Labels
     are learned where ``held_out``, over ``docs``, is false or absent. Returns
-    doc_id, held_out, score and predicted (1 from a score of 0.5 on), one row
+    doc_id, held_out, score, predicted (1 from a score of 0.5 on) and text_hash
+    (``xxhash64`` of the text, which tells rows with one doc_id apart), one row
     per row of ``docs``. Null and empty texts are scored as texts without
     words. If no labels are left to learn from, all scores are 0.5.
     """
     configure(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"), F.coalesce(
         held_out if held_out is not None else F.lit(False), F.lit(False)).alias("held_out"))
     pooled = pool_documents(docs)
     marked = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -292,7 +294,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None =
             inputs = batch["inputs"].flatten().to_numpy().reshape(batch.num_rows, -1)
             scores = network(inputs) if network else np.full(batch.num_rows, 0.5)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
-                ["doc_id", "held_out", "score", "predicted"])
+                [batch["doc_id"], batch["held_out"], pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), batch["text_hash"]],
+                ["doc_id", "held_out", "score", "predicted", "text_hash"])
 
-    return pooled.mapInArrow(apply, "doc_id long, held_out boolean, score double, predicted int")
+    return pooled.mapInArrow(apply, "doc_id long, held_out boolean, score double, predicted int, text_hash long")

@@ -21,8 +21,10 @@ from creatorlens.llm.words import split_words
 
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 #: Texts with one of these are tokenized whole.
-_UNUSUAL_SPACE = ("[\t\\x0b\\x0c\r\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
+_UNUSUAL = (r"<\|endoftext\|>|"
+            "[\t\\x0b\\x0c\r\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
                   "\\x{202f}\\x{205f}\\x{3000}]|[ \n][ \n]|^[ \n]|[ \n]$")
 _NEWLINE = 198
 #: Slots of the table of known words (20 bytes each), and ids that it may hold before it starts anew.
@@ -31,10 +33,10 @@ SLOTS, POOL = 1 << 20, 8_000_000
 
 @lru_cache(maxsize=1)
 def encoding(folder: str) -> tiktoken.Encoding:
-    """The tokenizer of byte_bpe_50k in ``folder``; strings of special tokens count as ordinary text."""
+    """The tokenizer of byte_bpe_50k in ``folder``; its special token is recognized in texts."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -79,7 +81,7 @@ class Tokenizer:
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and each text's offset in them; null texts are empty."""
         column = pc.fill_null(column, "")
-        whole = pc.match_substring_regex(column, _UNUSUAL_SPACE).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(column, _UNUSUAL).to_numpy(zero_copy_only=False)
         if whole.any():
             simple = pc.if_else(pa.array(whole), "", column)
         else:
@@ -116,7 +118,7 @@ class Tokenizer:
         parts, sizes = [], np.diff(reached)
         for row, text in enumerate(column):
             if whole[row]:
-                part = np.array(self.encoding.encode_ordinary(text.as_py()), np.uint16)
+                part = np.array(self.encoding.encode(text.as_py(), allowed_special="all"), np.uint16)
                 sizes[row] = len(part)
             else:
                 part = ids[reached[row]: reached[row + 1]]

@@ -10,13 +10,12 @@ from creatorlens.llm import packing, tokens
 from tests.llm.corpus import ODD_TEXTS, made_up_words, near_copies
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-SPACED = ["a  b", " a", "a ", "a\n\nb", "a\n b", "a\tb", "a  b", "x y", "It's <|endoftext|> 12 34!", "a   b\n",
+SPACED = ["a  b", " a", "a ", "a\n\nb", "a\n b", "a\tb", "a  b", "x y", "It's <|endoftext|> 12 34!", "<|endoftext|>", "a<|endoftext|><|endoftext|>b <|endoftext", "a   b\n",
           "café 你好\nÜber, 3.5"]
 
 
 def expected_ids(texts):
     reference = Reference.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     return [reference.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 

@@ -75,3 +75,15 @@ def test_other_forms_are_found_and_ordinary_numbers_stay(spark):
     got = {r.text: r.t for r in found.select("text", personal.redact(found.text, found.personal_spans).alias("t")).collect()}
     assert {text: got[text] for text in cases} == cases
     assert got[texts[-1]] == "so <PHONE> it is"
+
+
+def test_times_and_order_numbers_are_no_phones(spark):
+    """Invented phones without separators beside times in milliseconds and order numbers of the same length."""
+    rng = random.Random(9)
+    phones = [f"call +4915{rng.randint(10**8, 10**9 - 1)} today" for _ in range(60)]
+    plain = [f"at {rng.randint(16 * 10**11, 17 * 10**11)} it ran" for _ in range(300)] + [
+        f"order {rng.randint(10**12, 10**13 - 1)} has left" for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(phones + plain)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal.personal_data_digests(docs).collect()}
+    assert all(spans[k].startswith("phone:5:") for k in range(60))
+    assert not any(spans[k] for k in range(60, len(spans)))
