@@ -38,7 +38,7 @@ BITS = 1 << 27
 #: A phrase's two bits lie in one stretch of so many.
 NEAR = 512
 #: Bytes of text that are counted together.
-TOGETHER = 2_500_000
+TOGETHER = 1_000_000
 
 
 class Texts:
