@@ -10,7 +10,7 @@ one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import count_if, ratio_rounded, round_exact, safe_div
@@ -258,3 +258,47 @@ def prediction_snapshot_summary(predictions: DataFrame) -> DataFrame:
         F.min("predicted_roas").alias("predicted_roas_min"),
         F.avg("predicted_roas").alias("predicted_roas_avg"),
         F.max("predicted_roas").alias("predicted_roas_max"))
+
+
+def _signed() -> Column:
+    amount = F.col("payment_amount_krw").cast("decimal(28,2)")
+    return F.when(F.col("is_refunded"), -amount).otherwise(amount)
+
+
+def campaign_payback(campaigns: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per campaign, the first UTC day on which its net payments so far cover the budget.
+
+    Payments are first added up by day, so a campaign's window holds at most
+    one row for each day. Later refunds leave the day but undo the cover.
+    """
+    budgets = campaigns.select("campaign_id", "campaign_budget_krw", "start_date")
+    days = payments.groupBy("campaign_id", F.to_date("event_ts").alias("day")).agg(F.sum(_signed()).alias("net"))
+    so_far = F.sum("net").over(Window.partitionBy("campaign_id").orderBy("day"))
+    covered = (F.col("campaign_budget_krw") > 0) & (F.col("so_far") >= F.col("campaign_budget_krw"))
+    paid = days.withColumn("so_far", so_far).join(budgets.drop("start_date"), "campaign_id").groupBy("campaign_id").agg(
+        F.min(F.when(covered, F.col("day"))).alias("payback_date"), F.sum("net").alias("net"))
+    net = F.coalesce("net", F.lit(0)).cast("decimal(38,2)")
+    return budgets.join(paid, "campaign_id", "left").select(
+        "campaign_id", "campaign_budget_krw", "payback_date", F.date_diff("payback_date", "start_date").alias("days_to_payback"),
+        net.alias("net_payment_amount_krw"),
+        F.when(F.col("campaign_budget_krw") != 0, net >= F.col("campaign_budget_krw")).alias("is_covered"))
+
+
+def creator_payments(attributions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per creator, what the attributed posts earned; a payment belongs to the creator of its attribution.
+
+    Payments are added up by attribution before they meet the attributions,
+    so they don't multiply with a creator's posts.
+    """
+    key, amount = "post_campaign_attribution_id", F.col("payment_amount_krw").cast("decimal(28,2)")
+    paid = payments.groupBy(key).agg(F.count("*").alias("events"), count_if(F.col("is_refunded")).alias("refunds"),
+                                     F.sum(amount).alias("gross"), F.sum(_signed()).alias("net"))
+    posts = attributions.select(key, "creator_username", "post_id", "campaign_id").join(paid, key, "left")
+    money = {name: F.coalesce(F.sum(source), F.lit(0)).cast("decimal(38,2)") for name, source in (
+        ("gross_payment_amount_krw", "gross"), ("net_payment_amount_krw", "net"))}
+    return posts.groupBy("creator_username").agg(
+        F.count_distinct("post_id").alias("attributed_posts"), F.count_distinct("campaign_id").alias("campaigns"),
+        F.count_distinct(F.when(F.col("events") > 0, F.col("post_id"))).alias("paying_posts"),
+        *(F.coalesce(F.sum(source), F.lit(0)).alias(name) for name, source in (("payment_events", "events"), ("refunded_events", "refunds"))),
+        *(value.alias(name) for name, value in money.items())).withColumn(
+        "net_per_post_krw", F.col("net_payment_amount_krw").cast("double") / F.col("attributed_posts"))

@@ -271,3 +271,42 @@ FROM pay
 RUN_CAMPAIGN_MART_SQL = CAMPAIGN_ROI_SQL_BODY + """
 SELECT * FROM roi
 """
+
+
+def campaign_payback(spark: SparkSession, base: str) -> DataFrame:
+    """When each campaign earned its budget back."""
+    t = Tables(spark, base)
+    return marts.campaign_payback(t.campaigns, t.payment_events)
+
+
+def creator_payments(spark: SparkSession, base: str) -> DataFrame:
+    """What each creator's attributed posts earned, to decide whom to book again."""
+    t = Tables(spark, base)
+    return marts.creator_payments(t.attributions, t.payment_events)
+
+
+CAMPAIGN_PAYBACK_SQL = """
+WITH days AS (
+    SELECT campaign_id, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+           sum(CASE WHEN is_refunded THEN -payment_amount_krw ELSE payment_amount_krw END) AS net
+    FROM payment_events GROUP BY ALL
+), running AS (SELECT *, sum(net) OVER (PARTITION BY campaign_id ORDER BY day) AS so_far FROM days)
+SELECT c.campaign_id, c.campaign_budget_krw,
+       min(r.day) FILTER (WHERE c.campaign_budget_krw > 0 AND r.so_far >= c.campaign_budget_krw) AS payback_date,
+       date_diff('day', any_value(c.start_date), min(r.day) FILTER (
+           WHERE c.campaign_budget_krw > 0 AND r.so_far >= c.campaign_budget_krw))::INT AS days_to_payback,
+       coalesce(sum(r.net), 0)::DECIMAL(38,2) AS net_payment_amount_krw,
+       CASE WHEN c.campaign_budget_krw <> 0 THEN coalesce(sum(r.net), 0) >= c.campaign_budget_krw END AS is_covered
+FROM campaigns c LEFT JOIN running r USING (campaign_id) GROUP BY c.campaign_id, c.campaign_budget_krw
+"""
+
+CREATOR_PAYMENTS_SQL = """
+SELECT a.creator_username, count(DISTINCT a.post_id) AS attributed_posts, count(DISTINCT a.campaign_id) AS campaigns,
+       count(DISTINCT a.post_id) FILTER (WHERE p.payment_event_id IS NOT NULL) AS paying_posts,
+       count(p.payment_event_id) AS payment_events, count(*) FILTER (WHERE p.is_refunded) AS refunded_events,
+       coalesce(sum(p.payment_amount_krw), 0)::DECIMAL(38,2) AS gross_payment_amount_krw,
+       coalesce(sum(CASE WHEN p.is_refunded THEN -p.payment_amount_krw ELSE p.payment_amount_krw END), 0)::DECIMAL(38,2)
+           AS net_payment_amount_krw,
+       net_payment_amount_krw::DOUBLE / attributed_posts AS net_per_post_krw
+FROM attributions a LEFT JOIN payment_events p USING (post_campaign_attribution_id) GROUP BY a.creator_username
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from creatorlens.operators import evals, grading, responses
 from creatorlens.plans import publish
 from creatorlens.session import materialize, shared_scratch
-from creatorlens.sources.logs import append_log
-from creatorlens.sources.tables import Tables
+from creatorlens.sources.logs import append_log, read_log
+from creatorlens.sources.tables import SCHEMAS, Tables
 
 
 def audit_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -118,16 +118,43 @@ def extract_usage(spark: SparkSession, base: str) -> DataFrame:
     return responses.extract_usage(Tables(spark, base).model_responses)
 
 
+def reconcile_case_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens that evaluation cases logged beside those that providers reported in the raw responses."""
+    t = Tables(spark, base)
+    return responses.reconcile_case_usage(t.eval_cases, t.response_cases, t.model_responses)
+
+
 def extract_responses(spark: SparkSession, base: str) -> DataFrame:
     return responses.extract_responses(Tables(spark, base).model_responses)
 
 
 def triage_responses(spark: SparkSession, base: str) -> DataFrame:
-    return responses.triage_responses(responses.extract_responses(Tables(spark, base).model_responses))
+    t = Tables(spark, base)
+    return responses.triage_responses(responses.extract_responses(t.model_responses), t.questions)
+
+
+def case_answers(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw response's answer beside its graded case, and why a second provider was due."""
+    t = Tables(spark, base)
+    return responses.case_answers(t.model_responses, t.response_cases, t.eval_cases, t.questions)
 
 
 def route_intents(spark: SparkSession, base: str) -> DataFrame:
-    return responses.route_intents(Tables(spark, base).audit_log)
+    t = Tables(spark, base)
+    return responses.route_intents(t.audit_log, t.questions)
+
+
+def archive_audit_log(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The audit archive job: append every answered question to a JSON Lines log, and load that log back strictly.
+
+    The log is ``path``, or a fresh one on shared storage. Returns one row per
+    line of the log.
+    """
+    log = path or shared_scratch(spark, "audit-archive")
+    append_log(Tables(spark, base).audit_log, log)
+    return read_log(spark, log, SCHEMAS["audit_log"]).select(
+        "ts", "status", "mode", "question", "latency_ms", "row_count", "error", "provider_summary.final_provider",
+        "provider_summary.final_model", F.array_size("usage_attempts").alias("attempts"))
 
 
 # DuckDB statements over the stored tables (registered as views under their
@@ -323,3 +350,9 @@ SELECT c.run_id, c.question_id, coalesce(q.current_result_rows, c.expected_rows)
        q.id IS NOT NULL AS in_catalog
 FROM eval_cases c LEFT JOIN questions q ON c.question_id = q.id
 """
+
+ARCHIVE_AUDIT_LOG_SQL = """
+SELECT ts, status, mode, question, latency_ms, row_count, error, provider_summary.final_provider AS final_provider,
+       provider_summary.final_model AS final_model, len(usage_attempts)::INT AS attempts
+FROM audit_log
+"""

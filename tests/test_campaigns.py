@@ -18,6 +18,8 @@ CASES = [
     (campaigns.paying_review_campaigns, campaigns.PAYING_REVIEW_CAMPAIGNS_SQL),
     (campaigns.roas_by_objective_tier, campaigns.ROAS_BY_OBJECTIVE_TIER_SQL),
     (campaigns.review_by_region, campaigns.REVIEW_BY_REGION_SQL),
+    (campaigns.campaign_payback, campaigns.CAMPAIGN_PAYBACK_SQL),
+    (campaigns.creator_payments, campaigns.CREATOR_PAYMENTS_SQL),
 ]
 
 
