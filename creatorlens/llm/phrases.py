@@ -39,6 +39,8 @@ BITS = 1 << 27
 NEAR = 512
 #: Bytes of text that are counted together.
 TOGETHER = 1_000_000
+#: Different phrases of a batch that a task gathers before it passes their counts on.
+HELD = 3_000_000
 
 
 class Texts:
@@ -111,8 +113,17 @@ def count_keys(docs: DataFrame, lengths: range, least: int, units: int, proposed
     """
     shared = docs.sparkSession.sparkContext.broadcast((proposed, fresh))
 
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, seen = (np.concatenate(part) for part in zip(*held))
+        held.clear()
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        return pack(keys[first], {"seen": np.add.reduceat(seen[order], first, dtype=np.uint32) if len(keys) else seen}, units)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proposed, fresh = shared.value
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in slices(batches, size=TOGETHER):
             texts = Texts(batch, lengths[-1])
             chosen = []
@@ -128,7 +139,11 @@ def count_keys(docs: DataFrame, lengths: range, least: int, units: int, proposed
                     rows = np.flatnonzero((new[:-1] | new[1:]) & texts.whole(n))
                     chosen.append(keys[rows[_holds(proposed, parts[rows]) & _holds(proposed, parts[rows + 1])]])
             keys, seen = np.unique(np.concatenate(chosen), return_counts=True)
-            yield pack(keys, {"seen": seen.astype(np.uint32)}, units)
+            waiting.append((keys, seen.astype(np.uint32)))
+            if sum(len(keys) for keys, _ in waiting) >= HELD:
+                yield merged(waiting)
+        if waiting:
+            yield merged(waiting)
 
     counted = docs.mapInArrow(run, "unit long, size long, keys binary, seen binary")
     return counted.repartition("unit").sortWithinPartitions("unit").mapInArrow(by_unit(_sum_unit(least)), "key long")

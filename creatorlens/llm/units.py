@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text for each unit of words or phrases.
-UNIT_BYTES = 1_000_000
+UNIT_BYTES = 4_000_000
 
 
 def by_unit(solve: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
