@@ -12,14 +12,16 @@ Fitting never brings rows to the driver:
   features) to the tasks. Least squares takes held-out predictions from the
   full fit and each row's leverage; other folds are solved in stacked calls
   from the moments less the held-out row. Every result is exact.
-* Leave-one-out nearest neighbours compare blocks of rows pairwise, so each
-  group is of bounded size and returns only the nearest rows.
+* Leave-one-out nearest neighbours group rows into cells around pivots and skip
+  cells that distance bounds rule out. Every result is exact.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,7 @@ from creatorlens.operators.features import (
     fit_encoder,
     labelled,
 )
+from creatorlens.session import materialize
 
 PINV_CUTOFF = 1e-10
 
@@ -205,98 +208,190 @@ def loo_regression(train: DataFrame, model: str = "linear", alpha: float = 1.0)
 
 # Leave-one-out nearest neighbours ------------------------------------------------
 
-#: Rows in a block, about.
+#: Distinct feature vectors in a cell, about.
 KNN_BLOCK = 1024
 # Squared distances are compared at this many decimals, so rounding noise never breaks a tie.
 TIE_DECIMALS = 9
+_NEAR = "array<struct<dist:double,id:string,y:double>>"
 
 
-def _knn_inputs(train: DataFrame, encoder: Encoder) -> tuple[DataFrame, np.ndarray, np.ndarray, int]:
-    """Standardized numerics, levels, label and per-row fold weights for the kNN search."""
-    rows = labelled(train)
-    z = [(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) - m) / s
-         for name, m, s in zip(encoder.numeric, encoder.means, encoder.stds)]
-    levels = [F.coalesce(F.col(c), F.lit("")) for c in encoder.categorical]
-    base = rows.select("campaign_id", F.array(*z).alias("z"), F.array(*levels).alias("lv"),
-                       F.col("label_roas").cast("double").alias("y"))
-    k = len(encoder.numeric)
-    sums = base.agg(*[F.sum(F.col("z")[j]).alias(f"s{j}") for j in range(k)],
-                    *[F.sum(F.col("z")[j] * F.col("z")[j]).alias(f"q{j}") for j in range(k)],
-                    F.count(F.lit(1)).alias("n")).first()
-    s1 = np.array([sums[f"s{j}"] for j in range(k)])
-    s2 = np.array([sums[f"q{j}"] for j in range(k)])
-    return base, s1, s2, int(sums["n"])
+@dataclass(frozen=True)
+class FoldDistance:
+    """Squared distances as each held-out row's fold sees them, for vectors of numerics followed by level flags.
 
+    A fold is scaled by its own standard deviations (the held-out row removed).
+    A differing level adds 2, or 1 when the held-out row's level is absent from the fold.
+    """
 
-def loo_knn(train: DataFrame, k: int = 5, block: int = KNN_BLOCK) -> DataFrame:
-    """Mean label of the k nearest other rows in each held-out row's fold encoding.
+    scale: np.ndarray
+    sums: np.ndarray
+    squares: np.ndarray
+    rows: int
+    #: Column ranges of the level flags, and how many rows have each level.
+    levels: tuple[tuple[int, int], ...]
+    level_rows: np.ndarray
+
+    @property
+    def plain(self) -> np.ndarray:
+        """Weights of the columns before any row is held out and any level counts twice."""
+        return np.concatenate([np.ones(len(self.scale)), np.full(len(self.level_rows), 0.5)])
+
+    def weights(self, x: np.ndarray) -> np.ndarray:
+        k, n = len(self.scale), self.rows
+        z, flags = x[:, :k], x[:, k:]
+        mean, square = (self.sums - z) / (n - 1), (self.squares - z * z) / (n - 1)
+        var = square - mean ** 2
+        deviation = self.scale * np.sqrt(np.clip(var, 0.0, None))
+        constant = (var <= 1e-12 * (square + mean ** 2 + 1e-300)) | (deviation == 0)
+        found = [(self.scale / np.where(constant, 1.0, deviation)) ** 2]
+        for start, end in self.levels:
+            shared = flags[:, start:end] @ (self.level_rows[start:end] > 1)
+            found.append(np.repeat(np.where(shared > 0, 1.0, 0.5)[:, None], end - start, axis=1))
+        return np.concatenate(found, axis=1)
+
+    def between(self, x: np.ndarray, others: np.ndarray) -> np.ndarray:
+        weight, total = self.weights(x), np.zeros((len(x), len(others)))
+        for j in range(x.shape[1]):
+            total += weight[:, j, None] * (x[:, j, None] - others[:, j]) ** 2
+        return np.round(total, TIE_DECIMALS)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Space cut into cells: each vector belongs to its nearest pivot, and a cell reaches as far as its farthest vector."""
+
+    pivots: np.ndarray
+    distance: FoldDistance
+    reach: np.ndarray | None = None
+
+    def _to_pivots(self, x: np.ndarray) -> np.ndarray:
+        total = np.zeros((len(x), len(self.pivots)))
+        for j, weight in enumerate(self.distance.plain):
+            total += weight * (x[:, j, None] - self.pivots[:, j]) ** 2
+        return np.sqrt(total)
+
+    def place(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each vector and the distance to its pivot."""
+        away = self._to_pivots(x)
+        cell = away.argmin(axis=1)
+        return cell, away[np.arange(len(x)), cell]
+
+    def worth_visiting(self, x: np.ndarray, cell: int, limit: np.ndarray, wanted: int) -> np.ndarray:
+        """Which other cells may hold a vector within ``limit`` (squared) of each vector of ``cell``.
+
+        The triangle inequality and the plane halfway between two pivots bound
+        the distance to a cell from below. Pivots are vectors themselves, so the
+        ``wanted`` nearest ones bound the limit too.
+        """
+        away = self._to_pivots(x)
+        if len(self.pivots) >= wanted:
+            limit = np.minimum(limit, np.partition(self.distance.between(x, self.pivots), wanted - 1, axis=1)[:, wanted - 1])
+        apart = self._to_pivots(self.pivots[cell: cell + 1])[0]
+        apart[cell] = 1.0
+        halfway = (away ** 2 - away[:, cell, None] ** 2) / (2 * apart)
+        least = np.maximum(np.maximum(away - self.reach, halfway), 0.0)
+        # A fold may weigh a column less than the cells do.
+        shrunk = (self.distance.weights(x) / self.distance.plain).min(axis=1)
+        open_cells = shrunk[:, None] * least ** 2 <= (limit * (1 + 1e-9) + 1e-8)[:, None]
+        open_cells[:, cell] = False
+        return open_cells
+
+
+def _nearest(distance: FoldDistance, x: np.ndarray, spots: pd.DataFrame, wanted: int) -> tuple[list, np.ndarray]:
+    """The ``wanted`` nearest rows of ``spots`` for each vector, ties to the smaller id, and the last one's distance."""
+    held = sorted((r["id"], k, r["y"]) for k, near in enumerate(spots["near"]) for r in near)
+    at = np.array([k for _, k, _ in held])
+    found = distance.between(x, np.vstack(spots["x"].to_numpy()))[:, at]
+    best = np.argsort(found, axis=1, kind="stable")[:, :wanted]
+    dist = np.take_along_axis(found, best, axis=1)
+    lists = [[{"dist": d, "id": held[k][0], "y": held[k][2]} for d, k in zip(*row)] for row in zip(dist.tolist(), best.tolist())]
+    return lists, dist[:, -1] if len(held) >= wanted else np.full(len(x), np.inf)
 
-    Distances use the fold's standard deviations (the held-out row removed);
-    a differing level adds 2, or 1 when the held-out row's level is absent
-    from the fold. Ties in distance go to the smaller campaign id.
 
-    Every row is compared with every other, block by block: a group holds two
-    blocks and returns k rows per held-out row. The work grows with the square
-    of the training rows.
+def loo_knn(train: DataFrame, k: int = 5, block: int = KNN_BLOCK) -> DataFrame:
+    """Mean label of the k nearest other rows in each held-out row's fold encoding (see ``FoldDistance``).
+
+    Ties in distance go to the smaller campaign id. The search is exact: rows
+    with equal features share one search, which keeps only the k + 1 smallest
+    ids of each distinct vector. Distinct vectors are grouped into cells around
+    pivots. Each is compared with its own cell first, then only with cells
+    that may hold a nearer one. Cells grow with the square root of the
+    vectors once there are more than ``block`` squared.
     """
-    encoder = fit_encoder(labelled(train))
-    base, s1, s2, n = _knn_inputs(train, encoder)
+    rows = materialize(labelled(train).select("campaign_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "label_roas"), "rows")
+    encoder = fit_encoder(rows)
+    width = len(encoder.numeric)
+    base = rows.select("campaign_id", F.array(*encoder.design()[1:]).alias("x"), F.col("label_roas").cast("double").alias("y"))
+    totals = base.select(F.posexplode("x").alias("at", "v")).groupBy("at").agg(
+        F.count("*"), F.sum("v"), F.sum(F.col("v") * F.col("v"))).orderBy("at").collect()
+    n = totals[0][1] if totals else 0
+    sums, squares = (np.array([r[i] for r in totals]) for i in (2, 3))
     if n < 2:
         raise ValueError("leave-one-out needs at least 2 training rows")
     kk = min(k, n - 1)
-    scale = np.asarray(encoder.stds, dtype=float)
-    # Level counts over all rows, per categorical feature, in one pass: small (levels of three enumerations).
-    level_counts = {(r.pos, r.level): r["count"] for r in
-                    base.select(F.posexplode("lv").alias("pos", "level")).groupBy("pos", "level").count().collect()}
-
-    def weights(z: np.ndarray) -> np.ndarray:
-        """Squared ratio of all-row to fold standard deviation, per held-out row and feature."""
-        mean, square = (s1 - z) / (n - 1), (s2 - z * z) / (n - 1)
-        var = square - mean ** 2
-        std_x = scale * np.sqrt(np.clip(var, 0.0, None))
-        constant = (var <= 1e-12 * (square + mean ** 2 + 1e-300)) | (std_x == 0)
-        return (scale / np.where(constant, 1.0, std_x)) ** 2
-
-    def nearest(pdf: pd.DataFrame) -> pd.DataFrame:
-        """The k nearest candidates of one block for every held-out row of another."""
-        rows, others = pdf[pdf["_held_out"]], pdf[~pdf["_held_out"]].sort_values("campaign_id")
-        if rows.empty or others.empty:
-            return pd.DataFrame({"campaign_id": [], "dist": [], "neighbor_id": [], "neighbor_y": []})
-        z, other_z = np.vstack(rows["z"].to_numpy()), np.vstack(others["z"].to_numpy())
-        weight = weights(z)
-        distance = np.zeros((len(rows), len(others)))
-        for j in range(z.shape[1]):
-            distance += weight[:, j, None] * (z[:, j, None] - other_z[:, j]) ** 2
-        for i, (own, theirs) in enumerate(zip(zip(*rows["lv"]), zip(*others["lv"]))):
-            gap = np.array([2.0 if level_counts.get((i, level), 0) > 1 else 1.0 for level in own])
-            distance += gap[:, None] * (np.array(own)[:, None] != np.array(theirs))
-        distance = np.round(distance, TIE_DECIMALS)
-        ids, other_ids = rows["campaign_id"].to_numpy(), others["campaign_id"].to_numpy()
-        distance[ids[:, None] == other_ids] = np.inf
-        best = np.argsort(distance, axis=1, kind="stable")[:, :kk]
-        found = pd.DataFrame({
-            "campaign_id": np.repeat(ids, best.shape[1]), "dist": np.take_along_axis(distance, best, axis=1).ravel(),
-            "neighbor_id": other_ids[best.ravel()], "neighbor_y": others["y"].to_numpy()[best.ravel()]})
-        return found[np.isfinite(found["dist"])]
-
-    blocks = -(-n // block)
-    placed = base.withColumn("_block", F.pmod(F.xxhash64("campaign_id"), F.lit(blocks)).cast("int"))
-    each = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    held_out = placed.select(F.col("_block").alias("_rows"), each.alias("_others"), F.lit(True).alias("_held_out"),
-                             "campaign_id", "z", "lv", "y")
-    candidates = placed.select(each.alias("_rows"), F.col("_block").alias("_others"), F.lit(False).alias("_held_out"),
-                               "campaign_id", "z", "lv", "y")
-    found = held_out.unionByName(candidates).groupBy("_rows", "_others").applyInPandas(
-        nearest, "campaign_id string, dist double, neighbor_id string, neighbor_y double")
-    return _knn_mean(found, base, kk)
-
-
-def _knn_mean(candidates: DataFrame, base: DataFrame, kk: int) -> DataFrame:
-    """Mean label of each row's ``kk`` nearest candidates (ties to the smaller id)."""
-    w = Window.partitionBy("campaign_id").orderBy(F.col("dist").asc(), F.col("neighbor_id").asc())
-    nearest = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= kk)
-    preds = nearest.groupBy("campaign_id").agg(F.avg("neighbor_y").alias("predicted_roas"))
-    return base.select("campaign_id", F.col("y").alias("actual_roas")).join(preds, "campaign_id", "left")
+    ends = np.cumsum([len(encoder.vocab[c]) for c in encoder.categorical]).tolist()
+    distance = FoldDistance(np.asarray(encoder.stds, dtype=float), sums[:width], squares[:width], n,
+                            tuple(zip([0, *ends], ends)), sums[width:])
+
+    ranked = base.withColumn("_r", F.row_number().over(Window.partitionBy("x").orderBy("campaign_id")))
+    spots = materialize(ranked.where(F.col("_r") <= kk + 1).groupBy("x").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("campaign_id").alias("id"), "y"))).alias("near")), "spots")
+    count = spots.count()
+    pivots = spots.select("x").orderBy(F.xxhash64("x")).limit(math.ceil(min(count / block, math.sqrt(count)))).collect()
+    found = _search(spots, Cells(np.array([r.x for r in pivots]), distance), kk + 1, block)
+
+    others = F.slice(F.filter("found", lambda r: r["id"] != F.col("campaign_id")), 1, kk)
+    mean = F.aggregate(others, F.lit(0.0), lambda total, r: total + r["y"]) / F.size(others)
+    return base.join(found, "x").select("campaign_id", F.col("y").alias("actual_roas"), mean.alias("predicted_roas"))
+
+
+def _search(spots: DataFrame, cells: Cells, wanted: int, block: int) -> DataFrame:
+    """Each distinct vector ``x`` with its ``wanted`` nearest rows, itself included, as ``found``."""
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                cell, away = cells.place(np.vstack(pdf["x"].to_numpy()))
+                yield pdf.assign(cell=cell, away=away)
+
+    near = "near array<struct<id:string,y:double>>"
+    placed = materialize(spots.mapInPandas(place, f"x array<double>, {near}, cell int, away double"), "cells")
+    reach = np.zeros(len(cells.pivots))
+    for cell, away in placed.groupBy("cell").agg(F.max("away")).collect():
+        reach[cell] = away
+    cells = replace(cells, reach=reach)
+
+    def at_home(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        for start in range(0, len(pdf), KNN_BLOCK):
+            part = pdf.iloc[start: start + KNN_BLOCK]
+            x = np.vstack(part["x"].to_numpy())
+            lists, limit = _nearest(cells.distance, x, pdf, wanted)
+            visits = cells.worth_visiting(x, int(pdf["cell"].iloc[0]), limit, wanted)
+            parts.append(pd.DataFrame({"x": part["x"], "found": lists, "visits": [np.flatnonzero(v) for v in visits]}))
+        return pd.concat(parts)
+
+    home = placed.groupBy("cell").applyInPandas(at_home, f"x array<double>, found {_NEAR}, visits array<int>")
+    if len(cells.pivots) == 1:
+        return home.select("x", "found")
+    home = materialize(home, "home")
+
+    def abroad(visitors: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame({"x": [], "found": []})]
+        for start in range(0, len(visitors), KNN_BLOCK):
+            part = visitors.iloc[start: start + KNN_BLOCK]
+            lists, _ = _nearest(cells.distance, np.vstack(part["x"].to_numpy()), hosts, wanted)
+            parts.append(pd.DataFrame({"x": part["x"], "found": lists}))
+        return pd.concat(parts)
+
+    # A cell with many visitors is copied, so that each copy serves a bounded number of them.
+    visits = home.select("x", F.explode("visits").alias("cell"))
+    copies = visits.groupBy("cell").agg(F.ceil(F.count("*") / (16 * block)).cast("int").alias("copies"))
+    visitors = visits.join(copies, "cell").select("x", "cell", F.pmod(F.xxhash64("x"), "copies").cast("int").alias("copy"))
+    hosts = placed.join(copies, "cell").select("x", "near", "cell", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    away = visitors.groupBy("cell", "copy").cogroup(hosts.groupBy("cell", "copy")).applyInPandas(
+        abroad, f"x array<double>, found {_NEAR}")
+    return home.select("x", "found").unionByName(away).groupBy("x").agg(
+        F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, wanted).alias("found"))
 
 
 # Saved model ------------------------------------------------------------------

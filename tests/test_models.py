@@ -90,6 +90,33 @@ def test_knn_block_search_is_exact_with_small_blocks(spark, sf001):
         assert got[cid] == pytest.approx(value, rel=1e-9, abs=1e-9), cid
 
 
+def test_cells_are_skipped_only_without_neighbours():
+    """Made-up vectors around 40 centres: few cells are visited, and no nearest neighbour lies in a skipped one."""
+    from dataclasses import replace
+
+    from creatorlens.operators.regression import Cells, FoldDistance
+
+    rng = np.random.default_rng(3)
+    z = rng.normal(size=(40, 3))[rng.integers(0, 40, 3000)] + 0.05 * rng.normal(size=(3000, 3))
+    z = (z - z.mean(axis=0)) / z.std(axis=0)
+    x = np.concatenate([z, np.eye(2)[rng.integers(0, 2, 3000)]], axis=1)
+    distance = FoldDistance(np.ones(3), z.sum(axis=0), (z * z).sum(axis=0), 3000, ((0, 2),), x[:, 3:].sum(axis=0))
+    cells = Cells(x[:55], distance)
+    cell, away = cells.place(x)
+    cells = replace(cells, reach=np.array([away[cell == c].max() for c in range(55)]))
+    visited = 0
+    for c in range(55):
+        mine = x[cell == c]
+        exact = distance.between(mine, x)
+        limit = np.sort(exact[:, cell == c], axis=1)[:, 5] if len(mine) > 5 else np.full(len(mine), np.inf)
+        visits = cells.worth_visiting(mine, c, limit, 6)
+        visits[:, c] = True
+        nearest = np.argsort(exact, axis=1, kind="stable")[:, :6]
+        assert np.take_along_axis(visits, cell[nearest], axis=1).all()
+        visited += visits.sum()
+    assert visited < 0.15 * 55 * len(x)
+
+
 def test_loo_edge_cases(spark):
     """Made-up training rows: singleton objective, a level seen once, constant and duplicate columns, ties."""
     from pyspark.sql import Row
