@@ -1,3 +1,5 @@
+import time
+
 from creatorlens.llm.html import extract_text, visible_text
 
 # Invented markup with left-out and misplaced tags.
@@ -23,6 +25,14 @@ def test_layout_of_pages():
         assert visible_text(html) == text, html[:80]
 
 
+def test_broken_markup_takes_linear_time():
+    """Made-up pages of 400 kB whose tags, quotes or elements never end."""
+    for part in ("<a \"", "<a '\">", "<!x", "<b><li>", "<p><td><b><div>", "<table><tr><td rowspan=0 colspan=1000>", "<tr><td rowspan=99>x<td>"):
+        start = time.process_time()
+        visible_text("<table>" + part * (400_000 // len(part)))
+        assert time.process_time() - start < 20, part
+
+
 def test_all_pages_keep_their_rows(spark):
     rows = [(i, "u", html, "x") for i, (html, _) in enumerate(PAGES * 2)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
