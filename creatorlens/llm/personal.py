@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,21 @@ LAYOUT = ("digits", "groups", "last", "parens", "luhn")
 USUAL = 0.01
 
 
+#: Spans are handled in blocks of this many, so that long texts don't take quadratic time.
+BLOCK = 64
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items; one empty array if it has none."""
+    return _once(items, lambda held: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(held) - 1, F.lit(0)), F.lit(BLOCK)), lambda k: F.slice(held, k + 1, BLOCK)))
+
+
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """All matches of a pattern with their positions, from the matches and the text between them."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -60,8 +76,18 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
         return F.struct(end.alias("at"), F.array_append(held["spans"], span).alias("spans"))
 
     parts = F.arrays_zip(found.alias("match"), gaps.alias("gap"))
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add,
-                       lambda held: held["spans"])
+    # Positions count from the start of a block first.
+    blocks = F.transform(_blocks(parts), lambda block: F.aggregate(
+        block, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add))
+
+    def shift(held: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + held["at"]).alias("start"), (s["end"] + held["at"]).alias("end"), s["kind"].alias("kind"),
+            s["text"].alias("text")))
+        return F.struct((held["at"] + block["at"]).alias("at"), F.array_append(held["blocks"], moved).alias("blocks"))
+
+    return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks")), shift,
+                       lambda held: F.flatten(held["blocks"]))
 
 
 def _digits(text: Column) -> Column:
@@ -120,17 +146,24 @@ def _features(text: Column, span: Column) -> dict[str, Column]:
 
 def _described(text: Column, spans: Column, certain: Column) -> Column:
     """Spans with their kind, features, and whether they overlap a certain span or lie inside one."""
-    def describe(s: Column) -> Column:
+    def bounded(block: Column) -> Column:
+        return F.struct(F.array_min(F.transform(block, lambda c: c["start"])).alias("start"),
+                        F.array_max(F.transform(block, lambda c: c["end"])).alias("end"), block.alias("spans"))
+
+    def meets(blocks: Column, s: Column, test: Callable[[Column], Column]) -> Column:
+        return F.exists(blocks, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]) & F.exists(b["spans"], test))
+
+    def describe(s: Column, blocks: Column) -> Column:
         features = _features(text, s)
         number = F.when((features["plus"] == 0) & (features["digits"] >= 14), "card").otherwise("phone")
         return F.struct(
             s["start"].alias("start"), s["end"].alias("end"), s["text"].alias("text"),
             F.when(s["kind"] == "email", "email").otherwise(number).alias("kind"),
             *(c.cast("int").alias(name) for name, c in features.items()),
-            F.exists(certain, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])).alias("overlaps"),
-            F.exists(certain, lambda c: (c["start"] <= s["start"]) & (s["end"] <= c["end"])).alias("inside"))
+            F.coalesce(meets(blocks, s, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])), F.lit(False)).alias("overlaps"),
+            F.coalesce(meets(blocks, s, lambda c: (c["start"] <= s["start"]) & (s["end"] <= c["end"])), F.lit(False)).alias("inside"))
 
-    return F.transform(spans, describe)
+    return _once(F.transform(_blocks(certain), bounded), lambda blocks: F.transform(spans, lambda s: describe(s, blocks)))
 
 
 def loose_spans(text: Column, certain: Column) -> Column:

@@ -11,6 +11,7 @@ SAMPLES = [
     "card 4539 1488 0343 6467 and 4539148803436467, not 4539148803436468", "+1 (207) 555-4077 +49.30.1234567 + 12 +1",
     "é\U0001f600 +33 1 23 45 67 89 é x@exämple.com 0001.02.3.4 99999999999.1.1.1", "4" * 3000, "1.2." * 800, "+1" + " (" * 500,
     "00000000000000 4111-1111-1111-1111 12:30 2020-01-02", "a@b.co_m@x.yz q@@w.e.r", "tel (207) 555-4077",
+    "é a1@b.co, 10.0.0.1 or +49 30 1234567; x@exämple.com " * 150,
 ]
 
 
