@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.llm import bilinear
-from creatorlens.llm.words import Words, mix, signed, slices, split_words
+from creatorlens.llm.words import Words, fold_case, mix, signed, slices, split_words
 from creatorlens.session import configure, materialize
 
 #: Classes: the end of a text, the commonest words, and 256 groups of other words.
@@ -39,9 +39,9 @@ _GROUP = np.uint64(GROUPS - 1)
 
 
 def word_keys(text: Words) -> np.ndarray:
-    """A 64-bit key of each word whose lowest byte is the word's group."""
-    last = text.data[text.ends - 1].astype(np.uint64)
-    before = text.data[np.maximum(text.ends - 2, text.starts)].astype(np.uint64)
+    """A 64-bit key of each word whose lowest byte is the word's group; A-Z count as a-z in both."""
+    last = fold_case(text.data[text.ends - 1]).astype(np.uint64)
+    before = fold_case(text.data[np.maximum(text.ends - 2, text.starts)]).astype(np.uint64)
     return (text.hashes & ~_GROUP) | (mix(last << np.uint64(8) | before) & _GROUP)
 
 

@@ -44,6 +44,15 @@ def test_scores_against_plain_counts(spark, monkeypatch, common):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_words_in_capitals_count_as_the_same_words(spark):
+    docs = spark.createDataFrame([(0, "to b OR é"), (2, "TO B or é"), (3, "To b oR É")], "doc_id long, text string")
+    got = {r.doc_id: r for r in scoring.score_texts(docs, F.lit(False)).collect()}
+    # 15 tokens of 6 kinds: to, b, or and the end three times, é twice and É, which is no letter A-Z, once.
+    same = 4 * math.log10(3.5 / 18.5)
+    assert [got[i].base_score for i in (0, 2, 3)] == pytest.approx(
+        [same + math.log10(2.5 / 18.5)] * 2 + [same + math.log10(1.5 / 18.5)], rel=1e-9)
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert scoring.score_texts(none, F.lit(False)).count() == 0
