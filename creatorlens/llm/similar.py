@@ -295,7 +295,7 @@ def _compare(words: int, percent: int):
     return by_unit(solve)
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, repeats_once: bool = False) -> DataFrame:
     """Groups of documents whose sets of ``words``-grams have a Jaccard similarity of ``percent`` % or more.
 
     ``docs`` needs doc_id and text; other columns are ignored. Returns one row
@@ -303,7 +303,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     and component_id (the smallest doc_id that links reach, itself included).
     Null and empty texts have no shingles and no links. Rows with equal text
     are linked to each other. Rows without a doc_id are left out; if rows
-    share a doc_id, they are one node whose links join.
+    share a doc_id, they are one node whose links join. ``repeats_once``
+    compares rows that repeat both doc_id and text once, which pays where one
+    row occurs very often; n_links then counts fewer links of such rows.
     """
     spark = configure(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
@@ -333,6 +335,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts = (docs.withColumn("bucket", bucket).join(F.broadcast(likely), "bucket", "left_semi")
              .drop("bucket").join(placed.withColumnRenamed("head", "doc_id"), "doc_id"))
     # A doc_id that occurs twice brings the texts of both rows; each is compared as its own set.
+    if repeats_once:
+        texts = texts.select("doc_id", "text", "copies", "guest", "component", "block", "blocks").distinct()
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     units = texts.withColumn("other", other).select(
         "doc_id", "text", "copies", "guest",
